@@ -124,7 +124,7 @@ def effective_budget(
 ) -> DataFrame:
     """Budget in force per key: the first version of ``precedence`` present, summed.
 
-    Exact repeats of a row count once. The chosen version per key comes from
+    Exact repeats of a row (equal in every column) count once. The chosen version per key comes from
     a grouped minimum of the version's rank, so no window sorts a whole key.
     """
     rank = None
@@ -133,8 +133,8 @@ def effective_budget(
         rank = F.when(cond, i) if rank is None else rank.when(cond, i)
     rows = (
         budget.where(F.col("budget_version").isin(*precedence))
-        .select(*keys, "budget_version", *amounts)
         .distinct()
+        .select(*keys, "budget_version", *amounts)
         .withColumn("__rank", rank)
     )
     per_version = rows.groupBy(*keys, "__rank", "budget_version").agg(
