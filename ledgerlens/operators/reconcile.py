@@ -95,14 +95,15 @@ STATS = ("sum", "avg", "min", "max")
 def measure_profile(df: DataFrame, measures: Sequence[str], value_col: str) -> DataFrame:
     """Sum, avg, min and max of each measure as doubles, as (measure, stat, value) rows.
 
-    One wide aggregate scans the table once; ``stack`` turns it into rows.
+    One wide aggregate scans the table once; ``stack`` turns it into rows. The
+    average is the exact decimal sum divided by the count in double precision.
     """
     aggs = []
     for m in measures:
         c = F.col(m)
         aggs += [
             F.sum(c).cast("double").alias(f"{m}__sum"),
-            F.avg(c).cast("double").alias(f"{m}__avg"),
+            F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double")).alias(f"{m}__avg"),
             F.min(c).cast("double").alias(f"{m}__min"),
             F.max(c).cast("double").alias(f"{m}__max"),
         ]
@@ -164,7 +165,7 @@ def check_freshness(
 
     An empty table (no non-NULL time) fails; a newest time after ``as_of`` passes.
     """
-    limit = F.lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(max_hours))
+    limit = F.lit(as_of - dt.timedelta(hours=max_hours))
     rows = [
         df.agg(F.max(col).alias("newest")).select(F.lit(name).alias("table_name"), "newest")
         for name, (df, col) in tables.items()
