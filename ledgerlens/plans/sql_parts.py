@@ -105,16 +105,19 @@ ops_rows AS (
   JOIN divisions d ON d.division_id = o.division_id
   WHERE o.calendar_date IS NOT NULL
 ),
+ops_seq AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY facility_name ORDER BY operation_month, operation_id) AS _seq
+  FROM ops_rows
+),
 operations AS (
   SELECT operation_id, operation_type, operation_date, product_name, product_line, facility_name,
          facility_type, division, fiscal_year, operation_month, quantity, unit_cost, total_cost,
          status, quality_score, defect_count,
-         CAST(AVG(quality_score) OVER (PARTITION BY facility_name ORDER BY operation_month, operation_id
+         CAST(AVG(quality_score) OVER (PARTITION BY facility_name ORDER BY _seq
            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE) AS quality_score_3m_avg,
-         CAST(SUM(defect_count) OVER (PARTITION BY facility_name, fiscal_year
-           ORDER BY operation_month, operation_id
+         CAST(SUM(defect_count) OVER (PARTITION BY facility_name, fiscal_year ORDER BY _seq
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS defects_ytd
-  FROM ops_rows
+  FROM ops_seq
 )"""
 
 FINANCE_COLUMNS_SQL = (
