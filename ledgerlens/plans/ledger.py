@@ -53,6 +53,8 @@ SELECT journal_id, reason FROM (
   LEFT JOIN divisions d ON d.division_id = g.division_id
 ) WHERE reason IS NOT NULL"""
 
+LEDGER_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM gl_entries"
+
 NET_AMOUNT_CONSISTENCY_SQL = """SELECT journal_id, debit_amount, credit_amount, net_amount,
        debit_amount - credit_amount AS expected_net
 FROM gl_entries

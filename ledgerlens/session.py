@@ -6,14 +6,17 @@ from pyspark.sql import SparkSession
 
 # Settings every reporting job benefits from: adaptive execution (runtime
 # broadcast of small sides, partition coalescing, skew-join splitting), UTC
-# session time so load timestamps read the same everywhere, and ANSI SQL.
+# session time so load timestamps read the same everywhere, ANSI SQL, and a
+# disk-backed state store so streaming deduplication state can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

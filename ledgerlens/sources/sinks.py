@@ -18,11 +18,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet, replacing the whole table, and return it read back.
 
-    The write commits through Spark's output committer: a failed job leaves the
-    previous table in place. Reading back cuts the lineage, so later steps start
-    from the stored files and a lost executor does not recompute the job.
+    Task output is committed only when the whole job succeeds, so a failed
+    write never exposes a partial table. Reading back cuts the lineage, so
+    later steps start from the stored files and a lost executor does not
+    recompute the job.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
