@@ -5,9 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
+
+def data_dir(scale: str) -> str:
+    """Folder of one test warehouse (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 TABLES = (
     "gl_entries", "budget_lines", "risk_events", "operations_log", "accounts", "cost_centers",
     "divisions", "products", "facilities", "user_grants", "report_inventory", "column_map",
