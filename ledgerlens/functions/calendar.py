@@ -20,13 +20,19 @@ def _col(c: ColumnOrName) -> Column:
 def date_from_key(key: ColumnOrName) -> Column:
     """Read an integer YYYYMMDD key as a date; NULL, 0 and impossible dates give NULL.
 
-    The parsed date must render back to the same key, so lenient parsing can
-    never turn ``20240230`` into 1 March.
+    The key is split arithmetically (no string parsing), and the day must lie
+    within its month, so ``20240230`` is NULL rather than 1 March. Every step
+    is guarded, so ANSI mode never raises on a bad key.
     """
     k = _col(key)
-    parsed = F.try_to_date(F.lpad(k.cast("string"), 8, "0"), "yyyyMMdd")
-    same = (F.year(parsed) * 10000 + F.month(parsed) * 100 + F.dayofmonth(parsed)) == k
-    return F.when(parsed.isNotNull() & same, parsed)
+    y = F.floor(k / 10000).cast("int")
+    m = (F.floor(k / 100) % 100).cast("int")
+    d = (k % 100).cast("int")
+    month_start = F.when(y.between(1, 9999) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    return F.when(
+        (d >= 1) & (d <= F.dayofmonth(F.last_day(month_start))),
+        F.date_add(month_start, d - 1),
+    )
 
 
 def fiscal_year(date: ColumnOrName, year_end_month: int = 6) -> Column:

@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import period_month
-from ledgerlens.operators.ledger import attach_budget, ledger_star, with_key_calendar
-from ledgerlens.operators.windows import (
-    lag_by_period,
-    rank_desc_by_value,
-    running_sums_by_period,
-    trailing_mean_by_period,
-)
+from ledgerlens.operators.ledger import approved_budget, attach_budget, ledger_star, with_key_calendar
+from ledgerlens.operators.windows import period_windows, rank_desc_by_value
 
 FINANCE_COLUMNS = [
     "journal_id", "posting_date", "account_code", "account_name", "account_type",
@@ -42,17 +37,9 @@ OPERATIONS_COLUMNS = [
 ]
 
 FINANCE_KEYS = ["account_code", "cost_center_name"]
-
-
 # Rows are ordered by journal id within a month; rows repeated by the budget join
 # share a journal id, so the budget columns break those ties deterministically.
-def finance_order():
-    return [
-        F.col("journal_id").asc(),
-        F.col("budget_amount").asc_nulls_first(),
-        F.col("forecast_amount").asc_nulls_first(),
-        F.col("budget_version").asc_nulls_first(),
-    ]
+FINANCE_ORDER = ["journal_id", "budget_amount", "forecast_amount", "budget_version"]
 
 
 def finance_base(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
@@ -60,31 +47,63 @@ def finance_base(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
     return attach_budget(ledger_star(gl, accounts, cost_centers, divisions), budget)
 
 
-def add_finance_windows(rows: DataFrame) -> DataFrame:
-    """Prior-row net and fiscal year-to-date net and budget per account and cost center.
+def finance_slice_totals(star: DataFrame, budget: DataFrame) -> DataFrame:
+    """Per (account, cost center, fiscal year, month) slice: the totals the finance windows carry.
 
-    All three windows share one partitioning (account, cost center, fiscal
-    year, month), which the budget join already produced when it sort-merged
-    on account, cost center and month.
+    The budget join key is the slice key, so every ledger row of a slice meets
+    the same budget rows. Over the joined rows the net total is the ledger net
+    times the number of matching budget rows (at least one), and the budget
+    total is the budget sum times the slice's ledger rows. Both sides are
+    aggregated on their own, so this never runs the budget join a second time.
     """
-    order = finance_order()
-    lagged = lag_by_period(
-        rows, FINANCE_KEYS, "period_month", order, "net_amount", "net_amount_prior_month",
-        slice_extra=["fiscal_year"],
+    ledger = star.groupBy(*FINANCE_KEYS, "fiscal_year", "period_month").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("net_amount").alias("__net"),
+        F.max_by("net_amount", "journal_id").alias("net_amount_prior_month"),
+    )
+    approved = approved_budget(budget).groupBy(
+        F.col("account_code").alias("__b_account_code"),
+        F.col("cost_center_name").alias("__b_cost_center_name"),
+        F.col("budget_month").alias("__b_month"),
+    ).agg(F.count(F.lit(1)).alias("__nb"), F.sum("budget_amount").alias("__budget"))
+    cond = (
+        (F.col("account_code") == F.col("__b_account_code"))
+        & (F.col("cost_center_name") == F.col("__b_cost_center_name"))
+        & (F.col("period_month") == F.col("__b_month"))
     )
-    return running_sums_by_period(
-        lagged,
+    joined = ledger.join(approved, cond, "left")
+    copies = F.greatest(F.coalesce(F.col("__nb"), F.lit(0)), F.lit(1))
+    return joined.select(
+        *FINANCE_KEYS, "fiscal_year", "period_month",
+        (F.col("__net") * copies).cast("decimal(25,2)").alias("net_amount_ytd"),
+        (F.col("__budget") * F.col("__n")).cast("decimal(25,2)").alias("budget_ytd"),
+        "net_amount_prior_month",
+    )
+
+
+def add_finance_windows(rows: DataFrame, per_slice: DataFrame | None = None) -> DataFrame:
+    """Prior-row net and fiscal year-to-date net and budget per account and cost center.
+
+    The three windows share one pass over (account, cost center, fiscal year,
+    month) slices: one shuffle of the rows, plus a small per-slice table.
+    """
+    return period_windows(
+        rows,
         FINANCE_KEYS,
         "period_month",
-        order,
-        {"net_amount_ytd": F.col("net_amount"), "budget_ytd": F.col("budget_amount")},
+        FINANCE_ORDER,
+        sums={"net_amount_ytd": F.col("net_amount"), "budget_ytd": F.col("budget_amount")},
+        lags={"net_amount_prior_month": "net_amount"},
         reset=["fiscal_year"],
+        per_slice=per_slice,
     )
 
 
 def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
     """The governed finance dataset: 24 columns, one row per posted line and budget match."""
-    with_windows = add_finance_windows(finance_base(gl, accounts, cost_centers, divisions, budget))
+    star = ledger_star(gl, accounts, cost_centers, divisions)
+    rows = attach_budget(star, budget)
+    with_windows = add_finance_windows(rows, finance_slice_totals(star, budget))
     return with_windows.select(
         *[c for c in FINANCE_COLUMNS if c not in ("net_amount_ytd", "budget_ytd")],
         F.col("net_amount_ytd").cast("decimal(25,2)").alias("net_amount_ytd"),
@@ -110,12 +129,12 @@ def risk_dataset(events: DataFrame, divisions: DataFrame) -> DataFrame:
     over distinct impact values per (category, month).
     """
     rows = risk_base(events, divisions)
-    counted = running_sums_by_period(
+    counted = period_windows(
         rows,
         ["risk_category"],
         "event_date",
-        [F.col("risk_event_id").asc()],
-        {"cumulative_open_events": F.when(F.col("status") == F.lit("Open"), 1).otherwise(0).cast("bigint")},
+        ["risk_event_id"],
+        sums={"cumulative_open_events": F.when(F.col("status") == F.lit("Open"), 1).otherwise(0).cast("bigint")},
         null_safe=["risk_category"],
     )
     ranked = rank_desc_by_value(
@@ -145,14 +164,14 @@ def operations_base(ops, products, facilities, divisions) -> DataFrame:
 def operations_dataset(ops, products, facilities, divisions) -> DataFrame:
     """The governed operations dataset with the 3-row quality average and defects to date."""
     rows = operations_base(ops, products, facilities, divisions)
-    order = [F.col("operation_id").asc()]
-    averaged = trailing_mean_by_period(
-        rows, ["facility_name"], "operation_month", order, "quality_score", "quality_score_3m_avg",
-        rows=3, slice_extra=["fiscal_year"],
-    )
-    summed = running_sums_by_period(
-        averaged, ["facility_name"], "operation_month", order,
-        {"defects_ytd": F.col("defect_count").cast("bigint")}, reset=["fiscal_year"],
+    summed = period_windows(
+        rows,
+        ["facility_name"],
+        "operation_month",
+        ["operation_id"],
+        sums={"defects_ytd": F.col("defect_count").cast("bigint")},
+        trailing_means={"quality_score_3m_avg": ("quality_score", 3)},
+        reset=["fiscal_year"],
     )
     return summed.select(
         *[c for c in OPERATIONS_COLUMNS if c != "defects_ytd"],

@@ -6,14 +6,23 @@ values), a facility (one plant holds a large share of rows) or an account and
 cost center (one account holds a tenth of the ledger), so at scale a plain
 window would sort a large fraction of the table in a single task.
 
-The operators here split each key into (key, period) slices. Each slice is
-ordered and aggregated on its own; a small per-period table, one row per slice,
-carries what earlier periods contribute (a running offset, the last value, the
-trailing rows), and is joined back by slice. The result is exactly the value of
-the plain window over rows ordered by (period, order...), because period is the
-leading sort key. The per-period table has one row per key and period, so it
-grows with the calendar, not with the data; adaptive execution broadcasts it
-when its runtime size allows and sort-merges it otherwise.
+``period_windows`` splits each key into (key, period) slices and works in
+three steps:
+
+1. A narrow pass over the rows builds one small row per slice: its totals and
+   its last value by map-side partial aggregation (``sum``, ``max_by``), and,
+   for trailing means only, its last few values.
+2. Windows over that per-slice table, one row per key and period, turn these
+   into what each slice inherits from earlier periods: a running offset, the
+   previous slice's last value, the trailing values before the slice.
+3. The per-slice table is joined to the rows on the slice keys and a single
+   window, partitioned by slice, computes every output column.
+
+The result equals the plain window over rows ordered by (period, order...),
+because period is the leading sort key. The rows cross the network once (the
+shuffle on the slice keys, which the join and the window share); the
+per-slice table grows with the calendar, not with the data, and adaptive
+execution broadcasts it when its runtime size allows.
 
 The calendar-month operators at the end aggregate to one row per key and month
 first and window over that small table.
@@ -65,128 +74,132 @@ def join_back(
     return joined.drop(*[f"__key_{k}" for k in keys])
 
 
-def running_sums_by_period(
+def period_windows(
     df: DataFrame,
     keys: Sequence[str],
     period: str,
-    order: Sequence[Column],
-    sums: dict[str, Column],
+    order: Sequence[str],
+    sums: dict[str, Column] | None = None,
+    lags: dict[str, str] | None = None,
+    trailing_means: dict[str, tuple[str, int]] | None = None,
     reset: Sequence[str] = (),
+    slice_extra: Sequence[str] = (),
     null_safe: Sequence[str] = (),
+    per_slice: DataFrame | None = None,
 ) -> DataFrame:
-    """Running sums over rows ordered by ``(period, *order)`` within ``keys + reset``.
-
-    Equivalent to ``F.sum(value).over(Window.partitionBy(*keys, *reset)
-    .orderBy(period, *order).rowsBetween(UNBOUNDED, CURRENT))`` for each
-    ``sums`` entry (output name -> value). NULL values are skipped and a sum is
-    NULL until the first non-NULL value. ``reset`` columns (such as the fiscal
-    year) restart the sum.
+    """Windows over rows ordered by ``(period, *order)`` within ``keys``, computed by slice.
+
+    - ``sums``: output -> value; the running sum up to and including the row,
+      restarting when a ``reset`` column (such as the fiscal year) changes.
+      NULL values are skipped; a sum is NULL until the first non-NULL value.
+    - ``lags``: output -> column; the previous row's value (NULL on the first row).
+    - ``trailing_means``: output -> (column, rows); the mean of the non-NULL
+      values of this row and the ``rows - 1`` rows before it, as a double.
+
+    ``order`` names columns sorted ascending with NULLs first; rows that tie on
+    every order column are interchangeable copies. ``reset`` and
+    ``slice_extra`` columns must be constant within a period; they join the
+    slice keys, so windows over the same rows share one partitioning.
+
+    ``per_slice`` may supply the slice totals and last values when the caller
+    can derive them more cheaply than from ``df`` (for example from the inputs
+    of a join that produced ``df``): one row per slice with the slice keys and,
+    for each ``sums`` or ``lags`` output, a column of that name holding the
+    slice's total or its last value.
     """
-    slice_keys = [*keys, *reset, period]
-    vals = {out: f"__val_{out}" for out in sums}
-    base = df.select("*", *[expr.alias(vals[out]) for out, expr in sums.items()])
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(UNBOUNDED, CURRENT)
-    inner = base.select("*", *[F.sum(vals[o]).over(in_slice).alias(f"__run_{o}") for o in sums])
-    totals = inner.groupBy(*slice_keys).agg(*[F.sum(vals[o]).alias(f"__tot_{o}") for o in sums])
-    earlier = Window.partitionBy(*keys, *reset).orderBy(period).rowsBetween(UNBOUNDED, -1)
-    offsets = totals.select(
-        *slice_keys, *[F.sum(f"__tot_{o}").over(earlier).alias(f"__off_{o}") for o in sums]
-    )
-    joined = join_back(inner, offsets, slice_keys, null_safe=null_safe)
-    return joined.select(
-        *df.columns,
-        *[add_nullable(F.col(f"__off_{o}"), F.col(f"__run_{o}")).alias(o) for o in sums],
-    )
-
+    sums, lags, trailing_means = sums or {}, lags or {}, trailing_means or {}
+    extra = list(dict.fromkeys([*slice_extra, *reset]))
+    slice_keys = [*keys, *extra, period]
+    rank = F.struct(*[F.col(c) for c in order])
+
+    # 1. One row per slice: totals and last values by partial aggregation.
+    if per_slice is not None:
+        per_slice = per_slice.select(
+            *slice_keys,
+            *[F.col(o).alias(f"__tot_{o}") for o in sums],
+            *[F.col(o).alias(f"__last_{o}") for o in lags],
+        )
+    else:
+        aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
+        aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
+        per_slice = df.groupBy(*slice_keys).agg(*aggs) if aggs else df.select(*slice_keys).distinct()
+
+    if trailing_means:
+        # Last values of each slice (oldest first), from a narrow window pass.
+        back = max(n for _, n in trailing_means.values()) - 1
+        srcs = sorted({src for src, _ in trailing_means.values()})
+        in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+        narrow = df.select(*slice_keys, *order, *[F.col(s).cast("double").alias(f"__v_{s}") for s in srcs])
+        narrow = narrow.select(
+            "*",
+            F.row_number().over(in_slice).alias("__rn"),
+            F.count(F.lit(1)).over(Window.partitionBy(*slice_keys)).alias("__size"),
+        )
+        tails = (
+            narrow.where(F.col("__rn") > F.col("__size") - back)
+            .groupBy(*slice_keys)
+            .agg(F.sort_array(F.collect_list(F.struct("__rn", *[f"__v_{s}" for s in srcs]))).alias("__tail"))
+        )
+        per_slice = join_back(per_slice, tails, slice_keys, null_safe=null_safe)
 
-def lag_by_period(
-    df: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    order: Sequence[Column],
-    value: str,
-    out: str,
-    slice_extra: Sequence[str] = (),
-    null_safe: Sequence[str] = (),
-) -> DataFrame:
-    """Previous row's ``value`` in ``(period, *order)`` order within ``keys``; NULL first.
+    # 2. What each slice inherits from earlier periods of its key.
+    earlier = Window.partitionBy(*keys, *reset).orderBy(period).rowsBetween(UNBOUNDED, -1)
+    by_period = Window.partitionBy(*keys).orderBy(period, *extra)
+    inherited = [F.sum(f"__tot_{o}").over(earlier).alias(f"__off_{o}") for o in sums]
+    inherited += [F.lag(f"__last_{o}").over(by_period).alias(f"__prev_{o}") for o in lags]
+    if trailing_means:
+        inherited.append(
+            F.flatten(F.collect_list("__tail").over(by_period.rowsBetween(-back, -1))).alias("__prev_tail")
+        )
+    carried = per_slice.select(*slice_keys, *inherited)
 
-    ``slice_extra`` adds columns that are constant within a period (such as
-    the fiscal year of the month) to the slice, so this operator shares its
-    partitioning with ``running_sums_by_period`` over the same rows.
-    """
-    slice_keys = [*keys, *slice_extra, period]
+    # 3. One window over the slices computes every output.
+    rows = join_back(df, carried, slice_keys, null_safe=null_safe)
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    inner = df.select(
-        "*",
-        F.lag(value).over(in_slice).alias("__lag"),
-        F.row_number().over(in_slice).alias("__rn"),
-    )
-    lasts = inner.groupBy(*slice_keys).agg(F.max_by(value, F.col("__rn")).alias("__last"))
-    by_period = Window.partitionBy(*keys).orderBy(period, *slice_extra)
-    prev = lasts.select(*slice_keys, F.lag("__last").over(by_period).alias("__prev"))
-    joined = join_back(inner, prev, slice_keys, null_safe=null_safe)
-    lagged = F.when(F.col("__rn") == 1, F.col("__prev")).otherwise(F.col("__lag"))
-    return joined.select(*df.columns, lagged.alias(out))
+    running = in_slice.rowsBetween(UNBOUNDED, CURRENT)
+    rn = F.row_number().over(in_slice)
+    outputs = [add_nullable(F.col(f"__off_{o}"), F.sum(expr).over(running)).alias(o) for o, expr in sums.items()]
+    outputs += [
+        F.when(rn == 1, F.col(f"__prev_{o}")).otherwise(F.lag(F.col(src)).over(in_slice)).alias(o)
+        for o, src in lags.items()
+    ]
+    for o, (src, n) in trailing_means.items():
+        frame = in_slice.rowsBetween(1 - n, CURRENT)
+        v = F.col(src).cast("double")
+        # NULL when nothing precedes the slice; every test below is then NULL too.
+        prev = F.transform(F.col("__prev_tail"), lambda t: t[f"__v_{src}"])
+        b_sum, b_cnt = F.lit(0.0), F.lit(0)
+        for j in range(1, n):
+            # j-th value before the slice start, used only by rows with rn <= n - j.
+            item = F.when(
+                (F.size(prev) >= j) & (rn <= n - j),
+                F.element_at(prev, F.greatest(F.size(prev) - j + 1, F.lit(1))),
+            )
+            b_sum = b_sum + F.coalesce(item, F.lit(0.0))
+            b_cnt = b_cnt + F.when(item.isNotNull(), 1).otherwise(0)
+        cnt = F.count(v).over(frame) + b_cnt
+        total = F.coalesce(F.sum(v).over(frame), F.lit(0.0)) + b_sum
+        outputs.append(F.when(cnt > 0, total / cnt).cast("double").alias(o))
+    return rows.select(*df.columns, *outputs)
+
+
+def running_sums_by_period(df, keys, period, order, sums, reset=(), null_safe=()) -> DataFrame:
+    """Running sums over rows ordered by ``(period, *order)`` within ``keys + reset``."""
+    return period_windows(df, keys, period, order, sums=sums, reset=reset, null_safe=null_safe)
+
+
+def lag_by_period(df, keys, period, order, value, out, slice_extra=(), null_safe=()) -> DataFrame:
+    """Previous row's ``value`` in ``(period, *order)`` order within ``keys``; NULL first."""
+    return period_windows(df, keys, period, order, lags={out: value}, slice_extra=slice_extra, null_safe=null_safe)
 
 
 def trailing_mean_by_period(
-    df: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    order: Sequence[Column],
-    value: str,
-    out: str,
-    rows: int = 3,
-    slice_extra: Sequence[str] = (),
-    null_safe: Sequence[str] = (),
+    df, keys, period, order, value, out, rows=3, slice_extra=(), null_safe=()
 ) -> DataFrame:
-    """Mean of the non-NULL ``value`` over this row and the ``rows - 1`` rows before it.
-
-    Equivalent to ``F.avg(value).over(Window.partitionBy(*keys).orderBy(period,
-    *order).rowsBetween(1 - rows, 0))`` as a double. The first rows of a slice
-    borrow the last values of the preceding slices, which a per-period table of
-    each slice's tail supplies.
-    """
-    back = rows - 1
-    slice_keys = [*keys, *slice_extra, period]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    frame = in_slice.rowsBetween(-back, CURRENT)
-    whole = Window.partitionBy(*slice_keys)
-    v = F.col(value).cast("double")
-    inner = df.select(
-        "*",
-        F.row_number().over(in_slice).alias("__rn"),
-        F.sum(v).over(frame).alias("__in_sum"),
-        F.count(v).over(frame).alias("__in_cnt"),
-    ).withColumn("__size", F.count(F.lit(1)).over(whole))
-    # Tail of each slice: its last `back` values in order, oldest first.
-    tails = (
-        inner.where(F.col("__rn") > F.col("__size") - back)
-        .groupBy(*slice_keys)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("__rn"), v.alias("v")))).alias("__tail"))
-        .select(*slice_keys, F.transform("__tail", lambda s: s["v"]).alias("__tail"))
+    """Mean of the non-NULL ``value`` over this row and the ``rows - 1`` rows before it."""
+    return period_windows(
+        df, keys, period, order, trailing_means={out: (value, rows)}, slice_extra=slice_extra, null_safe=null_safe
     )
-    by_period = Window.partitionBy(*keys).orderBy(period, *slice_extra)
-    earlier = by_period.rowsBetween(-back, -1)
-    prev = tails.select(
-        *slice_keys, F.flatten(F.collect_list("__tail").over(earlier)).alias("__prev")
-    )
-    joined = join_back(inner, prev, slice_keys, null_safe=null_safe)
-    prev_vals = F.coalesce(F.col("__prev"), F.array().cast("array<double>"))
-    b_sum = F.lit(0.0)
-    b_cnt = F.lit(0)
-    for j in range(1, back + 1):
-        # j-th value before the slice start, used only by rows with rn <= rows - j.
-        item = F.when(
-            (F.size(prev_vals) >= j) & (F.col("__rn") <= rows - j),
-            F.element_at(prev_vals, F.greatest(F.size(prev_vals) - j + 1, F.lit(1))),
-        )
-        b_sum = b_sum + F.coalesce(item, F.lit(0.0))
-        b_cnt = b_cnt + F.when(item.isNotNull(), 1).otherwise(0)
-    total_cnt = F.col("__in_cnt") + b_cnt
-    mean = F.when(total_cnt > 0, (F.coalesce(F.col("__in_sum"), F.lit(0.0)) + b_sum) / total_cnt)
-    return joined.select(*df.columns, mean.cast("double").alias(out))
 
 
 def rank_desc_by_value(

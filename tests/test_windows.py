@@ -46,7 +46,7 @@ def _collect(df, cols):
 
 def test_running_sum_matches_plain_window(skewed):
     got = running_sums_by_period(
-        skewed, ["k"], "m", [F.col("id"), F.col("v")], {"s": F.col("v")}, null_safe=["k"]
+        skewed, ["k"], "m", ["id", "v"], {"s": F.col("v")}, null_safe=["k"]
     )
     plain = skewed.withColumn(
         "s", F.sum("v").over(
@@ -60,7 +60,7 @@ def test_running_sum_matches_plain_window(skewed):
 def test_running_sum_with_reset_matches_plain_window(skewed):
     with_year = skewed.withColumn("y", F.year("m"))
     got = running_sums_by_period(
-        with_year, ["k"], "m", [F.col("id"), F.col("v")], {"s": F.col("v")}, reset=["y"], null_safe=["k"]
+        with_year, ["k"], "m", ["id", "v"], {"s": F.col("v")}, reset=["y"], null_safe=["k"]
     )
     plain = with_year.withColumn(
         "s", F.sum("v").over(
@@ -72,7 +72,7 @@ def test_running_sum_with_reset_matches_plain_window(skewed):
 
 def test_lag_matches_plain_window(skewed):
     distinct = skewed.dropDuplicates(["k", "m", "id"])
-    got = lag_by_period(distinct, ["k"], "m", [F.col("id")], "v", "p", null_safe=["k"])
+    got = lag_by_period(distinct, ["k"], "m", ["id"], "v", "p", null_safe=["k"])
     plain = distinct.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("m", "id")))
     cols = ["k", "m", "id", "v", "p"]
     assert _collect(got, cols) == _collect(plain, cols)
@@ -80,7 +80,7 @@ def test_lag_matches_plain_window(skewed):
 
 def test_trailing_mean_matches_plain_window(skewed):
     distinct = skewed.dropDuplicates(["k", "m", "id"])
-    got = trailing_mean_by_period(distinct, ["k"], "m", [F.col("id")], "v", "a", rows=3, null_safe=["k"])
+    got = trailing_mean_by_period(distinct, ["k"], "m", ["id"], "v", "a", rows=3, null_safe=["k"])
     plain = distinct.withColumn(
         "a", F.avg(F.col("v").cast("double")).over(Window.partitionBy("k").orderBy("m", "id").rowsBetween(-2, 0))
     )
@@ -100,7 +100,7 @@ def test_rank_matches_plain_window(skewed):
 
 
 def test_split_windows_survive_repartitioning(skewed):
-    order = [F.col("id"), F.col("v")]
+    order = ["id", "v"]
     a = running_sums_by_period(skewed.repartition(1), ["k"], "m", order, {"s": F.col("v")}, null_safe=["k"])
     b = running_sums_by_period(skewed.repartition(13, "id"), ["k"], "m", order, {"s": F.col("v")},
                                null_safe=["k"])
@@ -166,7 +166,7 @@ def test_quality_windows_hand_computed(spark):
         [("Plant A", dt.date(d.year, d.month, 1), i, q) for i, d, q in rows],
         "facility_name string, operation_month date, operation_id string, quality_score decimal(15,2)",
     )
-    by_rows = trailing_mean_by_period(df, ["facility_name"], "operation_month", [F.col("operation_id")],
+    by_rows = trailing_mean_by_period(df, ["facility_name"], "operation_month", ["operation_id"],
                                       "quality_score", "avg3", rows=3)
     assert [r[0] for r in by_rows.orderBy("operation_id").select("avg3").collect()] == [90.0, 80.0, 70.0, 50.0]
     monthly = monthly_totals(df, ["facility_name"], "operation_month",
