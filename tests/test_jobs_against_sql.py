@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_bag, data_dir, duck_connection, duck_rows, spark_rows
-from ledgerlens.plans import catalog, datasets, finance_reports, ledger, risk_operations, security, validation
+from ledgerlens.plans import catalog, data_quality, datasets, finance_reports, ledger, risk_operations, security, validation
 from ledgerlens.streaming import ledger_load
 
 JOBS = {
@@ -90,6 +90,10 @@ JOBS = {
     "normalized_presentation_names": (
         catalog.normalized_presentation_names, catalog.NORMALIZED_PRESENTATION_NAMES_SQL),
     "presentation_column_listing": (catalog.presentation_column_listing, catalog.PRESENTATION_COLUMN_LISTING_SQL),
+    "duplicate_ledger_deliveries": (
+        data_quality.duplicate_ledger_deliveries, data_quality.DUPLICATE_LEDGER_DELIVERIES_SQL),
+    "ledger_load_delay": (data_quality.ledger_load_delay, data_quality.LEDGER_LOAD_DELAY_SQL),
+    "budget_version_variants": (data_quality.budget_version_variants, data_quality.BUDGET_VERSION_VARIANTS_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
