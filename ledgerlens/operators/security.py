@@ -133,9 +133,10 @@ def plant_facilities(grants: DataFrame, facilities: DataFrame, key: str = "facil
     return plant_facility_access(grants, facilities, key).select(key).distinct()
 
 
-def finance_role_tags(region_col: str = "region") -> Column:
+def finance_role_tags(region_col: str | Column = "region") -> Column:
     """Array of finance roles that see a row: its regional role, if any, and the global role."""
-    regional = [F.when(F.col(region_col) == F.lit(region), F.lit(role)) for role, region in REGION_ROLES.items()]
+    region_value = F.col(region_col) if isinstance(region_col, str) else region_col
+    regional = [F.when(region_value == F.lit(region), F.lit(role)) for role, region in REGION_ROLES.items()]
     return F.array_compact(F.array(*regional, F.lit(GLOBAL_ROLE)))
 
 
@@ -191,19 +192,63 @@ def visible_row_counts(
     )
 
 
+def principal_roles(grants: DataFrame, principal: str) -> list[str]:
+    """The security roles one user holds (at most six names), resolved from the grants."""
+    rows = user_roles(grants).where(F.col("username") == F.lit(principal)).select("role").collect()
+    return sorted({r["role"] for r in rows})
+
+
+def visible_rows(
+    df: DataFrame,
+    dataset: str,
+    roles: Sequence[str],
+    principal: str | None = None,
+    facilities: DataFrame | None = None,
+) -> DataFrame:
+    """Rows of ``dataset`` that a user holding ``roles`` may see.
+
+    Role filters on one dataset combine by OR; the global finance role sees
+    every finance row; a user with no role on the dataset sees nothing. The
+    plant role needs the principal and the facilities table: it keeps rows of
+    facilities whose contact email is exactly the principal's login.
+    """
+    mine = [r for r in roles if ROLE_DATASETS.get(r) == dataset]
+    if GLOBAL_ROLE in mine:
+        return df
+    preds = [region_predicate(r) for r in mine if r in REGION_ROLES]
+    if RISK_ROLE in mine:
+        preds.append(severity_predicate())
+    if PLANT_ROLE in mine:
+        if principal is None or facilities is None:
+            raise ValueError("the plant role needs the principal and the facilities table")
+        own = facilities.where(F.col("facility_email") == F.lit(principal)).select("facility_name").distinct()
+        return df.join(own, "facility_name", "left_semi")
+    return df.where(any_of(preds))
+
+
 def bag_difference(
-    source: DataFrame, target: DataFrame, columns: Sequence[str], group: Column | None = None
+    source: DataFrame,
+    target: DataFrame,
+    columns: Sequence[str],
+    group: Column | None = None,
+    expand: Column | None = None,
 ) -> DataFrame:
     """Per group, rows in the source bag beyond the target's and the reverse.
 
     Both sides are tagged +1/-1 and grouped once by the compared columns (NULL
-    equals NULL), so each side is shuffled a single time. Returns
+    equals NULL), so each side is shuffled a single time. ``expand``, an
+    array expression over ``__group`` and the compared columns, can name
+    several groups a distinct row counts for (such as a regional and the
+    global role); it is applied after the shuffle, to the grouped rows, so
+    rows are never copied before they cross the network. Returns
     (group, source_only_rows, target_only_rows).
     """
     g = group if group is not None else F.lit("all")
     s = source.select(g.alias("__group"), *columns, F.lit(1).alias("__w"))
     t = target.select(g.alias("__group"), *columns, F.lit(-1).alias("__w"))
     net = s.unionByName(t).groupBy("__group", *columns).agg(F.sum("__w").alias("__net"))
+    if expand is not None:
+        net = net.select(F.explode(expand).alias("__group"), "__net")
     return net.groupBy("__group").agg(
         F.sum(F.greatest(F.col("__net"), F.lit(0))).cast("bigint").alias("source_only_rows"),
         F.sum(F.greatest(-F.col("__net"), F.lit(0))).cast("bigint").alias("target_only_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import fiscal_year
@@ -256,12 +256,21 @@ def secured_finance_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+_FINANCE_ROWS = "finance rows"
+
+
+def _roles_of(group: Column, region: Column) -> Column:
+    """Roles a tagged row counts for: finance rows their region's role and the global role."""
+    return F.when(group == F.lit(_FINANCE_ROWS), S.finance_role_tags(region)).otherwise(F.array(group))
+
+
 def _audit_sides(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Source and target rows of every role as (role, k1..k5) with the role's compared columns.
+    """Source and target rows as (role, k1..k5) with the role's compared columns.
 
-    Finance rows carry their region's role and the global role; risk rows the
-    read-only role; plant rows the plant role. Each side is one union of
-    narrow projections, scanned once per source table.
+    Finance rows are tagged once, as finance rows with their region in k5;
+    they are expanded to their regional and global roles only after
+    aggregation. Risk rows carry the read-only role, plant rows the plant
+    role. Each side is one union of narrow projections.
     """
     plant_ids = S.plant_facilities(wh.user_grants, wh.facilities, "facility_id")
     plant_names = S.plant_facilities(wh.user_grants, wh.facilities, "facility_name")
@@ -269,7 +278,7 @@ def _audit_sides(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
     def finance(df: DataFrame) -> DataFrame:
         return df.select(
-            F.explode(S.finance_role_tags()).alias("role"),
+            F.lit(_FINANCE_ROWS).alias("role"),
             F.col("journal_id").alias("k1"), F.col("posting_date").cast("string").alias("k2"),
             F.col("account_code").alias("k3"), F.col("net_amount").cast("string").alias("k4"),
             F.col("region").alias("k5"),
@@ -312,8 +321,14 @@ def role_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, base_dir)
     source, target = _audit_sides(wh)
-    s = source.groupBy("role").agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.groupBy("role").agg(F.count(F.lit(1)).alias("target_rows"))
+
+    def per_role(df: DataFrame, name: str) -> DataFrame:
+        counted = df.groupBy("role", "k5").agg(F.count(F.lit(1)).alias("__n"))
+        expanded = counted.select(F.explode(_roles_of(F.col("role"), F.col("k5"))).alias("role"), "__n")
+        return expanded.groupBy("role").agg(F.sum("__n").alias(name))
+
+    s = per_role(source, "source_rows")
+    t = per_role(target, "target_rows")
     sr = F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint")
     tr = F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint")
     return _all_roles(spark).join(s, "role", "left").join(t, "role", "left").select(
@@ -326,7 +341,10 @@ def role_row_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each role must see the same rows on both sides (as bags), not only as many."""
     wh = Warehouse(spark, base_dir)
     source, target = _audit_sides(wh)
-    diff = S.bag_difference(source, target, ["k1", "k2", "k3", "k4", "k5"], group=F.col("role"))
+    diff = S.bag_difference(
+        source, target, ["k1", "k2", "k3", "k4", "k5"], group=F.col("role"),
+        expand=_roles_of(F.col("__group"), F.col("k5")),
+    )
     so = F.coalesce(F.col("source_only_rows"), F.lit(0)).cast("bigint")
     to = F.coalesce(F.col("target_only_rows"), F.lit(0)).cast("bigint")
     return _all_roles(spark).join(diff.withColumnRenamed("__group", "role"), "role", "left").select(

@@ -94,3 +94,27 @@ def test_audits_cover_all_six_roles(spark):
     base = data_dir("sf0.001")
     assert {r["role"] for r in plans.role_count_audit(spark, base).collect()} == set(S.ROLES)
     assert {r["role"] for r in plans.role_row_parity(spark, base).collect()} == set(S.ROLES)
+
+
+def test_principal_sees_only_rows_of_their_roles(spark, grants):
+    finance = spark.createDataFrame(
+        [("j1", "EMEA"), ("j2", "APAC"), ("j3", None), ("j4", "North America")], "journal_id string, region string")
+
+    def seen(user):
+        rows = S.visible_rows(finance, S.FINANCE, S.principal_roles(grants, user)).collect()
+        return sorted(r["journal_id"] for r in rows)
+
+    assert seen("global@corp.test") == ["j1", "j2", "j3", "j4"]
+    assert seen("emea@corp.test") == ["j1"]
+    assert seen("nobody@corp.test") == []
+    assert seen("gone@corp.test") == []
+    assert seen("stranger@corp.test") == []
+
+
+def test_plant_principal_sees_their_facilities(spark, grants):
+    ops = spark.createDataFrame([("o1", "North Plant"), ("o2", "East Plant")], "operation_id string, facility_name string")
+    facilities = spark.createDataFrame(
+        [(1, "North Plant", "Plant", "plant@ops.test"), (2, "East Plant", "Plant", None)], schemas.FACILITIES)
+    roles = S.principal_roles(grants, "plant@ops.test")
+    got = S.visible_rows(ops, S.OPERATIONS, roles, "plant@ops.test", facilities).collect()
+    assert [r["operation_id"] for r in got] == ["o1"]
