@@ -9,7 +9,7 @@ from ledgerlens.functions.rules import classify_subject_area
 from ledgerlens.operators import catalog as C
 from ledgerlens.operators import inventory as I
 from ledgerlens.sources.sinks import export_report, read_export
-from ledgerlens.sources.warehouse import Warehouse, storage_root
+from ledgerlens.sources.warehouse import Warehouse, output_path
 
 STATUS_REPORT_SCHEMA = StructType(
     [
@@ -88,7 +88,7 @@ def status_report(spark: SparkSession, base_dir: str, path: str | None = None) -
     the caller sees is exactly what the file holds.
     """
     report = I.status_breakdown(Warehouse(spark, base_dir).report_inventory)
-    path = path or f"{storage_root(spark)}/exports/migration_status_report"
+    path = path or output_path(spark, "exports/migration_status_report", base_dir)
     export_report(report.coalesce(1), path)
     return read_export(spark, path, STATUS_REPORT_SCHEMA)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import datasets as D
 from ledgerlens.plans.sql_parts import FINANCE_COLUMNS_SQL, FINANCE_CTE, OPERATIONS_CTE, RISK_CTE
 from ledgerlens.sources.sinks import refresh_dataset, write_table
-from ledgerlens.sources.warehouse import Warehouse, storage_root
+from ledgerlens.sources.warehouse import Warehouse, output_path
 
 FINANCE_DATASET_SQL = f"WITH {FINANCE_CTE} SELECT * FROM finance"
 RISK_DATASET_SQL = f"WITH {RISK_CTE} SELECT * FROM risk"
@@ -32,29 +32,29 @@ UNION ALL
 SELECT 'Operations', fiscal_year, COUNT(*), DATE '2025-01-01' FROM operations GROUP BY fiscal_year"""
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write a dataset under the shared storage root, partitioned by fiscal year, and read it back."""
-    return write_table(df, f"{storage_root(spark)}/datasets/{name}", partition_by=["fiscal_year"])
+    return write_table(df, output_path(spark, f"datasets/{name}", base_dir), partition_by=["fiscal_year"])
 
 
 def finance_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Governed finance dataset: posted ledger lines flattened with account, cost center,
     division, fiscal calendar and approved budget, plus prior-row and year-to-date windows.
     Stored as the finance table partitioned by fiscal year."""
-    return _stored(spark, "finance", D.finance_from(Warehouse(spark, base_dir)))
+    return _stored(spark, base_dir, "finance", D.finance_from(Warehouse(spark, base_dir)))
 
 
 def risk_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Governed risk dataset: events with division and fiscal calendar, running open-event
     count per category and monthly impact rank. Stored partitioned by fiscal year."""
-    return _stored(spark, "risk", D.risk_from(Warehouse(spark, base_dir)))
+    return _stored(spark, base_dir, "risk", D.risk_from(Warehouse(spark, base_dir)))
 
 
 def operations_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Governed operations dataset: operations with product, facility, division and fiscal
     year, the 3-row rolling quality average and fiscal year-to-date defects per facility.
     Stored partitioned by fiscal year."""
-    return _stored(spark, "operations", D.operations_from(Warehouse(spark, base_dir)))
+    return _stored(spark, base_dir, "operations", D.operations_from(Warehouse(spark, base_dir)))
 
 
 def fill_missing_budget(df: DataFrame, cols=("budget_amount", "forecast_amount")) -> DataFrame:
@@ -78,7 +78,7 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, as_of: dt.date, root:
     The report counts the stored rows, read back from the snapshot partitions.
     """
     wh = Warehouse(spark, base_dir)
-    root = root or f"{storage_root(spark)}/snapshots"
+    root = root or output_path(spark, "snapshots", base_dir)
     reports = []
     for label, name, build in (
         ("Finance", "finance", D.finance_from),

@@ -12,7 +12,7 @@ from ledgerlens.operators.ledger import posted_entries, with_key_calendar
 from ledgerlens.operators.reconcile import first_reason
 from ledgerlens.plans.sql_parts import GL_CALENDAR_CTE, fiscal_quarter_sql, fiscal_year_sql
 from ledgerlens.sources.schemas import GL_ENTRIES
-from ledgerlens.sources.warehouse import Warehouse, storage_root
+from ledgerlens.sources.warehouse import Warehouse, output_path
 
 GL_COLUMNS = GL_ENTRIES.fieldNames()
 
@@ -138,7 +138,7 @@ def validate_ledger(spark: SparkSession, base_dir: str, root: str | None = None)
     the quarantine table (with the reason). Returns both, read back.
     """
     wh = Warehouse(spark, base_dir)
-    root = root or f"{storage_root(spark)}/ledger_validation"
+    root = root or output_path(spark, "ledger_validation", base_dir)
     tagged = quarantine_rules(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions)
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)

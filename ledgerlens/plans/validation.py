@@ -27,7 +27,7 @@ from ledgerlens.plans.sql_parts import (
     fiscal_year_sql,
 )
 from ledgerlens.sources.sinks import write_table
-from ledgerlens.sources.warehouse import Warehouse, storage_root
+from ledgerlens.sources.warehouse import Warehouse, output_path
 
 DATASETS = ("Finance", "Risk", "Operations")
 PERIOD_START = dt.date(2020, 7, 1)
@@ -601,7 +601,7 @@ def validation_results(spark: SparkSession, base_dir: str, only: str | None = No
     """Run the check suite and write the check results table; returns it read back."""
     wh = Warehouse(spark, base_dir)
     rows = run_checks(dataset_pairs(wh), wh.divisions, only=only)
-    return write_table(R.results_frame(spark, rows), f"{storage_root(spark)}/validation_results")
+    return write_table(R.results_frame(spark, rows), output_path(spark, "validation_results", base_dir))
 
 
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:

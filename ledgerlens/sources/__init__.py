@@ -8,12 +8,13 @@ from ledgerlens.sources.sinks import (
     refresh_dataset,
     write_table,
 )
-from ledgerlens.sources.warehouse import Warehouse, run_folder, scan_table, storage_root
+from ledgerlens.sources.warehouse import Warehouse, output_path, run_folder, scan_table, storage_root
 
 __all__ = [
     "TABLE_SCHEMAS",
     "Warehouse",
     "export_report",
+    "output_path",
     "publish_view",
     "read_export",
     "refresh_dataset",

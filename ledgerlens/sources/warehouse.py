@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,20 @@ def storage_root(spark: SparkSession) -> str:
     return f"{checkpoint.rstrip('/')}/ledgerlens"
 
 
+def source_key(source: str) -> str:
+    """Short stable key of a source warehouse path, so each source keeps its own outputs."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def output_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job stores table ``name`` built from the warehouse at ``source``.
+
+    Outputs of different source warehouses never share a folder, so runs
+    against two warehouses cannot overwrite each other's tables.
+    """
+    return f"{storage_root(spark)}/{name}/{source_key(source)}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared storage root."""
     return f"{storage_root(spark)}/runs/{name}-{uuid.uuid4().hex}"

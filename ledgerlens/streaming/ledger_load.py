@@ -21,13 +21,11 @@ current ledger table through the exactly-once file sink.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.schemas import GL_ENTRIES
-from ledgerlens.sources.warehouse import storage_root
+from ledgerlens.sources.warehouse import output_path
 
 
 def ledger_stream(
@@ -86,9 +84,7 @@ def load_locations(spark: SparkSession, source: str) -> tuple[str, str]:
     Each source gets its own pair, so two landing folders never share a
     checkpoint.
     """
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    root = storage_root(spark)
-    return f"{root}/ledger_current/{key}", f"{root}/checkpoints/ledger_current/{key}"
+    return output_path(spark, "ledger_current", source), output_path(spark, "checkpoints/ledger_current", source)
 
 
 def run_ledger_load(
