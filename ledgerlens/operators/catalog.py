@@ -108,6 +108,25 @@ def normalized_names(column_map: DataFrame, extra_chars: str = "") -> DataFrame:
     )
 
 
+def column_mapping_for(column_map: DataFrame, subject_area: str) -> dict[str, str]:
+    """Presentation column -> dataset column for one subject area, from the column map.
+
+    Placeholders are skipped (see ``column_renames``). The result is a rename
+    map of column names, so it is small by nature and read to the driver; a
+    conflicting map raises instead of renaming two columns onto one.
+    """
+    rows = (
+        column_renames(column_map)
+        .where(F.col("subject_area") == F.lit(subject_area))
+        .select("presentation_column", "target_column", "conflict")
+        .collect()
+    )
+    clashes = sorted({r["presentation_column"] for r in rows if r["conflict"]})
+    if clashes:
+        raise ValueError(f"conflicting column mapping in {subject_area!r}: {clashes}")
+    return {r["presentation_column"]: r["target_column"] for r in rows}
+
+
 def apply_column_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename presentation columns (and their aliases) to dataset columns.
 

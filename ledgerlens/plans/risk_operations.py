@@ -31,6 +31,16 @@ SUBJECT_AREA_SLICES = (
     ("Operations - Quality", "operations", "operation_type", "quality"),
 )
 
+
+def subject_area_rows(risk: DataFrame, operations: DataFrame, subject_area: str) -> DataFrame:
+    """Rows of the consolidated dataset that make up one legacy risk or operations subject area."""
+    for area, dataset, column, value in SUBJECT_AREA_SLICES:
+        if area == subject_area:
+            rows = risk if dataset == "risk" else operations
+            return rows.where(F.col(column) == F.lit(value))
+    raise KeyError(f"not a risk or operations subject area: {subject_area!r}")
+
+
 FACILITY_QUALITY_3M_SQL = f"""WITH {OPERATIONS_CTE},
 m AS (SELECT facility_name, operation_month, SUM(quality_score) AS s, COUNT(quality_score) AS c
       FROM ops_rows GROUP BY 1, 2)
