@@ -42,3 +42,10 @@ def test_finance_dataset_shuffles_the_ledger_once(spark):
                          if "Exchange hashpartitioning(account_code" in line and "fiscal_year" in line
                          and "period_month" in line and "__key_" not in line]
     assert len(full_row_shuffles) <= 2
+
+
+def test_role_count_audit_scans_the_ledger_once_per_side(spark):
+    df = security.role_count_audit(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    ledger_scans = [line for line in plan.splitlines() if "FileScan" in line and "gl_entries.parquet" in line]
+    assert len(ledger_scans) == 2
