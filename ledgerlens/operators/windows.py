@@ -112,35 +112,48 @@ def period_windows(
     slice_keys = [*keys, *extra, period]
     rank = F.struct(*[F.col(c) for c in order])
 
-    # 1. One row per slice: totals and last values by partial aggregation.
+    # 1. One row per slice: totals and last values by partial aggregation, or,
+    #    when trailing means need each slice's last rows, from one narrow window pass.
+    back = max((n for _, n in trailing_means.values()), default=1) - 1
+    if per_slice is not None and trailing_means:
+        raise ValueError("trailing means need each slice's last rows; they cannot come from per_slice")
     if per_slice is not None:
         per_slice = per_slice.select(
             *slice_keys,
             *[F.col(o).alias(f"__tot_{o}") for o in sums],
             *[F.col(o).alias(f"__last_{o}") for o in lags],
         )
-    else:
-        aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
-        aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
-        per_slice = df.groupBy(*slice_keys).agg(*aggs) if aggs else df.select(*slice_keys).distinct()
-
-    if trailing_means:
-        # Last values of each slice (oldest first), from a narrow window pass.
-        back = max(n for _, n in trailing_means.values()) - 1
+    elif trailing_means:
         srcs = sorted({src for src, _ in trailing_means.values()})
         in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-        narrow = df.select(*slice_keys, *order, *[F.col(s).cast("double").alias(f"__v_{s}") for s in srcs])
+        whole = Window.partitionBy(*slice_keys)
+        narrow = df.select(
+            *slice_keys,
+            *order,
+            *[F.col(s).cast("double").alias(f"__v_{s}") for s in srcs],
+            *[expr.alias(f"__x_{o}") for o, expr in sums.items()],
+            *[F.col(src).alias(f"__y_{o}") for o, src in lags.items()],
+        )
         narrow = narrow.select(
             "*",
             F.row_number().over(in_slice).alias("__rn"),
-            F.count(F.lit(1)).over(Window.partitionBy(*slice_keys)).alias("__size"),
+            F.count(F.lit(1)).over(whole).alias("__size"),
+            *[F.sum(f"__x_{o}").over(whole).alias(f"__tot_{o}") for o in sums],
         )
-        tails = (
+        per_slice = (
             narrow.where(F.col("__rn") > F.col("__size") - back)
             .groupBy(*slice_keys)
-            .agg(F.sort_array(F.collect_list(F.struct("__rn", *[f"__v_{s}" for s in srcs]))).alias("__tail"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("__rn", *[f"__v_{s}" for s in srcs]))).alias("__tail"),
+                *[F.first(f"__tot_{o}").alias(f"__tot_{o}") for o in sums],
+                *[F.max(F.when(F.col("__rn") == F.col("__size"), F.col(f"__y_{o}"))).alias(f"__last_{o}")
+                  for o in lags],
+            )
         )
-        per_slice = join_back(per_slice, tails, slice_keys, null_safe=null_safe)
+    else:
+        aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
+        aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
+        per_slice = df.groupBy(*slice_keys).agg(*aggs) if aggs else df.select(*slice_keys).distinct()
 
     # 2. What each slice inherits from earlier periods of its key.
     earlier = Window.partitionBy(*keys, *reset).orderBy(period).rowsBetween(UNBOUNDED, -1)
