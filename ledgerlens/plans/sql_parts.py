@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that the jobs are tested against.
+"""Shared pieces of the SQL statements of the jobs' results, used to test the jobs.
 
-The reference SQL states each job's result in plain DuckDB SQL over the
+Each statement gives a job's result in plain DuckDB SQL over the
 warehouse tables (registered as views under their table names). The pieces
 here are the common CTEs: the date-key calendar, the posted ledger star and
 the three governed datasets written as ordinary SQL windows.

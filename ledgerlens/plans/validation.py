@@ -528,7 +528,7 @@ class _Lazy:
 
 def run_checks(
     pairs: dict[str, DatasetPair],
-    reference_values: DataFrame,
+    dimension_table: DataFrame,
     dimension: str = "division",
     only: str | None = None,
     tolerance_pct: float = DEFAULT_TOLERANCE_PCT,
@@ -543,7 +543,7 @@ def run_checks(
     if only is not None and only not in pairs:
         raise KeyError(f"unknown dataset {only!r}")
     names = [only] if only else list(pairs)
-    ref = _Lazy(lambda: {r[0] for r in reference_values.where(F.col(dimension).isNotNull())
+    ref = _Lazy(lambda: {r[0] for r in dimension_table.where(F.col(dimension).isNotNull())
                          .select(dimension).distinct().collect()})
     rows = []
     for name in names:

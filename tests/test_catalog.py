@@ -14,6 +14,7 @@ from ledgerlens.sources.warehouse import Warehouse
 
 @pytest.fixture()
 def column_map(spark):
+    # Made-up catalog rows for the test.
     rows = [
         ("Finance - AP", "AP Table", "Vendor Amount", "AP_NET", "DECIMAL", "Finance", "net_amount", "migrated"),
         ("Finance - AP", "AP Table", "Posting Date", "AP_DATE", "DATE", "Finance", "posting_date", "migrated"),

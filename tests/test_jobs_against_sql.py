@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB running that SQL."""
+"""Every job with a SQL statement of its result returns the same bag of rows as DuckDB running it."""
 
 from __future__ import annotations
 

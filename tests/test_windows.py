@@ -108,7 +108,10 @@ def test_split_windows_survive_repartitioning(skewed):
 
 
 def _finance_case(spark):
-    """One account and cost center; approved budgets for May, July and August, a draft for June."""
+    """One account and cost center; approved budgets for May, July and August, a draft for June.
+
+    The ledger lines and budgets are made up for the test.
+    """
     gl = [
         ("j1", dt.date(2024, 5, 10), Decimal("100")),
         ("j2", dt.date(2024, 5, 20), Decimal("50")),
