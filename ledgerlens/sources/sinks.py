@@ -39,19 +39,18 @@ def refresh_dataset(
 ) -> DataFrame:
     """Store a full snapshot of a dataset under ``as_of`` and return that snapshot.
 
-    Snapshots live in one table partitioned by ``as_of`` and ``partition_by``.
-    Dynamic partition overwrite replaces only the partitions of this ``as_of``,
-    so a rerun replaces its own snapshot and leaves other dates untouched; the
-    job commit moves the staged files into place only after every task
-    succeeded, so a failed run leaves no partial snapshot behind.
+    Each snapshot is its own folder ``{path}/as_of=YYYY-MM-DD``, partitioned by
+    ``partition_by``, so the snapshot table reads as one table partitioned by
+    ``as_of`` and the fiscal year. Writing replaces that date's folder as a
+    whole: a rerun replaces its own snapshot (no partition of an earlier run
+    survives), other dates stay untouched, and task output is committed only
+    when every task succeeded, so a failed run never exposes a partial snapshot.
     """
-    stamped = df.withColumn("as_of", F.lit(as_of).cast("date"))
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of", *partition_by)
-        .parquet(path)
-    )
+    folder = f"{path.rstrip('/')}/as_of={as_of.isoformat()}"
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     stored = df.sparkSession.read.parquet(path)
     return stored.where(F.col("as_of") == F.lit(as_of).cast("date")).select(*df.columns, "as_of")
 

@@ -74,3 +74,13 @@ def test_csv_export_round_trip(spark, scratch_dir):
     path = export_report(df, os.path.join(scratch_dir, "status"))
     back = read_export(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_snapshot_rerun_drops_years_the_new_data_lacks(spark, scratch_dir):
+    risk = D.risk_from(Warehouse(spark, data_dir("sf0.001")))
+    path = os.path.join(scratch_dir, "risk_snapshots")
+    day = dt.date(2025, 1, 1)
+    refresh_dataset(risk, path, day)
+    latest = risk.agg(F.max("fiscal_year")).collect()[0][0]
+    again = refresh_dataset(risk.where(F.col("fiscal_year") == latest), path, day)
+    assert {r[0] for r in again.select("fiscal_year").distinct().collect()} == {latest}
