@@ -36,6 +36,9 @@ OPERATIONS_COLUMNS = [
     "quality_score_3m_avg", "defects_ytd",
 ]
 
+# Rows one window task may sort before a hot slice is split further (see period_windows).
+MAX_SLICE_ROWS = 20_000_000
+
 FINANCE_KEYS = ["account_code", "cost_center_name"]
 # Rows are ordered by journal id within a month; rows repeated by the budget join
 # share a journal id, so the budget columns break those ties deterministically.
@@ -78,10 +81,13 @@ def finance_slice_totals(star: DataFrame, budget: DataFrame) -> DataFrame:
         (F.col("__net") * copies).cast("decimal(25,2)").alias("net_amount_ytd"),
         (F.col("__budget") * F.col("__n")).cast("decimal(25,2)").alias("budget_ytd"),
         "net_amount_prior_month",
+        (F.col("__n") * copies).alias("slice_rows"),
     )
 
 
-def add_finance_windows(rows: DataFrame, per_slice: DataFrame | None = None) -> DataFrame:
+def add_finance_windows(
+    rows: DataFrame, per_slice: DataFrame | None = None, max_slice_rows: int | None = MAX_SLICE_ROWS
+) -> DataFrame:
     """Prior-row net and fiscal year-to-date net and budget per account and cost center.
 
     The three windows share one pass over (account, cost center, fiscal year,
@@ -96,14 +102,17 @@ def add_finance_windows(rows: DataFrame, per_slice: DataFrame | None = None) ->
         lags={"net_amount_prior_month": "net_amount"},
         reset=["fiscal_year"],
         per_slice=per_slice,
+        max_slice_rows=max_slice_rows,
     )
 
 
-def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
+def finance_dataset(
+    gl, accounts, cost_centers, divisions, budget, max_slice_rows: int | None = MAX_SLICE_ROWS
+) -> DataFrame:
     """The governed finance dataset: 24 columns, one row per posted line and budget match."""
     star = ledger_star(gl, accounts, cost_centers, divisions)
     rows = attach_budget(star, budget)
-    with_windows = add_finance_windows(rows, finance_slice_totals(star, budget))
+    with_windows = add_finance_windows(rows, finance_slice_totals(star, budget), max_slice_rows)
     return with_windows.select(
         *[c for c in FINANCE_COLUMNS if c not in ("net_amount_ytd", "budget_ytd")],
         F.col("net_amount_ytd").cast("decimal(25,2)").alias("net_amount_ytd"),
@@ -121,7 +130,7 @@ def risk_base(events: DataFrame, divisions: DataFrame) -> DataFrame:
     )
 
 
-def risk_dataset(events: DataFrame, divisions: DataFrame) -> DataFrame:
+def risk_dataset(events: DataFrame, divisions: DataFrame, max_slice_rows: int | None = MAX_SLICE_ROWS) -> DataFrame:
     """The governed risk dataset: running open-event count and monthly impact rank per category.
 
     The open count partitions by category only, so it is computed per
@@ -136,6 +145,7 @@ def risk_dataset(events: DataFrame, divisions: DataFrame) -> DataFrame:
         ["risk_event_id"],
         sums={"cumulative_open_events": F.when(F.col("status") == F.lit("Open"), 1).otherwise(0).cast("bigint")},
         null_safe=["risk_category"],
+        max_slice_rows=max_slice_rows,
     )
     ranked = rank_desc_by_value(
         counted, ["risk_category", "event_month"], "impact_amount", "severity_rank",
@@ -161,7 +171,7 @@ def operations_base(ops, products, facilities, divisions) -> DataFrame:
     )
 
 
-def operations_dataset(ops, products, facilities, divisions) -> DataFrame:
+def operations_dataset(ops, products, facilities, divisions, max_slice_rows: int | None = MAX_SLICE_ROWS) -> DataFrame:
     """The governed operations dataset with the 3-row quality average and defects to date."""
     rows = operations_base(ops, products, facilities, divisions)
     summed = period_windows(
@@ -172,6 +182,7 @@ def operations_dataset(ops, products, facilities, divisions) -> DataFrame:
         sums={"defects_ytd": F.col("defect_count").cast("bigint")},
         trailing_means={"quality_score_3m_avg": ("quality_score", 3)},
         reset=["fiscal_year"],
+        max_slice_rows=max_slice_rows,
     )
     return summed.select(
         *[c for c in OPERATIONS_COLUMNS if c != "defects_ytd"],
@@ -179,16 +190,16 @@ def operations_dataset(ops, products, facilities, divisions) -> DataFrame:
     )
 
 
-def finance_from(wh) -> DataFrame:
-    return finance_dataset(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions, wh.budget_lines)
+def finance_from(wh, max_slice_rows: int | None = MAX_SLICE_ROWS) -> DataFrame:
+    return finance_dataset(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions, wh.budget_lines, max_slice_rows)
 
 
-def risk_from(wh) -> DataFrame:
-    return risk_dataset(wh.risk_events, wh.divisions)
+def risk_from(wh, max_slice_rows: int | None = MAX_SLICE_ROWS) -> DataFrame:
+    return risk_dataset(wh.risk_events, wh.divisions, max_slice_rows)
 
 
-def operations_from(wh) -> DataFrame:
-    return operations_dataset(wh.operations_log, wh.products, wh.facilities, wh.divisions)
+def operations_from(wh, max_slice_rows: int | None = MAX_SLICE_ROWS) -> DataFrame:
+    return operations_dataset(wh.operations_log, wh.products, wh.facilities, wh.divisions, max_slice_rows)
 
 
 def ledger_star_from(wh) -> DataFrame:

@@ -24,6 +24,14 @@ shuffle on the slice keys, which the join and the window share); the
 per-slice table grows with the calendar, not with the data, and adaptive
 execution broadcasts it when its runtime size allows.
 
+A slice can still be too big for one task (one account posting a third of
+the ledger in one month). With ``max_slice_rows`` the operator reads the
+largest slice size from the per-slice table and, only when it is exceeded,
+range-partitions the rows on the full sort order into parts of bounded size,
+checkpoints them so the parts stay fixed, and uses the part as a finer,
+order-preserving slice level. Exact copies are spread over parts by a tie
+number, so even a group of identical rows never lands in one task.
+
 The calendar-month operators at the end aggregate to one row per key and month
 first and window over that small table.
 """
@@ -33,6 +41,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +95,7 @@ def period_windows(
     slice_extra: Sequence[str] = (),
     null_safe: Sequence[str] = (),
     per_slice: DataFrame | None = None,
+    max_slice_rows: int | None = None,
 ) -> DataFrame:
     """Windows over rows ordered by ``(period, *order)`` within ``keys``, computed by slice.
 
@@ -105,7 +115,14 @@ def period_windows(
     can derive them more cheaply than from ``df`` (for example from the inputs
     of a join that produced ``df``): one row per slice with the slice keys and,
     for each ``sums`` or ``lags`` output, a column of that name holding the
-    slice's total or its last value.
+    slice's total or its last value, and ``slice_rows``, the slice's row count.
+
+    ``max_slice_rows`` bounds the rows one task sorts. The per-slice table (one
+    small row per slice) is persisted and its largest slice is read. If a slice is larger, the rows are range-partitioned on
+    (keys, period, order) into parts of about that size, checkpointed so the
+    parts stay fixed, and the part number joins the slice keys: a hot slice
+    becomes several consecutive slices, each at most one part, and the result
+    is unchanged because parts follow the sort order.
     """
     sums, lags, trailing_means = sums or {}, lags or {}, trailing_means or {}
     extra = list(dict.fromkeys([*slice_extra, *reset]))
@@ -122,6 +139,7 @@ def period_windows(
             *slice_keys,
             *[F.col(o).alias(f"__tot_{o}") for o in sums],
             *[F.col(o).alias(f"__last_{o}") for o in lags],
+            *([F.col("slice_rows").alias("__rows")] if "slice_rows" in per_slice.columns else []),
         )
     elif trailing_means:
         srcs = sorted({src for src, _ in trailing_means.values()})
@@ -148,15 +166,34 @@ def period_windows(
                 *[F.first(f"__tot_{o}").alias(f"__tot_{o}") for o in sums],
                 *[F.max(F.when(F.col("__rn") == F.col("__size"), F.col(f"__y_{o}"))).alias(f"__last_{o}")
                   for o in lags],
+                F.first("__size").alias("__rows"),
             )
         )
     else:
         aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
         aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
-        per_slice = df.groupBy(*slice_keys).agg(*aggs) if aggs else df.select(*slice_keys).distinct()
+        per_slice = df.groupBy(*slice_keys).agg(*aggs, F.count(F.lit(1)).alias("__rows"))
+
+    if max_slice_rows is not None and "__rows" in per_slice.columns:
+        # One small row per slice: kept in executor memory (spilling to disk) and read twice.
+        per_slice = per_slice.persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = per_slice.agg(F.max("__rows").alias("biggest"), F.sum("__rows").alias("total")).collect()[0]
+        if sizes["biggest"] is not None and sizes["biggest"] > max_slice_rows:
+            parts = max(2, -(-int(sizes["total"]) // max_slice_rows))
+            ranged = (
+                df.withColumn("__tie", F.monotonically_increasing_id())
+                .repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*keys, *extra, period, *order]],
+                                    F.col("__tie"))
+                .withColumn("__part", F.spark_partition_id())
+                .checkpoint()
+            )
+            return period_windows(
+                ranged, keys, period, [*order, "__tie"], sums=sums, lags=lags, trailing_means=trailing_means,
+                reset=reset, slice_extra=[*slice_extra, "__part"], null_safe=null_safe,
+            ).drop("__part", "__tie")
 
     # 2. What each slice inherits from earlier periods of its key.
-    earlier = Window.partitionBy(*keys, *reset).orderBy(period).rowsBetween(UNBOUNDED, -1)
+    earlier = Window.partitionBy(*keys, *reset).orderBy(period, *extra).rowsBetween(UNBOUNDED, -1)
     by_period = Window.partitionBy(*keys).orderBy(period, *extra)
     inherited = [F.sum(f"__tot_{o}").over(earlier).alias(f"__off_{o}") for o in sums]
     inherited += [F.lag(f"__last_{o}").over(by_period).alias(f"__prev_{o}") for o in lags]

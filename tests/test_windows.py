@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import datasets as D
 from ledgerlens.operators.windows import (
     fiscal_ytd,
+    period_windows,
     lag_by_period,
     monthly_totals,
     prior_calendar_month,
@@ -176,3 +177,35 @@ def test_quality_windows_hand_computed(spark):
                              {"s": F.sum("quality_score"), "c": F.count("quality_score")})
     by_months = rolling_months_mean(monthly, ["facility_name"], "operation_month", "s", "c", "avg3m")
     assert [r[0] for r in by_months.orderBy("operation_month").select("avg3m").collect()] == [80.0, 70.0, 30.0]
+
+
+def test_oversized_slices_are_split_without_changing_results(skewed):
+    with_year = skewed.withColumn("y", F.year("m"))
+    order = ["id", "v"]
+    split = period_windows(
+        with_year, ["k"], "m", order, sums={"s": F.col("v")}, lags={"p": "v"},
+        trailing_means={"a": ("v", 3)}, reset=["y"], null_safe=["k"], max_slice_rows=25,
+    )
+    whole = period_windows(
+        with_year, ["k"], "m", order, sums={"s": F.col("v")}, lags={"p": "v"},
+        trailing_means={"a": ("v", 3)}, reset=["y"], null_safe=["k"],
+    )
+    cols = ["k", "m", "id", "v", "s", "p", "a"]
+    got, want = _collect(split, cols), _collect(whole, cols)
+    assert len(got) == len(want)
+    for x, y in zip(got, want):
+        assert x[:6] == y[:6]
+        assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-9
+
+
+def test_finance_windows_hand_computed_with_every_slice_split(spark):
+    got = D.finance_dataset(*_finance_case(spark), max_slice_rows=1).select(
+        "journal_id", "net_amount_prior_month", "net_amount_ytd", "budget_ytd"
+    ).orderBy("journal_id").collect()
+    as_float = [tuple(None if v is None else (v if isinstance(v, str) else float(v)) for v in r) for r in got]
+    assert as_float == [
+        ("j1", None, 100.0, 200.0),
+        ("j2", 100.0, 150.0, 400.0),
+        ("j3", 50.0, 180.0, 400.0),
+        ("j4", 30.0, 20.0, 40.0),
+    ]
