@@ -37,11 +37,14 @@ def test_no_python_in_plan(spark, name):
 
 def test_finance_dataset_shuffles_the_ledger_once(spark):
     df = _builders(spark, data_dir("sf0.001"))["finance"]
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    full_row_shuffles = [line for line in plan.splitlines()
-                         if "Exchange hashpartitioning(account_code" in line and "fiscal_year" in line
-                         and "period_month" in line and "__key_" not in line]
-    assert len(full_row_shuffles) <= 2
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    # Shuffles of whole rows on the slice keys; the per-slice table's exchange sits above an aggregate.
+    row_shuffles = [
+        line for line, child in zip(lines, lines[1:] + [""])
+        if "Exchange hashpartitioning(account_code" in line and "period_month" in line
+        and "__key_" not in line and "Aggregate" not in child
+    ]
+    assert len(row_shuffles) == 1
 
 
 def test_role_count_audit_scans_the_ledger_once_per_side(spark):
