@@ -118,7 +118,9 @@ def period_windows(
     slice's total or its last value, and ``slice_rows``, the slice's row count.
 
     ``max_slice_rows`` bounds the rows one task sorts. The per-slice table (one
-    small row per slice) is persisted and its largest slice is read. If a slice is larger, the rows are range-partitioned on
+    small row per slice) is persisted, so the size check and the final plan
+    share it (``spark.catalog.clearCache()`` releases it), and its largest
+    slice is read. If a slice is larger, the rows are range-partitioned on
     (keys, period, order) into parts of about that size, checkpointed so the
     parts stay fixed, and the part number joins the slice keys: a hot slice
     becomes several consecutive slices, each at most one part, and the result
