@@ -69,7 +69,10 @@ def storage_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if not checkpoint:
-        checkpoint = spark.sparkContext.getCheckpointDir()
+        try:
+            checkpoint = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect) rely on the setting alone
+            checkpoint = None
     if not checkpoint:
         raise RuntimeError(
             "No shared output folder: set spark.checkpoint.dir (or ledgerlens.output.dir) "
