@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, licenses, mixing, quality_rules, sharding
+from ledgerlens.llm import (
+    bpe,
+    licenses,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    simhash,
+    vector_search,
+)
 from ledgerlens.llm.common import read_table, stored
 
 #: File of the byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names.
@@ -84,3 +95,46 @@ def document_quality_votes(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
     )
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of every document before and after all lines that 10 documents or more hold are gone."""
+    cleaned = line_dedup.drop_shared_lines(read_table(spark, base_dir, "documents", "doc_id", "text"), min_docs=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", sha256(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document over 4-word shingles, and its group of fingerprints at most 4 bits apart."""
+    found = simhash.near_duplicates(read_table(spark, base_dir, "documents", "doc_id", "text"), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document before and after all passages of 35 words or more that stand elsewhere too are gone."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents", "doc_id", "text"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
+
+
+#: A document counts as good from this score on.
+GOOD_SCORE = 0.3
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the classifier on."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier that has learned from four fifths of the labels."""
+    docs = read_table(spark, base_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, base_dir, "labels", "doc_id", "quality").where(~held_out(F.col("doc_id")))
+    model = quality_classifier.train_quality_model(docs, labels)
+    return quality_classifier.score_documents(docs, model, keep_text=False).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every 50th embedding its 5 nearest others by inner product."""
+    vectors = read_table(spark, base_dir, "embeddings", "vec_id", "embedding")
+    return vector_search.nearest_vectors(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
