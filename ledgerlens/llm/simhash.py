@@ -186,7 +186,7 @@ def _linked_pairs(prints: np.ndarray, run: np.ndarray, distance: int) -> tuple[n
     left, right = [], []
     short = np.flatnonzero(size <= SHORT_RUN)
     for step in range(1, min(SHORT_RUN, int(sizes.max(initial=0)))):
-        a = short[: len(short) - step]
+        a = short[: max(0, len(short) - step)]
         b = short[step:]
         near = (run[a] == run[b]) & (_distance(prints[a], prints[b]) <= distance)
         left.append(a[near])
