@@ -5,9 +5,12 @@ also start anywhere else. The work goes from cheap and coarse to exact:
 
 1. Suspects. The smallest hash among the short word groups of a window marks it;
    equal windows have equal marks. Two Bloom filters (see ``seen_twice``) tell which
-   marks may occur twice. Runs of suspected windows are cut out as passages.
-2. Confirmation. Equal passages are counted once, then the windows of the different ones are
-   counted by 128-bit digests. What remains are passages all of whose windows repeat.
+   marks may occur twice, and two more which windows with such marks may. Runs of suspected
+   windows are cut into passages, at places that
+   depend on the words there only, so that copies with changes still have most passages in common.
+2. Confirmation. A passage found twice repeats as a whole. Of the others, windows that may stand in
+   several passages, by two more filters, are counted by 128-bit digests. What remains are
+   passages all of whose windows repeat.
 3. Location. Documents are dealt into shards. Each gets one automaton, of the
    confirmed passages that its documents gave, and all its documents stream through it to
    find every occurrence. So an automaton grows with its shard, not with the corpus.
@@ -18,8 +21,6 @@ letter; each place it finds is then held against the full hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens.llm.common import row_hash, stored
 from ledgerlens.llm.seen_twice import DEFAULT_BITS, seen_twice_filter, suspected
-from ledgerlens.llm.word_hashing import SECOND_BASE, WORD_BASE, range_hashes, word_hashes
+from ledgerlens.llm.word_hashing import SECOND_BASE, WORD_BASE, mixed, range_hashes, word_hashes
 
 #: Shards for each shuffle partition; several even out how full partitions get.
 SHARDS_PER_PARTITION = 4
+#: Passages are cut where a mark begins that is a multiple of this once mixed, some hundred words apart.
+CUT_MARKS = 8
 
 
 def _sliding(values: np.ndarray, width: int, smaller) -> np.ndarray:
@@ -70,53 +73,83 @@ def _window_digests(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndar
     return tuple(range_hashes(words, starts, starts + window, base).view(np.int64) for base in (WORD_BASE, SECOND_BASE))
 
 
-def _letters(words: np.ndarray) -> str:
-    """One letter for each word, from the 2 ** 20 code points beyond the basic plane."""
-    return ((words & np.uint64(0xFFFFF)).astype(np.uint32) + np.uint32(0x10000)).tobytes().decode("utf-32-le")
+def _cut(marks: np.ndarray, start: int, end: int) -> list[tuple[int, int]]:
+    """The run of windows from ``start`` to ``end`` as passages; each window is in one of them."""
+    run = marks[start:end]
+    cuts = np.flatnonzero((run[1:] != run[:-1]) & (mixed(run[1:]) % np.uint64(CUT_MARKS) == 0)) + start + 1
+    edges = [start, *cuts.tolist(), end]
+    return list(zip(edges[:-1], edges[1:]))
 
 
 def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits: int) -> DataFrame:
-    """(passage, words, shard): each run of suspected windows, its words as hashes; passages are named by a digest."""
+    """(passage, words, times, shards): different passages of suspected windows, how often and in which shards they stand.
+
+    Words are 64-bit hashes; a passage is named by a digest of them.
+    """
     def marks_of(batch):
         return np.concatenate([np.zeros(0, np.uint64), *(_marks(word_hashes(t), window, group)[1] for t in batch["text"].to_pylist())])
 
-    twice = seen_twice_filter(source.select("text"), marks_of, filter_bits)
+    marks_twice = seen_twice_filter(source.select("text"), marks_of, filter_bits)
+
+    def marked(text):
+        """Words, marks, the first digest of each window, and which windows have a suspected mark."""
+        words = word_hashes(text)
+        marks = _marks(words, window, group)[0]
+        hit = suspected(marks_twice.value, marks)
+        return words, marks, _window_digests(words, window)[0].view(np.uint64) if hit.any() else marks, hit
+
+    def windows_of(batch):
+        return np.concatenate([np.zeros(0, np.uint64), *(digests[hit] for _, _, digests, hit in map(marked, batch["text"].to_pylist()))])
+
+    windows_twice = seen_twice_filter(source.select("text"), windows_of, 2 * filter_bits)
 
     def cut(batches):
         for batch in batches:
             passages, shards = [], []
             for text, shard in zip(batch["text"].to_pylist(), batch["shard"].to_pylist()):
-                words = word_hashes(text)
-                for start, end in _runs(suspected(twice.value, _marks(words, window, group)[0])):
-                    passages.append(words[start : end + window - 1].tobytes())
-                    shards.append(shard)
+                words, marks, digests, hit = marked(text)
+                hit[hit] = suspected(windows_twice.value, digests[hit])
+                for run in _runs(hit):
+                    for start, end in _cut(marks, *run):
+                        passages.append(words[start : end + window - 1].tobytes())
+                        shards.append(shard)
             yield pa.RecordBatch.from_pydict({
                 "passage": pa.array([xxhash.xxh3_128_digest(p) for p in passages], pa.binary()),
                 "words": pa.array(passages, pa.binary()),
                 "shard": pa.array(shards, pa.int32()),
             })
 
-    return source.select("text", "shard").mapInArrow(cut, "passage binary, words binary, shard int")
+    found = source.select("text", "shard").mapInArrow(cut, "passage binary, words binary, shard int")
+    return found.groupBy("passage").agg(
+        F.first("words").alias("words"), F.count("*").alias("times"), F.collect_set("shard").alias("shards")
+    )
+
 
+def _confirmed_passages(found: DataFrame, window: int, filter_bits: int) -> DataFrame:
+    """(shards, letters, hash): passages all of whose windows repeat, in the automaton's letters and with a hash of their words."""
+    def digests_of(batch):
+        return np.concatenate([
+            np.zeros(0, np.uint64), *(_window_digests(np.frombuffer(w.as_buffer(), np.uint64), window)[0].view(np.uint64) for w in batch["words"])
+        ])
 
-def _confirmed_passages(found: DataFrame, window: int) -> DataFrame:
-    """(shard, words): passages all of whose windows repeat, for each shard that holds them."""
-    places = stored(found.groupBy("passage", "shard").agg(F.count("*").alias("times"), F.first("words").alias("words")), "passages")
-    total = places.groupBy("passage").agg(F.sum("times").alias("times"), F.first("words").alias("words"))
+    shared = seen_twice_filter(found.select("words"), digests_of, filter_bits)
 
     def windows(batches):
-        """Single passages name their windows' places, to learn which repeat. Repeated ones only add to the counts."""
+        """Windows that may stand in several passages. Those of passages found once name their place, to learn whether they repeat."""
         for batch in batches:
             for passage, times, words in zip(*(batch[c].to_pylist() for c in ("passage", "times", "words"))):
                 high, low = _window_digests(np.frombuffer(words, np.uint64), window)
+                at = np.flatnonzero(suspected(shared.value, high.view(np.uint64)))
                 yield pa.RecordBatch.from_pydict({
-                    "high": pa.array(high), "low": pa.array(low),
-                    "times": pa.array(np.full(len(high), times)),
-                    "passage": pa.array([passage if times == 1 else None] * len(high), pa.binary()),
-                    "at": pa.array(np.arange(len(high), dtype=np.int32)),
+                    "high": pa.array(high[at]), "low": pa.array(low[at]),
+                    "times": pa.array(np.full(len(at), times)),
+                    "passage": pa.array([passage if times == 1 else None] * len(at), pa.binary()),
+                    "at": pa.array(at.astype(np.int32)),
                 })
 
-    spread = stored(total.mapInArrow(windows, "high long, low long, times long, passage binary, at int"), "passage-windows")
+    spread = stored(
+        found.select("passage", "times", "words").mapInArrow(windows, "high long, low long, times long, passage binary, at int"), "passage-windows"
+    )
     repeated = stored(
         spread.groupBy("high", "low").agg(F.sum("times").alias("times")).where("times > 1").select("high", "low"), "repeated-windows"
     )
@@ -126,31 +159,41 @@ def _confirmed_passages(found: DataFrame, window: int) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            shards, parts = [], []
-            for shard, words, hit in zip(*(batch[c].to_pylist() for c in ("shard", "words", "windows"))):
+            shards, letters, hashes = [], [], []
+            for held_by, words, hit in zip(*(batch[c].to_pylist() for c in ("shards", "words", "windows"))):
                 words = np.frombuffer(words, np.uint64)
-                if hit is None:
-                    runs = [(0, len(words) - window + 1)]
-                else:
-                    repeats = np.zeros(len(words), bool)
-                    repeats[hit] = True
-                    runs = _runs(repeats)
-                for start, end in runs:
-                    shards.append(shard)
-                    parts.append(words[start : end + window - 1].tobytes())
-            yield pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "words": pa.array(parts, pa.binary())})
-
-    whole = places.join(total.where("times > 1").select("passage"), "passage", "left_semi").select(
-        "shard", "words", F.lit(None).cast("array<int>").alias("windows")
-    )
-    return whole.unionByName(places.join(partly, "passage").select("shard", "words", "windows")).mapInArrow(cut, "shard int, words binary")
+                repeats = np.zeros(len(words), bool)
+                repeats[slice(0, len(words) - window + 1) if hit is None else hit] = True
+                for start, end in _runs(repeats):
+                    part = words[start : end + window - 1]
+                    shards.append(held_by)
+                    letters.append(_letters(part).tobytes())
+                    hashes.append(_whole_hash(part))
+            yield pa.RecordBatch.from_pydict({
+                "shards": pa.array(shards, pa.list_(pa.int32())),
+                "letters": pa.array(letters, pa.binary()),
+                "hash": pa.array(hashes, pa.int64()),
+            })
+
+    whole = found.where("times > 1").select("shards", "words", F.lit(None).cast("array<int>").alias("windows"))
+    single = found.where("times = 1").join(partly, "passage").select("shards", "words", "windows")
+    return whole.unionByName(single).mapInArrow(cut, "shards array<int>, letters binary, hash long")
+
+
+def _letters(words: np.ndarray) -> np.ndarray:
+    """One letter for each word, from the 2 ** 20 code points beyond the basic plane."""
+    return (words & np.uint64(0xFFFFF)).astype(np.uint32) + np.uint32(0x10000)
 
 
-def _automaton(passages: Iterator[np.ndarray]) -> ahocorasick.Automaton | None:
-    """Finds passages; each carries the lengths and full hashes of the passages with its letters."""
+def _whole_hash(words: np.ndarray) -> int:
+    return int(range_hashes(words, np.zeros(1, np.int64), np.full(1, len(words)), SECOND_BASE).view(np.int64)[0])
+
+
+def _automaton(passages: pa.Table) -> ahocorasick.Automaton | None:
+    """Finds passages; each carries its length and the full hashes of the passages with its letters."""
     known: dict[str, set[int]] = {}
-    for words in passages:
-        known.setdefault(_letters(words), set()).add(_whole_hash(words))
+    for letters, whole in zip(passages["letters"].to_pylist(), passages["hash"].to_pylist()):
+        known.setdefault(letters.decode("utf-32-le"), set()).add(whole)
     if not known:
         return None
     automaton = ahocorasick.Automaton()
@@ -160,23 +203,19 @@ def _automaton(passages: Iterator[np.ndarray]) -> ahocorasick.Automaton | None:
     return automaton
 
 
-def _whole_hash(words: np.ndarray) -> int:
-    return int(range_hashes(words, np.zeros(1, np.int64), np.full(1, len(words)), SECOND_BASE)[0])
-
-
 def _covered(words: np.ndarray, automaton: ahocorasick.Automaton | None) -> np.ndarray:
     """Which words lie in a passage that the automaton knows."""
     covered = np.zeros(len(words), bool)
     if automaton is None or not len(words):
         return covered
     starts, ends, hashes = [], [], []
-    for last, (length, known) in automaton.iter(_letters(words)):
+    for last, (length, known) in automaton.iter(_letters(words).tobytes().decode("utf-32-le")):
         starts.append(last + 1 - length)
         ends.append(last + 1)
         hashes.append(known)
     if starts:
         starts, ends = np.array(starts), np.array(ends)
-        full = range_hashes(words, starts, ends, SECOND_BASE).tolist()
+        full = range_hashes(words, starts, ends, SECOND_BASE).view(np.int64).tolist()
         right = np.fromiter((h in known for h, known in zip(full, hashes)), bool, len(full))
         steps = np.zeros(len(words) + 1, np.int64)
         np.add.at(steps, starts[right], 1)
@@ -206,10 +245,11 @@ def remove_repeated_passages(
     shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(row_hash(id_col, text_col), F.lit(shards)).cast("int")
     source = docs.select(F.col(f"`{text_col}`").alias("text"), shard.alias("shard"))
-    passages = stored(_confirmed_passages(_suspected_passages(source, window, group, filter_bits), window), "confirmed-passages")
+    found = stored(_suspected_passages(source, window, group, filter_bits), "passages")
+    passages = _confirmed_passages(found, window, filter_bits).select(F.explode("shards").alias("shard"), "letters", "hash")
 
     def clean(key, texts: pa.Table, found: pa.Table) -> pa.Table:
-        automaton = _automaton(np.frombuffer(w.as_buffer(), np.uint64) for w in found["words"])
+        automaton = _automaton(found)
         left, totals, removed = [], [], []
         for value in texts["__text"]:
             text = value.as_py() or ""

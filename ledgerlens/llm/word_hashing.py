@@ -35,7 +35,7 @@ class _Powers:
 _POWERS = {base: _Powers(base) for base in (BYTE_BASE, WORD_BASE, SECOND_BASE)}
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Every bit of the result depends on every bit of ``x``; different numbers stay different."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -46,7 +46,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     """A hash of ``values[start:end]`` for each range, the same wherever those values stand."""
     up, down = _POWERS[base].get(len(values) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])])
-    return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
