@@ -24,6 +24,7 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,15 +138,19 @@ def _confirmed_passages(found: DataFrame, window: int, filter_bits: int) -> Data
     def windows(batches):
         """Windows that may stand in several passages. Those of passages found once name their place, to learn whether they repeat."""
         for batch in batches:
-            for passage, times, words in zip(*(batch[c].to_pylist() for c in ("passage", "times", "words"))):
-                high, low = _window_digests(np.frombuffer(words, np.uint64), window)
+            highs, lows, places = [], [], []
+            for words in batch["words"]:
+                high, low = _window_digests(np.frombuffer(words.as_buffer(), np.uint64), window)
                 at = np.flatnonzero(suspected(shared.value, high.view(np.uint64)))
-                yield pa.RecordBatch.from_pydict({
-                    "high": pa.array(high[at]), "low": pa.array(low[at]),
-                    "times": pa.array(np.full(len(at), times)),
-                    "passage": pa.array([passage if times == 1 else None] * len(at), pa.binary()),
-                    "at": pa.array(at.astype(np.int32)),
-                })
+                highs.append(high[at])
+                lows.append(low[at])
+                places.append(at.astype(np.int32))
+            owner = pa.array(np.repeat(np.arange(len(places)), [len(at) for at in places]))
+            once = pc.if_else(pc.equal(batch["times"], 1), batch["passage"], pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(highs)), pa.array(np.concatenate(lows)), batch["times"].take(owner), once.take(owner), pa.array(np.concatenate(places))],
+                names=["high", "low", "times", "passage", "at"],
+            )
 
     spread = stored(
         found.select("passage", "times", "words").mapInArrow(windows, "high long, low long, times long, passage binary, at int"), "passage-windows"
