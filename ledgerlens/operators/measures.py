@@ -8,9 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+def _mean(column: str | Column) -> Column:
+    """The average as a double; the average of a decimal would be rounded."""
+    return F.avg((F.col(column) if isinstance(column, str) else column).cast("double"))
+
+
 AGGREGATIONS = {
     "SUM": F.sum,
-    "AVG": F.avg,
+    "AVG": _mean,
     "COUNT": F.count,
     "MIN": F.min,
     "MAX": F.max,

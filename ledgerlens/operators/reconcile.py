@@ -248,8 +248,7 @@ def run_isolated(check_name: str, dataset: str, fn: Callable[[], tuple]) -> tupl
     try:
         return fn()
     except Exception as exc:  # one failing check must never stop the rest
-        message = f"{type(exc).__name__}: {exc}".splitlines()[0][:500]
-        return check_result(check_name, dataset, False, detail=f"error: {message}")
+        return check_result(check_name, dataset, False, detail=f"error: {type(exc).__name__}: {exc}")
 
 
 def results_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

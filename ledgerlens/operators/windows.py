@@ -19,18 +19,14 @@ three steps:
    window, partitioned by slice, computes every output column.
 
 The result equals the plain window over rows ordered by (period, order...),
-because period is the leading sort key. The rows cross the network once (the
-shuffle on the slice keys, which the join and the window share); the
-per-slice table grows with the calendar, not with the data, and adaptive
-execution broadcasts it when its runtime size allows.
-
-A slice can still be too big for one task (one account posting a third of
-the ledger in one month). With ``max_slice_rows`` the operator reads the
-largest slice size from the per-slice table and, only when it is exceeded,
-range-partitions the rows on the full sort order into parts of bounded size,
-checkpoints them so the parts stay fixed, and uses the part as a finer,
-order-preserving slice level. Exact copies are spread over parts by a tie
-number, so even a group of identical rows never lands in one task.
+because period is the leading sort key. The per-slice table grows with the calendar and the number of
+parts, not with the rows, and adaptive execution broadcasts it when its runtime size allows.
+
+A slice can be too big for one task (one account posting a third of the ledger
+in one month). The rows are therefore first dealt out in their full sort order and stored; the part a row falls
+into is a finer, order-preserving slice level. Exact copies are told apart by
+a tie number, so even a group of identical rows spreads over parts. Sizes
+play no role in the plan: it is the same for every table.
 
 The calendar-month operators at the end aggregate to one row per key and month
 first and window over that small table.
@@ -41,11 +37,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import fiscal_year, month_index
+from ledgerlens.sources.sinks import store_step
 
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
@@ -94,8 +90,6 @@ def period_windows(
     reset: Sequence[str] = (),
     slice_extra: Sequence[str] = (),
     null_safe: Sequence[str] = (),
-    per_slice: DataFrame | None = None,
-    max_slice_rows: int | None = None,
 ) -> DataFrame:
     """Windows over rows ordered by ``(period, *order)`` within ``keys``, computed by slice.
 
@@ -111,39 +105,27 @@ def period_windows(
     ``slice_extra`` columns must be constant within a period; they join the
     slice keys, so windows over the same rows share one partitioning.
 
-    ``per_slice`` may supply the slice totals and last values when the caller
-    can derive them more cheaply than from ``df`` (for example from the inputs
-    of a join that produced ``df``): one row per slice with the slice keys and,
-    for each ``sums`` or ``lags`` output, a column of that name holding the
-    slice's total or its last value, and ``slice_rows``, the slice's row count.
-
-    ``max_slice_rows`` bounds the rows one task sorts. The per-slice table (one
-    small row per slice) is persisted, so the size check and the final plan
-    share it (``spark.catalog.clearCache()`` releases it), and its largest
-    slice is read. If a slice is larger, the rows are range-partitioned on
-    (keys, period, order) into parts of about that size, checkpointed so the
-    parts stay fixed, and the part number joins the slice keys: a hot slice
-    becomes several consecutive slices, each at most one part, and the result
-    is unchanged because parts follow the sort order.
+    The rows are range-partitioned on (keys, period, order) into as many parts as
+    ``spark.sql.shuffle.partitions`` says, and stored once while this function runs; the
+    result reads the stored rows.
     """
     sums, lags, trailing_means = sums or {}, lags or {}, trailing_means or {}
-    extra = list(dict.fromkeys([*slice_extra, *reset]))
+    steady = list(dict.fromkeys([*slice_extra, *reset]))
+    columns = df.columns
+    df = store_step(
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*keys, *steady, period, *order, "__tie"]])
+        .withColumn("__part", F.spark_partition_id()),
+        "ordered-rows",
+    )
+    order, extra = [*order, "__tie"], [*steady, "__part"]
     slice_keys = [*keys, *extra, period]
     rank = F.struct(*[F.col(c) for c in order])
 
     # 1. One row per slice: totals and last values by partial aggregation, or,
     #    when trailing means need each slice's last rows, from one narrow window pass.
     back = max((n for _, n in trailing_means.values()), default=1) - 1
-    if per_slice is not None and trailing_means:
-        raise ValueError("trailing means need each slice's last rows; they cannot come from per_slice")
-    if per_slice is not None:
-        per_slice = per_slice.select(
-            *slice_keys,
-            *[F.col(o).alias(f"__tot_{o}") for o in sums],
-            *[F.col(o).alias(f"__last_{o}") for o in lags],
-            *([F.col("slice_rows").alias("__rows")] if "slice_rows" in per_slice.columns else []),
-        )
-    elif trailing_means:
+    if trailing_means:
         srcs = sorted({src for src, _ in trailing_means.values()})
         in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
         whole = Window.partitionBy(*slice_keys)
@@ -168,31 +150,12 @@ def period_windows(
                 *[F.first(f"__tot_{o}").alias(f"__tot_{o}") for o in sums],
                 *[F.max(F.when(F.col("__rn") == F.col("__size"), F.col(f"__y_{o}"))).alias(f"__last_{o}")
                   for o in lags],
-                F.first("__size").alias("__rows"),
             )
         )
     else:
         aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
         aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
-        per_slice = df.groupBy(*slice_keys).agg(*aggs, F.count(F.lit(1)).alias("__rows"))
-
-    if max_slice_rows is not None and "__rows" in per_slice.columns:
-        # One small row per slice: kept in executor memory (spilling to disk) and read twice.
-        per_slice = per_slice.persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = per_slice.agg(F.max("__rows").alias("biggest"), F.sum("__rows").alias("total")).collect()[0]
-        if sizes["biggest"] is not None and sizes["biggest"] > max_slice_rows:
-            parts = max(2, -(-int(sizes["total"]) // max_slice_rows))
-            ranged = (
-                df.withColumn("__tie", F.monotonically_increasing_id())
-                .repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in [*keys, *extra, period, *order]],
-                                    F.col("__tie"))
-                .withColumn("__part", F.spark_partition_id())
-                .checkpoint()
-            )
-            return period_windows(
-                ranged, keys, period, [*order, "__tie"], sums=sums, lags=lags, trailing_means=trailing_means,
-                reset=reset, slice_extra=[*slice_extra, "__part"], null_safe=null_safe,
-            ).drop("__part", "__tie")
+        per_slice = df.groupBy(*slice_keys).agg(*aggs)
 
     # 2. What each slice inherits from earlier periods of its key.
     earlier = Window.partitionBy(*keys, *reset).orderBy(period, *extra).rowsBetween(UNBOUNDED, -1)
@@ -232,7 +195,7 @@ def period_windows(
         cnt = F.count(v).over(frame) + b_cnt
         total = F.coalesce(F.sum(v).over(frame), F.lit(0.0)) + b_sum
         outputs.append(F.when(cnt > 0, total / cnt).cast("double").alias(o))
-    return rows.select(*df.columns, *outputs)
+    return rows.select(*columns, *outputs)
 
 
 def running_sums_by_period(df, keys, period, order, sums, reset=(), null_safe=()) -> DataFrame:

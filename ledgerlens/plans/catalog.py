@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.rules import classify_subject_area
@@ -89,8 +90,8 @@ def status_report(spark: SparkSession, base_dir: str, path: str | None = None) -
     """
     report = I.status_breakdown(Warehouse(spark, base_dir).report_inventory)
     path = path or output_path(spark, "exports/migration_status_report", base_dir)
-    export_report(report.coalesce(1), path)
-    return read_export(spark, path, STATUS_REPORT_SCHEMA)
+    ordered = report.coalesce(1).sortWithinPartitions(F.desc("report_count"), "status")
+    return read_export(spark, export_report(ordered, path), STATUS_REPORT_SCHEMA)
 
 
 def migration_status_report(spark: SparkSession, base_dir: str) -> DataFrame:

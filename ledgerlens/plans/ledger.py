@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions.calendar import date_from_key, fiscal_quarter, fiscal_year, period_month
 from ledgerlens.functions.rules import expected_net
@@ -12,6 +11,7 @@ from ledgerlens.operators.ledger import posted_entries, with_key_calendar
 from ledgerlens.operators.reconcile import first_reason
 from ledgerlens.plans.sql_parts import GL_CALENDAR_CTE, fiscal_quarter_sql, fiscal_year_sql
 from ledgerlens.sources.schemas import GL_ENTRIES
+from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.warehouse import Warehouse, output_path
 
 GL_COLUMNS = GL_ENTRIES.fieldNames()
@@ -133,19 +133,15 @@ def quarantine_rules(gl: DataFrame, accounts: DataFrame, cost_centers: DataFrame
 def validate_ledger(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw ledger lines into a validated table and a quarantine table.
 
-    One pass tags every line and writes it once, partitioned by outcome; the
-    ``outcome=valid`` folder is the validated ledger and ``outcome=quarantined``
-    the quarantine table (with the reason). Returns both, read back.
+    One pass tags every line and writes it once, partitioned by outcome:
+    ``valid`` lines are the validated ledger, ``quarantined`` ones the
+    quarantine table (with the reason). Returns both, read back.
     """
     wh = Warehouse(spark, base_dir)
     root = root or output_path(spark, "ledger_validation", base_dir)
     tagged = quarantine_rules(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions)
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
-    stored_schema = StructType(
-        [*GL_ENTRIES.fields, StructField("reason", StringType()), StructField("outcome", StringType())]
-    )
-    stored = spark.read.schema(stored_schema).parquet(root)
+    stored = write_table(tagged.withColumn("outcome", outcome), root, partition_by=["outcome"])
     valid = stored.where(F.col("outcome") == "valid").select(*GL_COLUMNS)
     quarantined = stored.where(F.col("outcome") == "quarantined").select(*GL_COLUMNS, "reason")
     return valid, quarantined

@@ -7,7 +7,7 @@ Sides are aggregated by Spark and only result rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -48,30 +48,49 @@ class DatasetPair:
     measures: tuple[str, ...]
 
 
-def dataset_pairs(wh: Warehouse) -> dict[str, DatasetPair]:
+class DatasetPairs(Mapping):
+    """Dataset pairs by name, each built on first use, so a missing table fails only the datasets that need it."""
+
+    def __init__(self, builders: dict[str, Callable[[], DatasetPair]]):
+        self._builders = builders
+        self._built: dict[str, DatasetPair] = {}
+
+    def __getitem__(self, name: str) -> DatasetPair:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def dataset_pairs(wh: Warehouse) -> DatasetPairs:
     """Source and target rows of each dataset.
 
     Targets are the dataset rows before their windows: windows add columns but
     never change which rows exist, so counts, totals and dimension values are
     the same and the window shuffles are skipped.
     """
-    finance = finance_base(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions, wh.budget_lines)
-    return {
-        "Finance": DatasetPair(
-            "Finance", posted_entries(wh.gl_entries), finance, "net_amount", "posting_date",
+    return DatasetPairs({
+        "Finance": lambda: DatasetPair(
+            "Finance", posted_entries(wh.gl_entries),
+            finance_base(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions, wh.budget_lines), "net_amount", "posting_date",
             ("debit_amount", "credit_amount", "net_amount"),
         ),
-        "Risk": DatasetPair(
+        "Risk": lambda: DatasetPair(
             "Risk", wh.risk_events, risk_base(wh.risk_events, wh.divisions), "impact_amount", "event_date",
             ("probability_score", "impact_amount"),
         ),
-        "Operations": DatasetPair(
+        "Operations": lambda: DatasetPair(
             "Operations", wh.operations_log,
             operations_base(wh.operations_log, wh.products, wh.facilities, wh.divisions),
             "total_cost", "operation_date",
             ("quantity", "unit_cost", "total_cost", "quality_score", "defect_count"),
         ),
-    }
+    })
 
 
 # --------------------------------------------------------------------------- SQL
@@ -527,8 +546,8 @@ class _Lazy:
 
 
 def run_checks(
-    pairs: dict[str, DatasetPair],
-    dimension_table: DataFrame,
+    pairs: Mapping[str, DatasetPair],
+    dimension_table: DataFrame | Callable[[], DataFrame],
     dimension: str = "division",
     only: str | None = None,
     tolerance_pct: float = DEFAULT_TOLERANCE_PCT,
@@ -538,19 +557,20 @@ def run_checks(
     Per dataset one source aggregate and one target aggregate (grouped by the
     dimension, so it carries the count, the total and the dimension's values)
     are computed with Spark; each check then judges those small results
-    inside its own ``try``, so one failure never stops the others.
+    inside its own ``try``, so one failure never stops the others. Tables are
+    read there too; ``dimension_table`` may be a function that reads it.
     """
     if only is not None and only not in pairs:
         raise KeyError(f"unknown dataset {only!r}")
     names = [only] if only else list(pairs)
-    ref = _Lazy(lambda: {r[0] for r in dimension_table.where(F.col(dimension).isNotNull())
+    dimension_rows = dimension_table if callable(dimension_table) else lambda: dimension_table
+    ref = _Lazy(lambda: {r[0] for r in dimension_rows().where(F.col(dimension).isNotNull())
                          .select(dimension).distinct().collect()})
     rows = []
     for name in names:
-        p = pairs[name]
-        src = _Lazy(lambda p=p: p.source.agg(F.count(F.lit(1)), F.sum(p.measure)).collect()[0])
-        tgt = _Lazy(lambda p=p: p.target.groupBy(dimension).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(p.measure).alias("total")).collect())
+        src = _Lazy(lambda n=name: pairs[n].source.agg(F.count(F.lit(1)), F.sum(pairs[n].measure)).collect()[0])
+        tgt = _Lazy(lambda n=name: pairs[n].target.groupBy(dimension).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(pairs[n].measure).alias("total")).collect())
 
         def target_count(tgt=tgt):
             return sum(r["n"] for r in tgt.get())
@@ -597,10 +617,12 @@ def run_checks(
     return rows
 
 
-def validation_results(spark: SparkSession, base_dir: str, only: str | None = None) -> DataFrame:
+def validation_results(
+    spark: SparkSession, base_dir: str, only: str | None = None, tolerance_pct: float = DEFAULT_TOLERANCE_PCT
+) -> DataFrame:
     """Run the check suite and write the check results table; returns it read back."""
     wh = Warehouse(spark, base_dir)
-    rows = run_checks(dataset_pairs(wh), wh.divisions, only=only)
+    rows = run_checks(dataset_pairs(wh), lambda: wh.divisions, only=only, tolerance_pct=tolerance_pct)
     return write_table(R.results_frame(spark, rows), output_path(spark, "validation_results", base_dir))
 
 

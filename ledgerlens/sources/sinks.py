@@ -1,13 +1,26 @@
-"""Sinks: published views, partitioned tables, dated snapshots and CSV exports."""
+"""Sinks: published views, partitioned tables, dated snapshots and CSV exports.
+
+Every run writes to a folder of its own. Only when that is complete, one row in the
+table's list of runs makes it the current one. A failed run leaves the
+earlier table as it was, and readers of an earlier run keep their files.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.sources.warehouse import run_folder
+
+RUNS_SCHEMA = "folder string, as_of date, finished long"
+#: CSV as others write it too: quotes are doubled, blanks and line breaks in a text stay.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view so SQL users can query the dataset by name."""
@@ -15,20 +28,39 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet, replacing the whole table, and return it read back.
+def store_step(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared storage and read back.
 
-    Task output is committed only when the whole job succeeds, so a failed
-    write never exposes a partial table. Reading back cuts the lineage, so
-    later steps start from the stored files and a lost executor does not
-    recompute the job.
+    Later steps start from those files: an executor that is lost costs its own
+    tasks only, and a step used twice is computed once.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _write_run(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] | None, as_of: dt.date | None) -> str:
+    folder = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    run = df.sparkSession.createDataFrame([(folder, as_of, time.time_ns())], RUNS_SCHEMA)
+    run.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/runs")
+    return folder
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the current table at ``path`` and return it read back."""
+    folder = _write_run(df, path, partition_by, None)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def read_current(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
+    """The newest complete run at ``path``, of the snapshot ``as_of`` if given."""
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{path.rstrip('/')}/runs").where(F.col("as_of").eqNullSafe(F.lit(as_of).cast("date")))
+    newest = runs.agg(F.max_by("folder", "finished")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no complete run at {path} for {as_of}")
+    return spark.read.parquet(newest)
 
 
 def refresh_dataset(
@@ -39,33 +71,20 @@ def refresh_dataset(
 ) -> DataFrame:
     """Store a full snapshot of a dataset under ``as_of`` and return that snapshot.
 
-    Each snapshot is its own folder ``{path}/as_of=YYYY-MM-DD``, partitioned by
-    ``partition_by``, so the snapshot table reads as one table partitioned by
-    ``as_of`` and the fiscal year. Writing replaces that date's folder as a
-    whole: a rerun replaces its own snapshot (no partition of an earlier run
-    survives), other dates stay untouched, and task output is committed only
-    when every task succeeded, so a failed run never exposes a partial snapshot.
+    A rerun for the same date becomes that date's snapshot once it is complete; other dates stay
+    as they are. ``read_current`` reads a date's snapshot.
     """
-    folder = f"{path.rstrip('/')}/as_of={as_of.isoformat()}"
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.where(F.col("as_of") == F.lit(as_of).cast("date")).select(*df.columns, "as_of")
+    folder = _write_run(df, path, partition_by, as_of)
+    return df.sparkSession.read.parquet(folder).select(*df.columns, F.lit(as_of).alias("as_of"))
 
 
 def export_report(df: DataFrame, path: str) -> str:
-    """Write a result as headed CSV files for comparison outside Spark."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    """Write a result as headed CSV files to a new folder under ``path``; returns that folder."""
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.options(**CSV_TEXT).csv(folder)
+    return folder
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load headed CSV exports with a declared schema; malformed lines fail the read."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(mode="FAILFAST", multiLine=True, **CSV_TEXT).csv(path)

@@ -2,26 +2,25 @@
 
 Ledger lines land as parquet files in a landing folder, in load order. The
 stream picks up new files as they arrive (oldest first, a bounded number per
-micro-batch), keeps one row per journal id and appends new lines to the
-current ledger table through the exactly-once file sink.
+micro-batch) and appends them to the ledger table through the exactly-once file
+sink.
 
-- Re-delivered lines: the deduplication state remembers every journal id
-  already stored, so a line arriving again never adds a second row. Copies of
-  a line are identical, so keeping the stored row is the same as replacing it.
+- Re-delivered lines: every delivery is kept, and the current ledger has the
+  newest one of each journal id (by ``loaded_at``). A corrected line so replaces the line
+  it corrects, and a copy adds nothing.
 - Late lines: there is no watermark, so a line is accepted however long after
   its posting date it arrives.
-- Restarts: the checkpoint records which files each batch read and the
-  deduplication state; the sink's log records which batches committed. A
+- Restarts: the checkpoint records which files each batch read; the sink's log records which batches committed. A
   restarted query resumes after the last committed batch without losing or
   doubling rows.
-- State size: one key per journal id. The RocksDB state store (see
-  ``ledgerlens.session.RECOMMENDED_CONF``) keeps it on local disk of each
-  executor and in the checkpoint, partitioned by the shuffle of journal ids.
+- No state: the stream only appends, so its memory does not grow with the ledger.
+- Files are known by name: new data must land in new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.schemas import GL_ENTRIES
@@ -42,8 +41,10 @@ def ledger_stream(
 
 
 def current_ledger(lines: DataFrame) -> DataFrame:
-    """One row per journal id across the whole stream (a keyed, stateful deduplication)."""
-    return lines.dropDuplicates(["journal_id"])
+    """The newest delivery of each journal id; of deliveries loaded at the same time, the largest by its values."""
+    rest = [c for c in lines.columns if c not in ("journal_id", "loaded_at")]
+    newest = F.max(F.struct("loaded_at", *rest)).alias("line")
+    return lines.groupBy("journal_id").agg(newest).select("journal_id", "line.*").select(*lines.columns)
 
 
 def start_ledger_load(
@@ -60,8 +61,7 @@ def start_ledger_load(
     given ``processing_time`` trigger.
     """
     writer = (
-        current_ledger(lines)
-        .writeStream.format("parquet")
+        lines.writeStream.format("parquet")
         .option("path", target_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -74,8 +74,8 @@ def start_ledger_load(
 
 
 def read_ledger_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current ledger table; the sink's commit log hides files of uncommitted batches."""
-    return spark.read.schema(GL_ENTRIES).parquet(target_dir)
+    """The current ledger; the sink's commit log hides files of uncommitted batches."""
+    return current_ledger(spark.read.schema(GL_ENTRIES).parquet(target_dir))
 
 
 def load_locations(spark: SparkSession, source: str) -> tuple[str, str]:
@@ -104,5 +104,8 @@ def run_ledger_load(
 
 def ledger_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the warehouse's ledger lines as a stream into one current ledger table keyed by
-    journal id: re-delivered lines are merged, late lines accepted, restarts resume."""
-    return run_ledger_load(spark, base_dir, file_pattern="gl_entries.parquet", max_files_per_trigger=1)
+    journal id: the newest delivery of a line counts, late lines are accepted, restarts resume.
+
+    The path is a pattern because a stream takes a plain path for a folder, and the table may be one file.
+    """
+    return run_ledger_load(spark, f"{base_dir.rstrip('/')}/gl_entries.parque[t]")

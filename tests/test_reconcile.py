@@ -139,3 +139,15 @@ def test_scorecard_counts_datasets_passing_every_check(spark):
     assert got["record_count"] == (2, 1, 1, 50.0)
     assert got["not_empty"] == (2, 1, 1, 50.0)
     assert got["all_checks"] == (2, 1, 1, 50.0)
+
+
+def test_a_missing_table_fails_only_the_checks_that_need_it(spark, scratch_dir):
+    import os
+
+    for name in os.listdir(data_dir("sf0.001")):
+        if name != "risk_events.parquet":
+            os.symlink(os.path.join(data_dir("sf0.001"), name), os.path.join(scratch_dir, name))
+    rows = V.validation_results(spark, scratch_dir).collect()
+    assert len(rows) == 12
+    assert {r["dataset"] for r in rows if (r["detail"] or "").startswith("error")} == {"Risk"}
+    assert {r["dataset"] for r in V.dataset_not_empty(spark, scratch_dir).collect() if not r["passed"]} == {"Risk"}

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir
 from ledgerlens.operators import datasets as D
 from ledgerlens.sources import Warehouse, read_export, export_report, refresh_dataset
+from ledgerlens.sources.sinks import read_current
 from ledgerlens.sources.schemas import GL_ENTRIES
-from ledgerlens.streaming.ledger_load import ledger_stream, read_ledger_table, start_ledger_load
+from ledgerlens.streaming.ledger_load import current_ledger, ledger_stream, read_ledger_table, start_ledger_load
 
 
 def _land(df, folder, name):
@@ -62,14 +64,29 @@ def test_snapshot_rerun_replaces_and_keeps_other_dates(spark, scratch_dir):
     first = refresh_dataset(risk, path, dt.date(2025, 1, 1)).count()
     refresh_dataset(risk, path, dt.date(2025, 1, 2))
     again = refresh_dataset(risk, path, dt.date(2025, 1, 1)).count()
-    stored = spark.read.parquet(path)
     assert first == again == risk.count()
-    assert stored.where(F.col("as_of") == F.lit(dt.date(2025, 1, 2))).count() == risk.count()
-    assert stored.count() == 2 * risk.count()
+    assert read_current(spark, path, dt.date(2025, 1, 2)).count() == risk.count()
+
+
+def test_a_failed_rerun_leaves_the_earlier_snapshot(spark, scratch_dir):
+    good = spark.range(10).withColumn("fiscal_year", F.lit(2024))
+    refresh_dataset(good, scratch_dir, dt.date(2025, 1, 1))
+    with pytest.raises(Exception, match="broken on purpose"):
+        broken = good.withColumn("id", F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("broken on purpose")).cast("long")))
+        refresh_dataset(broken, scratch_dir, dt.date(2025, 1, 1))
+    assert read_current(spark, scratch_dir, dt.date(2025, 1, 1)).count() == 10
+
+
+def test_a_corrected_line_replaces_the_stored_one(spark):
+    gl = Warehouse(spark, data_dir("sf0.001")).gl_entries.limit(20)
+    corrected = gl.limit(5).withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1))).withColumn("description", F.lit("corrected"))
+    current = current_ledger(gl.unionByName(corrected))
+    assert current.where("description = 'corrected'").count() == corrected.select("journal_id").distinct().count()
+    assert current.count() == gl.select("journal_id").distinct().count()
 
 
 def test_csv_export_round_trip(spark, scratch_dir):
-    df = spark.createDataFrame([("migrated", 3, 60.0), ("unknown", 2, 40.0)],
+    df = spark.createDataFrame([("migrated", 3, 60.0), ("migrated ", 2, 40.0), ('a "b"\nc', 1, 0.1)],
                                "status string, report_count bigint, pct double")
     path = export_report(df, os.path.join(scratch_dir, "status"))
     back = read_export(spark, path, df.schema)

@@ -179,33 +179,21 @@ def test_quality_windows_hand_computed(spark):
     assert [r[0] for r in by_months.orderBy("operation_month").select("avg3m").collect()] == [80.0, 70.0, 30.0]
 
 
-def test_oversized_slices_are_split_without_changing_results(skewed):
-    with_year = skewed.withColumn("y", F.year("m"))
-    order = ["id", "v"]
-    split = period_windows(
-        with_year, ["k"], "m", order, sums={"s": F.col("v")}, lags={"p": "v"},
-        trailing_means={"a": ("v", 3)}, reset=["y"], null_safe=["k"], max_slice_rows=25,
-    )
-    whole = period_windows(
-        with_year, ["k"], "m", order, sums={"s": F.col("v")}, lags={"p": "v"},
-        trailing_means={"a": ("v", 3)}, reset=["y"], null_safe=["k"],
-    )
-    cols = ["k", "m", "id", "v", "s", "p", "a"]
-    got, want = _collect(split, cols), _collect(whole, cols)
-    assert len(got) == len(want)
-    for x, y in zip(got, want):
-        assert x[:6] == y[:6]
-        assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-9
+def test_many_copies_of_one_row_spread_over_parts(spark):
+    rows = [("k", dt.date(2024, m, 1), "same", 1.0) for m in (1, 2) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, m date, id string, v double")
+    got = period_windows(df, ["k"], "m", ["id"], sums={"s": F.col("v")}, lags={"p": "v"}, trailing_means={"a": ("v", 3)})
+    assert sorted(r["s"] for r in got.collect()) == [float(n) for n in range(1, 601)]
+    assert got.where("p is null").count() == 1 and {r["a"] for r in got.collect()} == {1.0}
 
 
-def test_finance_windows_hand_computed_with_every_slice_split(spark):
-    got = D.finance_dataset(*_finance_case(spark), max_slice_rows=1).select(
-        "journal_id", "net_amount_prior_month", "net_amount_ytd", "budget_ytd"
-    ).orderBy("journal_id").collect()
-    as_float = [tuple(None if v is None else (v if isinstance(v, str) else float(v)) for v in r) for r in got]
-    assert as_float == [
-        ("j1", None, 100.0, 200.0),
-        ("j2", 100.0, 150.0, 400.0),
-        ("j3", 50.0, 180.0, 400.0),
-        ("j4", 30.0, 20.0, 40.0),
-    ]
+def test_a_replaced_table_is_seen_in_the_same_session(spark, scratch_dir):
+    path = f"{scratch_dir}/rows"
+
+    def last_total(value):
+        df = spark.createDataFrame([("k", dt.date(2024, m, 1), f"i{m}", value) for m in (1, 2, 3)], "k string, m date, id string, v double")
+        df.write.mode("overwrite").parquet(path)
+        rows = period_windows(spark.read.parquet(path), ["k"], "m", ["id"], sums={"s": F.col("v")})
+        return rows.agg(F.max("s")).first()[0]
+
+    assert (last_total(1.0), last_total(5.0)) == (3.0, 15.0)
