@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.warehouse import run_folder
+from ledgerlens.sources.sinks import store_step
+
+#: Stores a step on shared storage and reads it back.
+stored = store_step
 
 #: Java pattern of one word: a run of characters that are not ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,17 +22,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return table.select(*columns) if columns else table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh folder of the shared storage and read back.
-
-    Later steps start from those files: an executor that is lost costs its own
-    tasks only, and a step used twice is computed once.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_hash(id_col: str, text_col: str) -> Column:
     """64 bits that name a row by its id and text; rows equal in both are interchangeable."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
