@@ -89,25 +89,21 @@ def risk_dataset(events: DataFrame, divisions: DataFrame) -> DataFrame:
 
     The open count partitions by category only, so it is computed per
     (category, day) slice plus the earlier days' count; the rank is computed
-    over distinct impact values per (category, month).
+    over distinct impact values per (category, month), before the rows are stored for the count.
     """
-    rows = risk_base(events, divisions)
+    ranked = rank_desc_by_value(
+        risk_base(events, divisions), ["risk_category", "event_month"], "impact_amount", "severity_rank",
+        null_safe=["risk_category"],
+    )
     counted = period_windows(
-        rows,
+        ranked,
         ["risk_category"],
         "event_date",
         ["risk_event_id"],
         sums={"cumulative_open_events": F.when(F.col("status") == F.lit("Open"), 1).otherwise(0).cast("bigint")},
         null_safe=["risk_category"],
     )
-    ranked = rank_desc_by_value(
-        counted, ["risk_category", "event_month"], "impact_amount", "severity_rank",
-        null_safe=["risk_category"],
-    )
-    return ranked.select(
-        *[c for c in RISK_COLUMNS if c != "cumulative_open_events"],
-        F.col("cumulative_open_events").cast("bigint").alias("cumulative_open_events"),
-    ).select(*RISK_COLUMNS)
+    return counted.select(*RISK_COLUMNS)
 
 
 def operations_base(ops, products, facilities, divisions) -> DataFrame:

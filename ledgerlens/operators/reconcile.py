@@ -193,6 +193,35 @@ def explain_count_gap(df: DataFrame, rules: Sequence[tuple[str, Column]], kept:
     )
 
 
+def check_joins_integrity(
+    fact: DataFrame, joins: Sequence[tuple[str, DataFrame, Sequence[str], Sequence[str]]]
+) -> DataFrame:
+    """Fact rows each join would drop (no match) or multiply (several matches), in one pass over the fact.
+
+    ``joins`` has (relationship, dimension, fact keys, dimension keys). Each dimension
+    is reduced to one row per key with its multiplicity before the join, so
+    the check never materialises the multiplied rows. NULL keys never match.
+    """
+    rows = fact.select(*dict.fromkeys(key for _, _, fact_keys, _ in joins for key in fact_keys))
+    totals, results = [F.count(F.lit(1)).alias("fact_rows")], []
+    for i, (relationship, dim, fact_keys, dim_keys) in enumerate(joins):
+        names = [f"__d{i}_{j}" for j in range(len(dim_keys))]
+        matches = dim.groupBy(*[F.col(d).alias(n) for d, n in zip(dim_keys, names)]).agg(F.count(F.lit(1)).alias(f"__m{i}"))
+        rows = rows.join(matches, reduce(lambda a, b: a & b, [F.col(f) == F.col(n) for f, n in zip(fact_keys, names)]), "left")
+        m = F.coalesce(F.col(f"__m{i}"), F.lit(0))
+        totals += [
+            F.count_if(m == 0).alias(f"dropped_{i}"),
+            F.count_if(m >= 2).alias(f"multiplied_{i}"),
+            F.coalesce(F.sum(F.when(m >= 2, m - 1)), F.lit(0)).alias(f"extra_{i}"),
+        ]
+        results.append(F.struct(
+            F.lit(relationship).alias("relationship"),
+            F.col("fact_rows"),
+            *[F.col(f"{kind}_{i}").alias(f"{kind}_rows") for kind in ("dropped", "multiplied", "extra")],
+        ))
+    return rows.agg(*totals).select(F.inline(F.array(*results)))
+
+
 def check_join_integrity(
     fact: DataFrame,
     dim: DataFrame,
@@ -200,31 +229,8 @@ def check_join_integrity(
     dim_keys: Sequence[str],
     relationship: str,
 ) -> DataFrame:
-    """Fact rows the join would drop (no match) or multiply (several matches).
-
-    The dimension is reduced to one row per key with its multiplicity before
-    the join, so the check never materialises the multiplied rows. NULL keys
-    never match.
-    """
-    matches = dim.groupBy(*[F.col(d).alias(f"__d{i}") for i, d in enumerate(dim_keys)]).agg(
-        F.count(F.lit(1)).alias("__m")
-    )
-    cond = reduce(lambda a, b: a & b, [F.col(f) == F.col(f"__d{i}") for i, f in enumerate(fact_keys)])
-    m = F.coalesce(F.col("__m"), F.lit(0))
-    return (
-        fact.select(*fact_keys)
-        .join(matches, cond, "left")
-        .agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.count_if(m == 0).alias("dropped_rows"),
-            F.count_if(m >= 2).alias("multiplied_rows"),
-            F.coalesce(F.sum(F.when(m >= 2, m - 1)), F.lit(0)).alias("extra_rows"),
-        )
-        .select(
-            F.lit(relationship).alias("relationship"),
-            *[F.col(c).cast("bigint").alias(c) for c in ("fact_rows", "dropped_rows", "multiplied_rows", "extra_rows")],
-        )
-    )
+    """``check_joins_integrity`` for a single join."""
+    return check_joins_integrity(fact, [(relationship, dim, fact_keys, dim_keys)])
 
 
 def check_result(

@@ -223,6 +223,7 @@ def rank_desc_by_value(
     value: str,
     out: str,
     null_safe: Sequence[str] = (),
+    top: int | None = None,
 ) -> DataFrame:
     """SQL ``RANK()`` of ``value`` descending within ``keys``, NULL values last.
 
@@ -230,7 +231,8 @@ def rank_desc_by_value(
     value (NULLs rank after every value). Rows are first counted per distinct
     value with a map-side partial aggregate, and the window runs over that far
     smaller table, so a hot partition with many tied values is never sorted
-    row by row.
+    row by row. With ``top`` only rows up to that rank stay; the values that reach it are found
+    first, so the rows meet a table of at most ``top`` values per partition.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
     larger = (
@@ -243,7 +245,9 @@ def rank_desc_by_value(
         value,
         (F.coalesce(F.sum("__n").over(larger), F.lit(0)) + 1).cast("int").alias(out),
     )
-    return join_back(df, ranks, [*keys, value], null_safe=[*null_safe, value])
+    if top is not None:
+        ranks = ranks.where(F.col(out) <= top)
+    return join_back(df, ranks, [*keys, value], null_safe=[*null_safe, value], how="left" if top is None else "inner")
 
 
 # ---------------------------------------------------------------------------

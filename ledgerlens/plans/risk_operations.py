@@ -212,9 +212,9 @@ def top_risk_events_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three largest-impact events per category and month, ties included."""
     ranked = rank_desc_by_value(
         _risk(spark, base_dir), ["risk_category", "event_month"], "impact_amount", "severity_rank",
-        null_safe=["risk_category"],
+        null_safe=["risk_category"], top=3,
     )
-    return ranked.where(F.col("severity_rank") <= 3).select(
+    return ranked.select(
         "risk_category", "event_month", "risk_event_id", "impact_amount", "severity_rank"
     )
 

@@ -66,6 +66,14 @@ RISK_READONLY_ROWS_SQL = f"""WITH {RISK_CTE}
 SELECT risk_event_id, event_date, severity, impact_amount, division
 FROM risk WHERE severity IN ('High', 'Critical')"""
 
+SECURED_RISK_MONTHLY_SQL = f"""WITH {RISK_CTE}
+SELECT event_month, COUNT(*) AS events, SUM(impact_amount) AS impact_total
+FROM risk WHERE severity IN ('High', 'Critical') GROUP BY 1"""
+
+EMEA_LEDGER_LINES_SQL = """SELECT journal_id, posting_date, account_code, division_id, net_amount FROM gl_entries
+WHERE is_reversed = false AND is_template = false
+  AND division_id IN (SELECT division_id FROM divisions WHERE region = 'EMEA')"""
+
 PLANT_USER_OPERATIONS_SQL = f"""WITH {OPERATIONS_CTE}, {_PLANT_PAIRS_SQL}
 SELECT p.username, o.operation_id, o.facility_name, o.operation_date, o.total_cost
 FROM (SELECT DISTINCT username, facility_name FROM plant_pairs) p
@@ -195,6 +203,20 @@ def risk_readonly_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def secured_risk_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk events and their impact per month, from only the rows that the read-only risk role sees."""
+    return S.severity_role(_risk_rows(Warehouse(spark, base_dir))).groupBy("event_month").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("impact_amount").cast("decimal(25,2)").alias("impact_total")
+    )
+
+
+def emea_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posted ledger lines of the EMEA finance role, which filters the divisions; the ledger itself has no region."""
+    wh = Warehouse(spark, base_dir)
+    lines = posted_entries(wh.gl_entries).select("journal_id", "posting_date", "account_code", "division_id", "net_amount")
+    return S.secure_fact(lines, wh.divisions, "division_id", S.region_predicate("Finance_EMEA")).select(*lines.columns)
+
+
 def plant_user_operations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Operations rows each plant user sees: facilities whose contact email is the login."""
     wh = Warehouse(spark, base_dir)

@@ -274,6 +274,29 @@ UNION ALL {_integrity_sql('operations_log.division_id', 'operations_log', ['divi
 UNION ALL {_integrity_sql('finance.budget', 'posted_star', ['account_code', 'cost_center_name', 'period_month'],
                           'approved', ['account_code', 'cost_center_name', 'budget_month'])}"""
 
+_DIMENSION_SIDES = {
+    ("Finance", "finance"): {"division": "divisions", "account_code": "accounts", "cost_center_name": "cost_centers"},
+    ("Risk", "risk"): {"division": "divisions", "risk_category": "risk_events", "risk_subcategory": "risk_events"},
+    ("Operations", "operations"): {"division": "divisions", "facility_name": "facilities", "operation_type": "operations_log"},
+}
+
+
+def _dimension_check_sql(dataset: str, target: str, dimension: str, source: str) -> str:
+    only = "SELECT COUNT(*) FROM (SELECT {d} FROM {a} WHERE {d} IS NOT NULL EXCEPT SELECT {d} FROM {b})"
+    missing = only.format(d=dimension, a=source, b=target)
+    extra = only.format(d=dimension, a=target, b=source)
+    return f"""SELECT '{dataset}' AS dataset, '{dimension}' AS dimension,
+  (SELECT COUNT(DISTINCT {dimension}) FROM {source}) AS source_values,
+  (SELECT COUNT(DISTINCT {dimension}) FROM {target}) AS target_values,
+  (SELECT COUNT({dimension}) FROM {source}) AS source_rows, (SELECT COUNT({dimension}) FROM {target}) AS target_rows,
+  ({missing}) AS missing_values, ({extra}) AS extra_values, ({missing}) = 0 AND ({extra}) = 0 AS passed"""
+
+
+DIMENSION_VALUES_BY_DATASET_SQL = f"WITH {_SIDES_SQL}\n" + "\nUNION ALL ".join(
+    _dimension_check_sql(dataset, target, dimension, source)
+    for (dataset, target), dimensions in _DIMENSION_SIDES.items() for dimension, source in dimensions.items()
+)
+
 _SUITE_SQL_BODY = f"""{_SIDES_SQL},
 s AS (SELECT 'Finance' AS dataset, COUNT(*) AS n, SUM(net_amount) AS total FROM posted
       UNION ALL SELECT 'Risk', COUNT(*), SUM(impact_amount) FROM risk_events
@@ -466,6 +489,50 @@ def dimension_value_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def dimension_values_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset and dimension, distinct values and rows of the source table and of the dataset, and whether the values agree.
+
+    Each table is read once and counted per value before anything is compared.
+    Members that no row uses count as missing.
+    """
+    wh = Warehouse(spark, base_dir)
+    pairs = dataset_pairs(wh)
+    sources = {
+        "Finance": [(wh.divisions, ["division"]), (wh.accounts, ["account_code"]), (wh.cost_centers, ["cost_center_name"])],
+        "Risk": [(wh.divisions, ["division"]), (wh.risk_events, ["risk_category", "risk_subcategory"])],
+        "Operations": [(wh.divisions, ["division"]), (wh.facilities, ["facility_name"]), (wh.operations_log, ["operation_type"])],
+    }
+
+    def counted(df: DataFrame, dataset: str, dimensions: list[str], side: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
+        return (
+            df.select(F.inline(values)).where(F.col("value").isNotNull()).groupBy("dimension", "value").count()
+            .select(F.lit(dataset).alias("dataset"), "dimension", "value",
+                    *[(F.col("count") if s == side else F.lit(0).cast("bigint")).alias(s) for s in ("source", "target")])
+        )
+
+    checks = [(dataset, dimension) for dataset, tables in sources.items() for _, names in tables for dimension in names]
+    sides = [counted(df, dataset, names, "source") for dataset, tables in sources.items() for df, names in tables]
+    sides += [counted(pairs[name].target, name, [d for n, d in checks if n == name], "target") for name in sources]
+    values = R.union_all(sides).groupBy("dataset", "dimension", "value").agg(
+        F.sum("source").alias("source"), F.sum("target").alias("target")
+    )
+    has_source, has_target = F.col("source") > 0, F.col("target") > 0
+    found = values.groupBy("dataset", "dimension").agg(
+        F.count_if(has_source).alias("source_values"),
+        F.count_if(has_target).alias("target_values"),
+        F.sum("source").alias("source_rows"),
+        F.sum("target").alias("target_rows"),
+        F.count_if(has_source & ~has_target).alias("missing_values"),
+        F.count_if(has_target & ~has_source).alias("extra_values"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in found.columns[2:]]
+    every = spark.createDataFrame(checks, "dataset string, dimension string")
+    return every.join(found, ["dataset", "dimension"], "left").select("dataset", "dimension", *counts).withColumn(
+        "passed", (F.col("missing_values") == 0) & (F.col("extra_values") == 0)
+    )
+
+
 def ledger_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each loaded table's newest load time must be within 24 hours of 2025-03-01 00:00 UTC."""
     wh = Warehouse(spark, base_dir)
@@ -503,25 +570,22 @@ def join_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each fact-to-dimension join, fact rows the join would drop or multiply."""
     wh = Warehouse(spark, base_dir)
     star = ledger_star(wh.gl_entries, wh.accounts, wh.cost_centers, wh.divisions)
-    checks = [
-        R.check_join_integrity(wh.gl_entries, wh.accounts, ["account_id"], ["account_id"], "gl_entries.account_id"),
-        R.check_join_integrity(wh.gl_entries, wh.cost_centers, ["cost_center_id"], ["cost_center_id"],
-                               "gl_entries.cost_center_id"),
-        R.check_join_integrity(wh.gl_entries, wh.divisions, ["division_id"], ["division_id"], "gl_entries.division_id"),
-        R.check_join_integrity(wh.risk_events, wh.divisions, ["division_id"], ["division_id"], "risk_events.division_id"),
-        R.check_join_integrity(wh.operations_log, wh.products, ["product_id"], ["product_id"],
-                               "operations_log.product_id"),
-        R.check_join_integrity(wh.operations_log, wh.facilities, ["facility_id"], ["facility_id"],
-                               "operations_log.facility_id"),
-        R.check_join_integrity(wh.operations_log, wh.divisions, ["division_id"], ["division_id"],
-                               "operations_log.division_id"),
+
+    def by_id(fact: str, **dims: DataFrame) -> list[tuple]:
+        return [(f"{fact}.{key}", dim, [key], [key]) for key, dim in dims.items()]
+
+    return R.union_all([
+        R.check_joins_integrity(wh.gl_entries, by_id(
+            "gl_entries", account_id=wh.accounts, cost_center_id=wh.cost_centers, division_id=wh.divisions)),
+        R.check_joins_integrity(wh.risk_events, by_id("risk_events", division_id=wh.divisions)),
+        R.check_joins_integrity(wh.operations_log, by_id(
+            "operations_log", product_id=wh.products, facility_id=wh.facilities, division_id=wh.divisions)),
         R.check_join_integrity(
             star, approved_budget(wh.budget_lines),
             ["account_code", "cost_center_name", "period_month"],
             ["account_code", "cost_center_name", "budget_month"], "finance.budget",
         ),
-    ]
-    return R.union_all(checks)
+    ])
 
 
 class _Lazy:

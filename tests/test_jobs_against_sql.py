@@ -76,6 +76,10 @@ JOBS = {
     "ledger_freshness": (validation.ledger_freshness, validation.LEDGER_FRESHNESS_SQL),
     "count_gap_attribution": (validation.count_gap_attribution, validation.COUNT_GAP_ATTRIBUTION_SQL),
     "join_integrity": (validation.join_integrity, validation.JOIN_INTEGRITY_SQL),
+    "budget_forecast_accuracy": (finance_reports.budget_forecast_accuracy, finance_reports.BUDGET_FORECAST_ACCURACY_SQL),
+    "dimension_values_by_dataset": (validation.dimension_values_by_dataset, validation.DIMENSION_VALUES_BY_DATASET_SQL),
+    "secured_risk_monthly": (security.secured_risk_monthly, security.SECURED_RISK_MONTHLY_SQL),
+    "emea_ledger_lines": (security.emea_ledger_lines, security.EMEA_LEDGER_LINES_SQL),
     "validation_suite": (validation.validation_suite, validation.VALIDATION_SUITE_SQL),
     "validation_scorecard": (validation.validation_scorecard, validation.VALIDATION_SCORECARD_SQL),
     "migration_status_report": (catalog.migration_status_report, catalog.MIGRATION_STATUS_REPORT_SQL),

@@ -151,3 +151,17 @@ def test_a_missing_table_fails_only_the_checks_that_need_it(spark, scratch_dir):
     assert len(rows) == 12
     assert {r["dataset"] for r in rows if (r["detail"] or "").startswith("error")} == {"Risk"}
     assert {r["dataset"] for r in V.dataset_not_empty(spark, scratch_dir).collect() if not r["passed"]} == {"Risk"}
+
+
+def test_joins_of_one_fact_share_a_scan(spark, wh):
+    joins = [("a", wh.accounts, ["account_id"], ["account_id"]), ("d", wh.divisions, ["division_id"], ["division_id"])]
+    plan = R.check_joins_integrity(wh.gl_entries, joins)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 3
+
+
+def test_join_integrity_hand_counted(spark):
+    fact = spark.createDataFrame([(1, 1), (1, 2), (2, None), (9, 2)], "a int, b int")
+    a = spark.createDataFrame([(1,), (1,), (1,), (2,)], "k int")
+    b = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    found = R.check_joins_integrity(fact, [("to a", a, ["a"], ["k"]), ("to b", b, ["b"], ["k"])]).collect()
+    assert [tuple(r) for r in found] == [("to a", 4, 1, 2, 4), ("to b", 4, 1, 0, 0)]

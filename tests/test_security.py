@@ -118,3 +118,10 @@ def test_plant_principal_sees_their_facilities(spark, grants):
     roles = S.principal_roles(grants, "plant@ops.test")
     got = S.visible_rows(ops, S.OPERATIONS, roles, "plant@ops.test", facilities).collect()
     assert [r["operation_id"] for r in got] == ["o1"]
+
+
+def test_a_hidden_dimension_row_hides_its_facts(spark):
+    lines = spark.createDataFrame([("j1", 1), ("j2", 2), ("j3", None), ("j4", 7), ("j5", 1)], "journal_id string, division_id int")
+    divisions = spark.createDataFrame([(1, "EMEA"), (1, "EMEA"), (2, "APAC"), (7, None)], "division_id int, region string")
+    seen = S.secure_fact(lines, divisions, "division_id", S.region_predicate("Finance_EMEA"))
+    assert sorted(r["journal_id"] for r in seen.collect()) == ["j1", "j5"]
