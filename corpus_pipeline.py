@@ -5,6 +5,9 @@ document of each group of near duplicates stays, sources are mixed to their targ
 and what remains is encoded. Each stage reads what the one before it has
 written, so a run that breaks off has lost one stage at most.
 
+Null texts count as empty texts. Further columns of the documents stay as they are, whatever
+their names; only ``token_ids`` and ``n_tokens`` are replaced by the last stage. An empty table gives an empty result.
+
     from corpus_pipeline import run
     tokens = run(spark, "/data/corpus")  # a folder with documents.parquet and labels.parquet
 """
@@ -21,11 +24,19 @@ from ledgerlens.llm.common import read_table, stored
 from ledgerlens.llm.jobs import GOOD_SCORE, TOKENIZER_FILE, held_out
 
 
-def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
-    """``result`` with the columns of ``docs``; ``n_chars``, where there is one, follows the text."""
-    return result.select(*[
-        F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns
-    ])
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` by an operator, and all others as one, ``rest``, where their names can't clash with its results."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("rest"))
+
+
+def _like(docs: DataFrame, result: DataFrame, *used: str) -> DataFrame:
+    """``result``, made from ``docs`` packed, with the columns of ``docs``; ``n_chars``, where there is one, follows the text."""
+    def column(name: str):
+        if name == "n_chars":
+            return F.length("text").cast(docs.schema[name].dataType)
+        return F.col(name if name in used else f"rest.`{name}`")
+
+    return result.select(*[column(c).alias(c) for c in docs.columns])
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +49,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; a line that 10 or more of them hold stays in the first one only."""
-    return _like(docs, line_dedup.drop_shared_lines(docs, min_docs=10, keep_first=True))
+    used = "doc_id", "text"
+    return _like(docs, line_dedup.drop_shared_lines(_packed(docs, *used), min_docs=10, keep_first=True), *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +60,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, sources weighing 3, 1 and 2 in turn."""
-    mixed = mixing.mix_sources(docs, weights=(3.0, 1.0, 2.0), total_share=1.5, max_repeat=2.0)
-    return mixing.repeat_documents(mixed).select(*[F.col(f"`{c}`") for c in docs.columns])
+    used = "doc_id", "text", "source"
+    mixed = mixing.mix_sources(_packed(docs, *used), weights=(3.0, 1.0, 2.0), total_share=1.5, max_repeat=2.0)
+    return _like(docs, mixing.repeat_documents(mixed), *used)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

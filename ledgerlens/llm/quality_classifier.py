@@ -166,11 +166,12 @@ def train_quality_model(
     """A model of ``label_col`` (0 or 1) from the texts that ``labels`` names by id.
 
     Other labels, null ones among them, are left out, as are labels without a document. ``max_rows`` bounds what
-    is sent to the workers and what comes back from them: the features of so many texts.
+    is sent to the workers and what comes back from them: the features of so many texts. Repeated labels count
+    once, and of several texts with one id only one is learned from, however many there are.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("__id"), F.col(label_col).cast("double").alias("label")
-    )
+    ).distinct()
     places = 1 << 20
     share = min(1.0, max_rows / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("__id"), F.lit(places)) < int(share * places))
@@ -184,7 +185,8 @@ def train_quality_model(
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(rows, pa.binary()), batch["label"]], names=["id", "features", "label"])
 
     schema = texts.select(F.col("__id").alias("id"), F.lit(b"").alias("features"), "label").schema
-    rows = texts.select(F.col("__id").alias("id"), "text", "label").mapInArrow(measured, schema).collect()
+    measures = texts.select(F.col("__id").alias("id"), "text", "label").mapInArrow(measured, schema)
+    rows = measures.groupBy("id", "label").agg(F.min("features").alias("features")).collect()
     rows.sort(key=lambda r: (r["id"], r["label"], bytes(r["features"])))  # reruns fit the same model
     features = np.array([np.frombuffer(r["features"]) for r in rows]).reshape(-1, len(FEATURES))
     return fit_additive_model(features, np.array([r["label"] for r in rows]))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    bpe, licenses, line_dedup, mixing, quality_classifier, quality_rules, repeated_passages, sharding, simhash, vector_search,
+    bpe, jobs, licenses, line_dedup, mixing, quality_classifier, quality_rules, repeated_passages, sharding, simhash, vector_search,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -230,3 +230,20 @@ def test_classifier_scores_every_text(docs, no_docs, texts, spark):
     untaught = quality_classifier.train_quality_model(docs, labels.limit(0))
     assert {r["score"] for r in quality_classifier.score_documents(docs, untaught).collect()} == {0.5}
     assert quality_classifier.score_documents(no_docs, model).count() == 0
+
+
+def test_classifier_learns_once_from_each_id_and_label(docs, spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_classifier, "fit_additive_model", lambda features, labels: seen.append(sorted(labels)))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)] * 3, "doc_id long, quality int")
+    quality_classifier.train_quality_model(docs.unionByName(docs), labels)
+    assert seen == [[0.0] * 5 + [1.0] * 5]
+
+
+def test_quality_jobs_agree_with_held_out_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    known = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    scores = jobs.document_quality_scores(spark, folder).where("held_out").join(known, "doc_id").collect()
+    assert np.mean([r["predicted"] == r["quality"] for r in scores]) > 0.95
+    votes = jobs.document_quality_votes(spark, folder).where("not base_failed").drop("quality").join(known, "doc_id").collect()
+    assert np.mean([r["kept"] == (r["quality"] == 1) for r in votes]) > 0.9
