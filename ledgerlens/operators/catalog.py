@@ -150,3 +150,11 @@ def normalize_column_names(df: DataFrame, extra_chars: str = "") -> DataFrame:
 def drop_technical_columns(df: DataFrame, columns=("rpd_alias_key", "opaque_view_id", "lts_source_id")) -> DataFrame:
     """Drop legacy technical key columns that reports never show."""
     return df.drop(*columns)
+
+
+def clean_report_columns(df: DataFrame, extra_chars: str = "") -> DataFrame:
+    """A legacy report extract as a dataset: field names normalised, technical key columns gone.
+
+    Raises when two columns would get one name. Only columns change; rows are neither read nor moved.
+    """
+    return drop_technical_columns(normalize_column_names(df, extra_chars))

@@ -45,6 +45,15 @@ def test_apply_mapping_and_normalise(spark):
         C.apply_column_mapping(df, {"Vendor Amount": "x", "Impact / Exposure": "x"})
 
 
+def test_report_columns_are_renamed_and_technical_ones_dropped(spark):
+    # A made-up extract row for the test.
+    df = spark.createDataFrame([(1, "a", 7, 8)], "`Net Amount` int, `Region/Area` string, `RPD Alias Key` int, lts_source_id int")
+    cleaned = C.clean_report_columns(df)
+    assert cleaned.columns == ["net_amount", "region_area"] and cleaned.first() == (1, "a")
+    with pytest.raises(ValueError):
+        C.clean_report_columns(spark.createDataFrame([(1, 2)], "`Net Amount` int, `net/amount` int"))
+
+
 def test_subject_area_slices_partition_their_dataset(spark):
     wh = Warehouse(spark, data_dir("sf0.001"))
     risk, ops = D.risk_from(wh), D.operations_from(wh)
