@@ -14,7 +14,9 @@ sink.
   restarted query resumes after the last committed batch without losing or
   doubling rows.
 - No state: the stream only appends, so its memory does not grow with the ledger.
-- Files are known by name: new data must land in new files.
+- Replaced files: ``run_ledger_load`` knows a file by its path, size and modification time. The lines of each new
+  version are first copied into files of their own, since a stream reads no path twice. The stream itself
+  (``ledger_stream``) knows files by path alone.
 """
 
 from __future__ import annotations
@@ -26,6 +28,33 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.sources.schemas import GL_ENTRIES
 from ledgerlens.sources.warehouse import output_path
 
+#: A file as it is now: one that is replaced has another size or modification time.
+FILE_VERSION = (
+    "concat_ws('|', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+)
+
+#: A stream passes over files that are older than its newest file by more than this (100 years: none).
+MAX_FILE_AGE = "36500d"
+
+
+def land_deliveries(spark: SparkSession, landing_dir: str, landed_dir: str, file_pattern: str = "*.parquet") -> str:
+    """Copy the lines of new and replaced files into new files under ``landed_dir``; returns their folder.
+
+    Files are noted as landed after their lines are stored. A load that fails in
+    between copies them again, and ``current_ledger`` counts the copies once.
+    """
+    lines_dir, files_dir = f"{landed_dir}/lines", f"{landed_dir}/files"
+    spark.createDataFrame([], GL_ENTRIES).write.mode("ignore").parquet(lines_dir)
+    spark.createDataFrame([], "version string").write.mode("ignore").parquet(files_dir)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern).load(landing_dir)
+    landed = spark.read.schema("version string").parquet(files_dir)
+    new = files.select(F.expr(FILE_VERSION).alias("version")).subtract(landed).collect()
+    if new:
+        lines = spark.read.schema(GL_ENTRIES).option("pathGlobFilter", file_pattern).parquet(landing_dir)
+        lines.where(F.expr(FILE_VERSION).isin([r["version"] for r in new])).write.mode("append").parquet(lines_dir)
+        spark.createDataFrame(new, "version string").coalesce(1).write.mode("append").parquet(files_dir)
+    return lines_dir
+
 
 def ledger_stream(
     spark: SparkSession,
@@ -34,7 +63,7 @@ def ledger_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ledger lines of ``landing_dir`` as a stream, read with the declared ledger schema."""
-    reader = spark.readStream.schema(GL_ENTRIES).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(GL_ENTRIES).option("pathGlobFilter", file_pattern).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
@@ -93,10 +122,12 @@ def run_ledger_load(
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every landed file into the current ledger table and return the table."""
-    target, checkpoint = load_locations(spark, f"{landing_dir}|{file_pattern}")
+    """Process every new or replaced file into the current ledger table and return the table."""
+    source = f"{landing_dir}|{file_pattern}"
+    target, checkpoint = load_locations(spark, source)
+    landed = land_deliveries(spark, landing_dir, output_path(spark, "ledger_landed", source), file_pattern)
     query = start_ledger_load(
-        ledger_stream(spark, landing_dir, file_pattern, max_files_per_trigger), target, checkpoint
+        ledger_stream(spark, landed, max_files_per_trigger=max_files_per_trigger), target, checkpoint
     )
     query.awaitTermination()
     return read_ledger_table(spark, target)
@@ -105,7 +136,5 @@ def run_ledger_load(
 def ledger_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the warehouse's ledger lines as a stream into one current ledger table keyed by
     journal id: the newest delivery of a line counts, late lines are accepted, restarts resume.
-
-    The path is a pattern because a stream takes a plain path for a folder, and the table may be one file.
     """
     return run_ledger_load(spark, f"{base_dir.rstrip('/')}/gl_entries.parque[t]")

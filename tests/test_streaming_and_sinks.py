@@ -13,7 +13,9 @@ from ledgerlens.operators import datasets as D
 from ledgerlens.sources import Warehouse, read_export, export_report, refresh_dataset
 from ledgerlens.sources.sinks import read_current
 from ledgerlens.sources.schemas import GL_ENTRIES
-from ledgerlens.streaming.ledger_load import current_ledger, ledger_stream, read_ledger_table, start_ledger_load
+from ledgerlens.streaming.ledger_load import (
+    current_ledger, ledger_incremental_load, ledger_stream, read_ledger_table, start_ledger_load,
+)
 
 
 def _land(df, folder, name):
@@ -57,6 +59,28 @@ def test_ledger_load_merges_redeliveries_and_survives_restart(spark, scratch_dir
     assert read_ledger_table(spark, target).schema == GL_ENTRIES
 
 
+def test_a_replaced_ledger_file_is_loaded_again(spark, scratch_dir):
+    gl = Warehouse(spark, data_dir("sf0.001")).gl_entries.dropDuplicates(["journal_id"]).orderBy("journal_id")
+    _land(gl.limit(100), scratch_dir, "gl_entries")
+    assert ledger_incremental_load(spark, scratch_dir).count() == 100
+    _land(gl.limit(150), os.path.join(scratch_dir, "newer"), "gl_entries")
+    os.replace(os.path.join(scratch_dir, "newer", "gl_entries.parquet"), os.path.join(scratch_dir, "gl_entries.parquet"))
+    assert ledger_incremental_load(spark, scratch_dir).count() == 150
+    assert ledger_incremental_load(spark, scratch_dir).count() == 150
+
+
+def test_a_back_filled_file_with_an_old_time_is_loaded(spark, scratch_dir):
+    gl = Warehouse(spark, data_dir("sf0.001")).gl_entries.dropDuplicates(["journal_id"]).orderBy("journal_id").limit(60)
+    landing, target, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "ledger", "checkpoint"))
+    os.makedirs(landing)
+    for name, lines in (("new", gl.limit(40)), ("late", gl)):
+        _land(lines, landing, name)
+        if name == "late":
+            os.utime(os.path.join(landing, "late.parquet"), (10**9, 10**9))
+        start_ledger_load(ledger_stream(spark, landing), target, checkpoint).awaitTermination()
+    assert read_ledger_table(spark, target).count() == 60
+
+
 def test_snapshot_rerun_replaces_and_keeps_other_dates(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("sf0.001"))
     risk = D.risk_from(wh)
