@@ -93,16 +93,31 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
+def inner_stops(sentence: str) -> list[str]:
+    """Patterns of the stops within a known sentence, such as the one of "v. 2.0", each after the words before it.
+
+    They match only where all words of the sentence stand in the text.
+    """
+    gap = r"[^\p{L}\p{N}]+"
+    parts = [normalised(part).replace(" ", gap) for part in re.split(SENTENCE_END, sentence)]
+    parts = [part for part in parts if part]
+    return [
+        rf"(?<![\p{{L}}\p{{N}}])({gap.join(parts[:k])})[.;:!?]+(?={gap}{gap.join(parts[k:])}(?![\p{{L}}\p{{N}}]))"
+        for k in range(1, len(parts))
+    ]
+
+
 def _identifiers(text: Column, end: str, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences in ``text``, in order.
 
-    Sentences with stops inside, such as "v. 2.0", are known by their last part.
+    A stop inside a known sentence, such as "v. 2.0", does not end it.
     """
-    known = {}
-    for name, sentence in sentences.items():
-        known[normalised(re.split(SENTENCE_END, sentence)[-1])] = name
+    known = {normalised(sentence): name for name, sentence in sentences.items()}
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    parts = F.split(F.lower(text), end)
+    text = F.lower(text)
+    for stop in [stop for sentence in sentences.values() for stop in inner_stops(sentence)]:
+        text = F.regexp_replace(text, stop, "$1")
+    parts = F.split(text, end)
     return F.array_compact(F.transform(
         parts, lambda s: F.element_at(table, F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
     ))

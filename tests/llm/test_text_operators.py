@@ -55,6 +55,21 @@ def test_licenses_are_found_on_one_line_and_wrapped(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_a_licence_sentence_with_a_stop_inside_is_known_as_a_whole(spark):
+    rows = [
+        (1, "Versions:\n1.9\n2.0\nThe match ended\n2-0"),
+        (2, "Made available under the Eclipse Public License, v. 2.0."),
+        (3, "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not"),
+        (4, "This Source Code Form is subject to the terms of the Mozilla Public License, v.\n2.0"),
+        (5, "First use it. Then give it back. Then"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(licenses.find_licenses(docs))
+    assert {i: r["licenses"] for i, r in found.items()} == {1: [], 2: [], 3: ["MPL-2.0"], 4: ["MPL-2.0"], 5: []}
+    own = by_id(licenses.find_licenses(docs, sentences={"two": "First use it. Then give it back."}, rules=(("Own", ("two",)),)))
+    assert {i for i, r in own.items() if r["licenses"]} == {5}
+
+
 def test_shards_differ_by_one_document_and_slots_have_no_gaps(docs, no_docs):
     rows = sharding.assign_shards(docs.select("doc_id"), shards=8).collect()
     slots = defaultdict(list)
