@@ -6,9 +6,10 @@ sentences. The identifiers found, in the order of the text, are then matched
 against rules: a rule names a licence and the sentences that state it, in order.
 Other sentences may stand between them.
 
-Texts are cut into sentences twice, once with line breaks as ends and once with
-line breaks as spaces. The first finds notices on a line of their own, the second
-licence texts that are wrapped. All work is done by Spark's own functions.
+Each sentence is looked up as a whole, with line breaks as spaces, and line by
+line. The first finds licence texts that are wrapped, the second notices on a line
+of their own. What both find is put in one order, so a rule may use either. All
+work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ def inner_stops(sentence: str) -> list[str]:
     ]
 
 
-def _identifiers(text: Column, end: str, sentences: dict[str, str]) -> Column:
-    """Identifiers of the known sentences in ``text``, in order.
+def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
+    """Identifiers of the known sentences in ``text``, in order; a whole sentence comes before its lines.
 
     A stop inside a known sentence, such as "v. 2.0", does not end it.
     """
@@ -117,10 +118,17 @@ def _identifiers(text: Column, end: str, sentences: dict[str, str]) -> Column:
     text = F.lower(text)
     for stop in [stop for sentence in sentences.values() for stop in inner_stops(sentence)]:
         text = F.regexp_replace(text, stop, "$1")
-    parts = F.split(text, end)
-    return F.array_compact(F.transform(
-        parts, lambda s: F.element_at(table, F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
+
+    def identifier(part: Column) -> Column:
+        return F.element_at(table, F.trim(F.regexp_replace(part, r"[^\p{L}\p{N}]+", " ")))
+
+    found = F.transform(F.split(text, SENTENCE_END), lambda s: F.struct(
+        identifier(s).alias("whole"), F.array_compact(F.transform(F.split(s, "\n"), identifier)).alias("lines")
     ))
+    # A sentence on a line of its own is found both ways and counts once.
+    return F.array_compact(F.flatten(F.transform(found, lambda s: F.when(s["whole"].isNull(), s["lines"]).otherwise(
+        F.concat(F.array(s["whole"]), F.array_remove(s["lines"], s["whole"]))
+    ))))
 
 
 def find_licenses(
@@ -132,29 +140,23 @@ def find_licenses(
     """``docs`` with ``licenses`` (names, sorted, none twice) and ``license_sentences`` (identifiers found).
 
     Null and empty texts have empty arrays, as have texts without a known
-    sentence. A sentence that both ways of cutting find is listed once. Columns of the
+    sentence. A sentence that occurs more than once is listed once. Columns of the
     input that bear a name of the output are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("licenses", "license_sentences")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(
         *[F.col(f"`{c}`") for c in kept],
-        _identifiers(text, SENTENCE_END + r"|\n", sentences).alias("__lines"),
-        _identifiers(text, SENTENCE_END, sentences).alias("__wrapped"),
+        _identifiers(text, sentences).alias("__found"),
     )
-
-    def stated(ids: str) -> Column:
-        sequence = F.concat(F.lit(","), F.array_join(ids, ",,"), F.lit(","))
-        return F.array(*[
-            F.when(F.regexp_like(sequence, F.lit(".*".join(f",{re.escape(i)}," for i in order))), F.lit(name))
-            for name, order in rules
-        ])
-
+    sequence = F.concat(F.lit(","), F.array_join("__found", ",,"), F.lit(","))
+    stated = F.array(*[
+        F.when(F.regexp_like(sequence, F.lit(".*".join(f",{re.escape(i)}," for i in order))), F.lit(name))
+        for name, order in rules
+    ])
     none = F.array().cast("array<string>")
-    both = F.concat(stated("__lines"), stated("__wrapped"))
-    anything = (F.size("__lines") > 0) | (F.size("__wrapped") > 0)
     return found.select(
         *[F.col(f"`{c}`") for c in kept],
-        F.when(anything, F.sort_array(F.array_distinct(F.array_compact(both)))).otherwise(none).alias("licenses"),
-        F.array_union("__lines", "__wrapped").alias("license_sentences"),
+        F.when(F.size("__found") > 0, F.sort_array(F.array_distinct(F.array_compact(stated)))).otherwise(none).alias("licenses"),
+        F.array_distinct("__found").alias("license_sentences"),
     )

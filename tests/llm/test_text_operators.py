@@ -70,6 +70,18 @@ def test_a_licence_sentence_with_a_stop_inside_is_known_as_a_whole(spark):
     assert {i for i, r in own.items() if r["licenses"]} == {5}
 
 
+def test_a_licence_rule_joins_sentences_on_own_lines_and_wrapped_ones(spark):
+    header = [
+        " * Copyright (C) 2020 Foo", " *",
+        " * This program is free software: you can redistribute it and/or modify", " * it under the terms of its license.", " *",
+        " * This program is distributed in the hope that it will be useful,", " * but WITHOUT ANY WARRANTY; without even the implied warranty",
+    ]
+    rows = [(1, "\n".join(header)), (2, "\n".join(header[5:] + ["."] + header[:4]))]
+    found = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["licenses"] for i, r in found.items()} == {1: ["GPL"], 2: []}
+    assert found[1]["license_sentences"] == ["gpl-free-software", "gpl-no-warranty"]
+
+
 def test_shards_differ_by_one_document_and_slots_have_no_gaps(docs, no_docs):
     rows = sharding.assign_shards(docs.select("doc_id"), shards=8).collect()
     slots = defaultdict(list)
