@@ -6,19 +6,26 @@ what overflows continues clockwise to the next point whose shard has room. The
 bounds add up to the number of documents, so shard counts differ by one at
 most, and a new shard moves little besides the documents it takes.
 
-Only counts for each place of the ring reach the driver: 65,536 numbers at most,
-however many documents there are. They are turned into ranges (place, rank from,
-rank to) -> (shard, slot), and each document finds its range by its rank in its
-place of the ring.
+Only counts for each place of the ring and each part of the stored rows reach the
+driver: 65,536 numbers and a few for each part at most, however many documents
+there are. They are turned into ranges (place, rank from, rank to) -> (shard, slot),
+and each document finds its range by its rank in ring order.
+
+The rows are sorted in parts of similar size, and a rank is the place in the part
+plus the rows of the parts before. Many rows of one id are so shared among tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import stored
+
 CELL_BITS = 16
 CELLS = 1 << CELL_BITS
 
@@ -67,6 +74,12 @@ def place_on_ring(counts: dict[int, int], shards: int, virtual_nodes: int) -> li
     return placed
 
 
+def _rows_before(counts: dict[int, int]) -> dict[int, int]:
+    """For each key, the rows of all smaller keys."""
+    keys = sorted(counts)
+    return dict(zip(keys, accumulate((counts[k] for k in keys), initial=0)))
+
+
 def assign_shards(
     docs: DataFrame, shards: int = 8, virtual_nodes: int = 128, id_col: str = "doc_id"
 ) -> DataFrame:
@@ -76,23 +89,43 @@ def assign_shards(
     other on the ring and may part where a shard is full; they are told apart by
     a hash of the whole row, and rows equal in all columns are interchangeable.
     Input columns named ``shard`` or ``slot`` are replaced. An empty table gives
-    an empty result. Pass only the columns needed: all of them are shuffled once.
+    an empty result. Pass only the columns needed: all of them are shuffled and stored once.
     """
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     hashed = F.xxhash64(F.col(id_col))
-    keyed = docs.select(
-        *[F.col(f"`{c}`") for c in kept],
-        hashed.alias("__hash"),
-        F.shiftrightunsigned(hashed, 64 - CELL_BITS).cast("int").alias("__place"),
-        F.xxhash64(*[F.col(f"`{c}`") for c in kept]).alias("__row"),
+    order = ["__place", "__hash", "__row", "__tie"]
+    ranked = stored(
+        docs.select(
+            *[F.col(f"`{c}`") for c in kept],
+            hashed.alias("__hash"),
+            F.shiftrightunsigned(hashed, 64 - CELL_BITS).cast("int").alias("__place"),
+            F.xxhash64(*[F.col(f"`{c}`") for c in kept]).alias("__row"),
+            F.monotonically_increasing_id().alias("__tie"),
+        )
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(
+            *[F.col(f"`{c}`") for c in kept],
+            "__place",
+            F.spark_partition_id().alias("__part"),
+            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__at"),  # the row's number in its part
+        ),
+        "ring-order",
     )
-    counts = {r["__place"]: r["count"] for r in keyed.groupBy("__place").count().collect()}
-    ranges = docs.sparkSession.createDataFrame(place_on_ring(counts, shards, virtual_nodes), RANGE_SCHEMA)
-    ranked = keyed.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__place").orderBy("__hash", "__row")) - F.lit(1)
+    counts, parts = Counter(), Counter()
+    for r in ranked.groupBy("__place", "__part").count().collect():
+        counts[r["__place"]] += r["count"]
+        parts[r["__part"]] += r["count"]
+    start, before = _rows_before(counts), _rows_before(parts)
+    ranges = docs.sparkSession.createDataFrame(
+        [(p, start[p] + a, start[p] + b, s, slot) for p, a, b, s, slot in place_on_ring(counts, shards, virtual_nodes)],
+        RANGE_SCHEMA,
     )
+    offsets = docs.sparkSession.createDataFrame(list(before.items()), "__part int, __before long")
     return (
-        ranked.alias("d")
+        ranked.join(F.broadcast(offsets), "__part")
+        .withColumn("__rank", F.col("__before") + F.col("__at"))
+        .alias("d")
         .join(
             F.broadcast(ranges).alias("r"),  # CELLS rows and a few for each shard at most
             (F.col("d.__place") == F.col("r.place"))

@@ -92,6 +92,19 @@ def test_shards_differ_by_one_document_and_slots_have_no_gaps(docs, no_docs):
     assert sharding.assign_shards(no_docs.select("doc_id"), shards=8).count() == 0
 
 
+def test_rows_of_one_id_are_ranked_by_several_tasks(spark):
+    docs = spark.range(0, 3000, 1, 4).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = sharding.assign_shards(docs, shards=8).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len({r["task"] for r in rows if r["doc_id"] is None}) > 1
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, k) for s in range(8) for k in range(375)]
+
+
 def test_a_new_shard_moves_few_documents():
     counts = {place: 3 for place in range(0, sharding.CELLS, 7)}
 
