@@ -1,9 +1,8 @@
 """The three governed datasets: finance, risk and operations.
 
 Each builder takes the source tables and returns one lazy DataFrame with the
-dataset's columns in order. Windows use the split operators of
-``ledgerlens.operators.windows``, so hot keys (one risk category, one large
-plant, the busiest account) never land in a single task.
+dataset's columns in order. ``ledgerlens.operators.windows`` computes their windows, so hot keys
+(one risk category, one large plant, the busiest account) never land in a single task.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import period_month
 from ledgerlens.operators.ledger import attach_budget, ledger_star, with_key_calendar
-from ledgerlens.operators.windows import period_windows, rank_desc_by_value
+from ledgerlens.operators.windows import ordered_windows, rank_desc_by_value
 
 FINANCE_COLUMNS = [
     "journal_id", "posting_date", "account_code", "account_name", "account_type",
@@ -39,7 +38,7 @@ OPERATIONS_COLUMNS = [
 FINANCE_KEYS = ["account_code", "cost_center_name"]
 # Rows are ordered by journal id within a month; rows repeated by the budget join
 # share a journal id, so the budget columns break those ties deterministically.
-FINANCE_ORDER = ["journal_id", "budget_amount", "forecast_amount", "budget_version"]
+FINANCE_ORDER = ["period_month", "journal_id", "budget_amount", "forecast_amount", "budget_version"]
 
 
 def finance_base(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
@@ -47,26 +46,21 @@ def finance_base(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
     return attach_budget(ledger_star(gl, accounts, cost_centers, divisions), budget)
 
 
-def add_finance_windows(rows: DataFrame) -> DataFrame:
-    """Prior-row net and fiscal year-to-date net and budget per account and cost center.
+def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
+    """The governed finance dataset: 24 columns, one row per posted line and budget match.
 
-    The three windows share one pass over (account, cost center, fiscal year,
-    month) slices: one shuffle of the rows, plus a small per-slice table.
+    Prior-row net and fiscal year-to-date net and budget run over one row order per account and
+    cost center. A month may hold lines of two fiscal years; their sums stay apart, the order doesn't change.
     """
-    return period_windows(
-        rows,
+    with_windows = ordered_windows(
+        finance_base(gl, accounts, cost_centers, divisions, budget),
         FINANCE_KEYS,
-        "period_month",
         FINANCE_ORDER,
         sums={"net_amount_ytd": F.col("net_amount"), "budget_ytd": F.col("budget_amount")},
         lags={"net_amount_prior_month": "net_amount"},
         reset=["fiscal_year"],
+        sample=lambda share: finance_base(gl.sample(share), accounts, cost_centers, divisions, budget),
     )
-
-
-def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
-    """The governed finance dataset: 24 columns, one row per posted line and budget match."""
-    with_windows = add_finance_windows(finance_base(gl, accounts, cost_centers, divisions, budget))
     return with_windows.select(
         *[c for c in FINANCE_COLUMNS if c not in ("net_amount_ytd", "budget_ytd")],
         F.col("net_amount_ytd").cast("decimal(25,2)").alias("net_amount_ytd"),
@@ -85,23 +79,16 @@ def risk_base(events: DataFrame, divisions: DataFrame) -> DataFrame:
 
 
 def risk_dataset(events: DataFrame, divisions: DataFrame) -> DataFrame:
-    """The governed risk dataset: running open-event count and monthly impact rank per category.
-
-    The open count partitions by category only, so it is computed per
-    (category, day) slice plus the earlier days' count; the rank is computed
-    over distinct impact values per (category, month), before the rows are stored for the count.
-    """
+    """The governed risk dataset: running open-event count and monthly impact rank per category."""
     ranked = rank_desc_by_value(
-        risk_base(events, divisions), ["risk_category", "event_month"], "impact_amount", "severity_rank",
-        null_safe=["risk_category"],
+        risk_base(events, divisions), ["risk_category", "event_month"], "impact_amount", "severity_rank"
     )
-    counted = period_windows(
+    counted = ordered_windows(
         ranked,
         ["risk_category"],
-        "event_date",
-        ["risk_event_id"],
+        ["event_date", "risk_event_id"],
         sums={"cumulative_open_events": F.when(F.col("status") == F.lit("Open"), 1).otherwise(0).cast("bigint")},
-        null_safe=["risk_category"],
+        sample=lambda share: risk_base(events.sample(share), divisions),
     )
     return counted.select(*RISK_COLUMNS)
 
@@ -123,11 +110,10 @@ def operations_base(ops, products, facilities, divisions) -> DataFrame:
 def operations_dataset(ops, products, facilities, divisions) -> DataFrame:
     """The governed operations dataset with the 3-row quality average and defects to date."""
     rows = operations_base(ops, products, facilities, divisions)
-    summed = period_windows(
+    summed = ordered_windows(
         rows,
         ["facility_name"],
-        "operation_month",
-        ["operation_id"],
+        ["operation_month", "operation_id"],
         sums={"defects_ytd": F.col("defect_count").cast("bigint")},
         trailing_means={"quality_score_3m_avg": ("quality_score", 3)},
         reset=["fiscal_year"],

@@ -6,27 +6,12 @@ values), a facility (one plant holds a large share of rows) or an account and
 cost center (one account holds a tenth of the ledger), so at scale a plain
 window would sort a large fraction of the table in a single task.
 
-``period_windows`` splits each key into (key, period) slices and works in
-three steps:
-
-1. A narrow pass over the rows builds one small row per slice: its totals and
-   its last value by map-side partial aggregation (``sum``, ``max_by``), and,
-   for trailing means only, its last few values.
-2. Windows over that per-slice table, one row per key and period, turn these
-   into what each slice inherits from earlier periods: a running offset, the
-   previous slice's last value, the trailing values before the slice.
-3. The per-slice table is joined to the rows on the slice keys and a single
-   window, partitioned by slice, computes every output column.
-
-The result equals the plain window over rows ordered by (period, order...),
-because period is the leading sort key. The per-slice table grows with the calendar and the number of
-parts, not with the rows, and adaptive execution broadcasts it when its runtime size allows.
-
-A slice can be too big for one task (one account posting a third of the ledger
-in one month). The rows are therefore first dealt out in their full sort order and stored; the part a row falls
-into is a finer, order-preserving slice level. Exact copies are told apart by
-a tie number, so even a group of identical rows spreads over parts. Sizes
-play no role in the plan: it is the same for every table.
+``ordered_windows`` first draws a small sample of the rows. A key with more rows than one task
+should sort gets cut points from it, in sort order; a row's part is the number of cut points
+before it. Each part is then sorted by a task of its own. What a part inherits from the parts
+before it (running totals, the last rows) comes from a partial aggregate with one row per part.
+Whole rows are shuffled once, and the result equals the plain window. Keys of ordinary size are
+one part, so without hot keys the plan is the plain window.
 
 The calendar-month operators at the end aggregate to one row per key and month
 first and window over that small table.
@@ -34,17 +19,20 @@ first and window over that small table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import fiscal_year, month_index
-from ledgerlens.sources.sinks import store_step
 
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
+#: Rows of one key that a single task sorts; larger keys are cut.
+ROWS_PER_TASK = 2_000_000
+#: Sampled rows between two cut points.
+SAMPLED_PER_CUT = 40
 
 
 def add_nullable(a: Column, b: Column) -> Column:
@@ -54,167 +42,156 @@ def add_nullable(a: Column, b: Column) -> Column:
     )
 
 
-def join_back(
-    df: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    null_safe: Sequence[str] = (),
-    how: str = "left",
-) -> DataFrame:
-    """Join per-slice values back to the rows of ``df`` on ``keys``.
-
-    Keys listed in ``null_safe`` match NULL to NULL (a NULL category is a real
-    partition). Plain keys keep the join an ordinary equi-join, so a side that
-    is already hash-partitioned by the slice keys is not shuffled again.
-    """
+def join_back(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join values per key back to the rows of ``df`` on ``keys``, NULL matching NULL."""
     renamed = small.select(
         *[F.col(k).alias(f"__key_{k}") for k in keys],
         *[c for c in small.columns if c not in keys],
     )
-    conds = [
-        F.col(k).eqNullSafe(F.col(f"__key_{k}")) if k in null_safe else F.col(k) == F.col(f"__key_{k}")
-        for k in keys
-    ]
-    joined = df.join(renamed, reduce(lambda a, b: a & b, conds), how)
-    return joined.drop(*[f"__key_{k}" for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys])
+    return df.join(renamed, same, how).drop(*[f"__key_{k}" for k in keys])
+
+
+def key_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str], sampled_per_cut: int) -> tuple[list[Row], DataFrame]:
+    """Sorted cut points of every key with at least ``sampled_per_cut`` sampled rows.
+
+    There is one cut point for each task that will sort a part, so their list is as short as a list of tasks.
+    """
+    in_key = Window.partitionBy(*keys).orderBy("__at")
+    cuts = (
+        sample.select(*keys, F.struct(*order).alias("__at"))
+        .withColumn("__n", F.row_number().over(in_key))
+        .where(F.col("__n") % sampled_per_cut == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("__at")).alias("__cuts"))
+    )
+    found = cuts.collect()
+    return found, sample.sparkSession.createDataFrame(found, cuts.schema)
+
+
+def _cuts_before(cuts: Column, at: Column, most: int) -> Column:
+    """How many of the sorted ``cuts`` lie before ``at``, by halving steps."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
+    return F.reduce(
+        steps, F.lit(0), lambda low, step: F.when(F.get(cuts, low + step - 1) < at, low + step).otherwise(low)
+    )
+
+
+def _in_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str], found: list[Row], cuts: DataFrame, chunk: int) -> DataFrame:
+    """``df`` with ``__part``: NULL for keys without cut points, else a number that rises in sort order.
+
+    One row repeated so often that it fills several parts can't be cut by its values. Its copies are
+    counted and dealt out again in chunks, each a part.
+    """
+    at = F.struct(*order)
+    most = max(len(row["__cuts"]) for row in found)
+    rows = join_back(df, F.broadcast(cuts), keys)
+    number = F.shiftleft(_cuts_before(F.col("__cuts"), at, most).cast("long"), 32)
+    rows = rows.withColumn("__part", F.when(F.col("__cuts").isNotNull(), number))
+    if all(a != b for row in found for a, b in zip(row["__cuts"], row["__cuts"][1:])):
+        return rows.drop("__cuts")
+    piled = F.col("__cuts").isNotNull() & F.coalesce(
+        F.get("__cuts", F.shiftright("__part", 32).cast("int") + 1) == at, F.lit(False)
+    )
+    others = rows.where(~piled).drop("__cuts")
+    counted = rows.where(piled).drop("__cuts").groupBy(*others.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    chunks = counted.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / chunk))))
+    return others.unionByName(
+        chunks.repartition("__part", "__chunk")
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(chunk), F.col("__copies") - F.col("__chunk") * chunk))))
+        .withColumn("__part", F.col("__part") + F.col("__chunk") + 1)
+        .select(*others.columns)
+    )
 
 
-def period_windows(
+def ordered_windows(
     df: DataFrame,
     keys: Sequence[str],
-    period: str,
     order: Sequence[str],
     sums: dict[str, Column] | None = None,
     lags: dict[str, str] | None = None,
     trailing_means: dict[str, tuple[str, int]] | None = None,
     reset: Sequence[str] = (),
-    slice_extra: Sequence[str] = (),
-    null_safe: Sequence[str] = (),
+    sample: Callable[[float], DataFrame] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Windows over rows ordered by ``(period, *order)`` within ``keys``, computed by slice.
+    """Windows over the rows of each key (NULL is a key too), all in one row order.
 
-    - ``sums``: output -> value; the running sum up to and including the row,
-      restarting when a ``reset`` column (such as the fiscal year) changes.
+    - ``sums``: output -> value; the running sum up to and including the row, within rows that are
+      equal in the ``reset`` columns (such as the fiscal year), wherever they stand in the order.
       NULL values are skipped; a sum is NULL until the first non-NULL value.
     - ``lags``: output -> column; the previous row's value (NULL on the first row).
     - ``trailing_means``: output -> (column, rows); the mean of the non-NULL
       values of this row and the ``rows - 1`` rows before it, as a double.
 
-    ``order`` names columns sorted ascending with NULLs first; rows that tie on
-    every order column are interchangeable copies. ``reset`` and
-    ``slice_extra`` columns must be constant within a period; they join the
-    slice keys, so windows over the same rows share one partitioning.
-
-    The rows are range-partitioned on (keys, period, order) into as many parts as
-    ``spark.sql.shuffle.partitions`` says, and stored once while this function runs; the
-    result reads the stored rows.
+    ``order`` names columns sorted ascending with NULLs first. Rows that tie on all of them must be
+    copies; they take consecutive positions, the same in every output. ``sample`` draws the given share
+    of the rows of ``df``; pass one where they can be drawn before a costly join.
     """
     sums, lags, trailing_means = sums or {}, lags or {}, trailing_means or {}
-    steady = list(dict.fromkeys([*slice_extra, *reset]))
-    columns = df.columns
-    df = store_step(
-        df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*keys, *steady, period, *order, "__tie"]])
-        .withColumn("__part", F.spark_partition_id()),
-        "ordered-rows",
-    )
-    order, extra = [*order, "__tie"], [*steady, "__part"]
-    slice_keys = [*keys, *extra, period]
-    rank = F.struct(*[F.col(c) for c in order])
-
-    # 1. One row per slice: totals and last values by partial aggregation, or,
-    #    when trailing means need each slice's last rows, from one narrow window pass.
-    back = max((n for _, n in trailing_means.values()), default=1) - 1
-    if trailing_means:
-        srcs = sorted({src for src, _ in trailing_means.values()})
-        in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-        whole = Window.partitionBy(*slice_keys)
-        narrow = df.select(
-            *slice_keys,
-            *order,
-            *[F.col(s).cast("double").alias(f"__v_{s}") for s in srcs],
-            *[expr.alias(f"__x_{o}") for o, expr in sums.items()],
-            *[F.col(src).alias(f"__y_{o}") for o, src in lags.items()],
-        )
-        narrow = narrow.select(
-            "*",
-            F.row_number().over(in_slice).alias("__rn"),
-            F.count(F.lit(1)).over(whole).alias("__size"),
-            *[F.sum(f"__x_{o}").over(whole).alias(f"__tot_{o}") for o in sums],
-        )
-        per_slice = (
-            narrow.where(F.col("__rn") > F.col("__size") - back)
-            .groupBy(*slice_keys)
-            .agg(
-                F.sort_array(F.collect_list(F.struct("__rn", *[f"__v_{s}" for s in srcs]))).alias("__tail"),
-                *[F.first(f"__tot_{o}").alias(f"__tot_{o}") for o in sums],
-                *[F.max(F.when(F.col("__rn") == F.col("__size"), F.col(f"__y_{o}"))).alias(f"__last_{o}")
-                  for o in lags],
-            )
-        )
+    columns, part = df.columns, [*keys, "__part"]
+    per_cut = min(SAMPLED_PER_CUT, rows_per_task)
+    found, cuts = key_cuts((sample or df.sample)(per_cut / rows_per_task), keys, order, per_cut)
+
+    before = None
+    if found:
+        df = _in_parts(df, keys, order, found, cuts, rows_per_task)
+        df, before = _inherited(df, keys, order, sums, [*lags.values(), *[s for s, _ in trailing_means.values()]],
+                                max([1, *[n - 1 for _, n in trailing_means.values()]]), reset)
     else:
-        aggs = [F.sum(expr).alias(f"__tot_{o}") for o, expr in sums.items()]
-        aggs += [F.max_by(F.col(src), rank).alias(f"__last_{o}") for o, src in lags.items()]
-        per_slice = df.groupBy(*slice_keys).agg(*aggs)
-
-    # 2. What each slice inherits from earlier periods of its key.
-    earlier = Window.partitionBy(*keys, *reset).orderBy(period, *extra).rowsBetween(UNBOUNDED, -1)
-    by_period = Window.partitionBy(*keys).orderBy(period, *extra)
-    inherited = [F.sum(f"__tot_{o}").over(earlier).alias(f"__off_{o}") for o in sums]
-    inherited += [F.lag(f"__last_{o}").over(by_period).alias(f"__prev_{o}") for o in lags]
-    if trailing_means:
-        inherited.append(
-            F.flatten(F.collect_list("__tail").over(by_period.rowsBetween(-back, -1))).alias("__prev_tail")
+        part = [*keys]
+
+    # One sort fixes the row order; sums that restart follow it by position.
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    position = F.row_number().over(in_order)
+    outputs = [position.alias("__position")]
+    for out, src in lags.items():
+        previous = F.lag(src).over(in_order)
+        if before is not None:
+            previous = F.when(position == 1, before(src, 1)).otherwise(previous)
+        outputs.append(previous.alias(out))
+    for out, (src, n) in trailing_means.items():
+        frame, value = in_order.rowsBetween(1 - n, CURRENT), F.col(src).cast("double")
+        total, count = F.sum(value).over(frame), F.count(value).over(frame)
+        if before is not None:
+            total = F.coalesce(total, F.lit(0.0))
+            for j in range(1, n):  # the j-th row before the part counts for its first n - j rows
+                earlier = F.when(position <= n - j, before(src, j).cast("double"))
+                total, count = total + F.coalesce(earlier, F.lit(0.0)), count + earlier.isNotNull().cast("int")
+        outputs.append(F.when(count > 0, total / count).alias(out))
+    rows = df.select("*", *outputs)
+    running = Window.partitionBy(*part, *reset).orderBy("__position").rowsBetween(UNBOUNDED, CURRENT)
+    totals = [F.sum(value).over(running) for value in sums.values()]
+    if found:
+        totals = [add_nullable(F.col(f"__before_{out}"), total) for out, total in zip(sums, totals)]
+    rows = rows.select("*", *[total.alias(out) for out, total in zip(sums, totals)])
+    return rows.select(*columns, *sums, *lags, *trailing_means)
+
+
+def _inherited(df, keys, order, sums, lagged, back, reset):
+    """Join to each row what its part inherits: sums of earlier parts, and their last ``back`` rows.
+
+    Both tables hold one row per part (and ``reset`` value), so they are small enough to send to every task.
+    Returns the rows and a function giving a column's j-th value before the part.
+    """
+    hot = df.where(F.col("__part").isNotNull())
+    if sums:
+        totals = hot.groupBy(*keys, "__part", *reset).agg(*[F.sum(v).alias(f"__before_{o}") for o, v in sums.items()])
+        earlier = Window.partitionBy(*keys, *reset).orderBy("__part").rowsBetween(UNBOUNDED, -1)
+        offsets = totals.select(*keys, "__part", *reset, *[F.sum(f"__before_{o}").over(earlier).alias(f"__before_{o}") for o in sums])
+        df = join_back(df, F.broadcast(offsets), [*keys, "__part", *reset])
+    if lagged:
+        from_end = F.row_number().over(Window.partitionBy(*keys, "__part").orderBy(*[F.col(c).desc() for c in order]))
+        last = (
+            hot.select(*keys, "__part", *dict.fromkeys([*order, *lagged]), from_end.alias("__from_end"))
+            .where(F.col("__from_end") <= back)
+            .groupBy(*keys, "__part")
+            .agg(F.sort_array(F.collect_list(F.struct(-F.col("__from_end"), *[F.col(s).alias(f"__{s}") for s in dict.fromkeys(lagged)]))).alias("__last"))
         )
-    carried = per_slice.select(*slice_keys, *inherited)
-
-    # 3. One window over the slices computes every output.
-    rows = join_back(df, carried, slice_keys, null_safe=null_safe)
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    running = in_slice.rowsBetween(UNBOUNDED, CURRENT)
-    rn = F.row_number().over(in_slice)
-    outputs = [add_nullable(F.col(f"__off_{o}"), F.sum(expr).over(running)).alias(o) for o, expr in sums.items()]
-    outputs += [
-        F.when(rn == 1, F.col(f"__prev_{o}")).otherwise(F.lag(F.col(src)).over(in_slice)).alias(o)
-        for o, src in lags.items()
-    ]
-    for o, (src, n) in trailing_means.items():
-        frame = in_slice.rowsBetween(1 - n, CURRENT)
-        v = F.col(src).cast("double")
-        # NULL when nothing precedes the slice; every test below is then NULL too.
-        prev = F.transform(F.col("__prev_tail"), lambda t: t[f"__v_{src}"])
-        b_sum, b_cnt = F.lit(0.0), F.lit(0)
-        for j in range(1, n):
-            # j-th value before the slice start, used only by rows with rn <= n - j.
-            item = F.when(
-                (F.size(prev) >= j) & (rn <= n - j),
-                F.element_at(prev, F.greatest(F.size(prev) - j + 1, F.lit(1))),
-            )
-            b_sum = b_sum + F.coalesce(item, F.lit(0.0))
-            b_cnt = b_cnt + F.when(item.isNotNull(), 1).otherwise(0)
-        cnt = F.count(v).over(frame) + b_cnt
-        total = F.coalesce(F.sum(v).over(frame), F.lit(0.0)) + b_sum
-        outputs.append(F.when(cnt > 0, total / cnt).cast("double").alias(o))
-    return rows.select(*columns, *outputs)
-
-
-def running_sums_by_period(df, keys, period, order, sums, reset=(), null_safe=()) -> DataFrame:
-    """Running sums over rows ordered by ``(period, *order)`` within ``keys + reset``."""
-    return period_windows(df, keys, period, order, sums=sums, reset=reset, null_safe=null_safe)
-
-
-def lag_by_period(df, keys, period, order, value, out, slice_extra=(), null_safe=()) -> DataFrame:
-    """Previous row's ``value`` in ``(period, *order)`` order within ``keys``; NULL first."""
-    return period_windows(df, keys, period, order, lags={out: value}, slice_extra=slice_extra, null_safe=null_safe)
-
-
-def trailing_mean_by_period(
-    df, keys, period, order, value, out, rows=3, slice_extra=(), null_safe=()
-) -> DataFrame:
-    """Mean of the non-NULL ``value`` over this row and the ``rows - 1`` rows before it."""
-    return period_windows(
-        df, keys, period, order, trailing_means={out: (value, rows)}, slice_extra=slice_extra, null_safe=null_safe
-    )
+        parts = Window.partitionBy(*keys).orderBy("__part").rowsBetween(-back, -1)
+        last = last.select(*keys, "__part", F.flatten(F.collect_list("__last").over(parts)).alias("__last"))
+        df = join_back(df, F.broadcast(last), [*keys, "__part"])
+    return df, lambda src, j: F.get("__last", F.size("__last") - j)[f"__{src}"]
 
 
 def rank_desc_by_value(
@@ -222,32 +199,28 @@ def rank_desc_by_value(
     keys: Sequence[str],
     value: str,
     out: str,
-    null_safe: Sequence[str] = (),
     top: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """SQL ``RANK()`` of ``value`` descending within ``keys``, NULL values last.
+    """SQL ``RANK()`` of a numeric ``value`` descending within ``keys``, NULL values last.
 
     A row's rank is one plus the number of rows in its partition with a larger
     value (NULLs rank after every value). Rows are first counted per distinct
-    value with a map-side partial aggregate, and the window runs over that far
-    smaller table, so a hot partition with many tied values is never sorted
-    row by row. With ``top`` only rows up to that rank stay; the values that reach it are found
+    value with a map-side partial aggregate. ``ordered_windows`` then adds these counts up, so a
+    partition with more distinct values than one task should sort is ranked by several.
+    With ``top`` only rows up to that rank stay; the values that reach it are found
     first, so the rows meet a table of at most ``top`` values per partition.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    larger = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col(value).desc_nulls_last())
-        .rowsBetween(UNBOUNDED, -1)
-    )
-    ranks = counts.select(
-        *keys,
-        value,
-        (F.coalesce(F.sum("__n").over(larger), F.lit(0)) + 1).cast("int").alias(out),
+    down = [F.col(value).isNull().alias("__none"), (-F.col(value)).alias("__down")]
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")).select("*", *down)
+    upto = ordered_windows(
+        counts, keys, ["__none", "__down"], sums={"__upto": F.col("__n")}, rows_per_task=rows_per_task,
+        sample=lambda share: df.select(*keys, value).sample(share).distinct().select("*", *down),
     )
+    ranks = upto.select(*keys, value, (F.col("__upto") - F.col("__n") + 1).cast("int").alias(out))
     if top is not None:
         ranks = ranks.where(F.col(out) <= top)
-    return join_back(df, ranks, [*keys, value], null_safe=[*null_safe, value], how="left" if top is None else "inner")
+    return join_back(df, ranks, [*keys, value], how="left" if top is None else "inner")
 
 
 # ---------------------------------------------------------------------------

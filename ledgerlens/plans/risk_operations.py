@@ -211,8 +211,7 @@ def open_risk_exposure_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_risk_events_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three largest-impact events per category and month, ties included."""
     ranked = rank_desc_by_value(
-        _risk(spark, base_dir), ["risk_category", "event_month"], "impact_amount", "severity_rank",
-        null_safe=["risk_category"], top=3,
+        _risk(spark, base_dir), ["risk_category", "event_month"], "impact_amount", "severity_rank", top=3
     )
     return ranked.select(
         "risk_category", "event_month", "risk_event_id", "impact_amount", "severity_rank"

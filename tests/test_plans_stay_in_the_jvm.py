@@ -35,16 +35,12 @@ def test_no_python_in_plan(spark, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_finance_dataset_shuffles_the_ledger_once(spark):
-    df = _builders(spark, data_dir("sf0.001"))["finance"]
-    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
-    # Shuffles of whole rows on the slice keys; the per-slice table's exchange sits above an aggregate.
-    row_shuffles = [
-        line for line, child in zip(lines, lines[1:] + [""])
-        if "Exchange hashpartitioning(account_code" in line and "period_month" in line
-        and "__key_" not in line and "Aggregate" not in child
-    ]
-    assert len(row_shuffles) == 1
+@pytest.mark.parametrize("name", ["finance", "operations"])
+def test_dataset_windows_shuffle_whole_rows_once(spark, name):
+    df = _builders(spark, data_dir("sf0.001"))[name]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "rangepartitioning" in line]) == 1
+    assert "runs/" not in plan  # the rows come straight from the warehouse, not from a stored copy
 
 
 def test_role_count_audit_scans_the_ledger_once_per_side(spark):

@@ -1,4 +1,4 @@
-"""Split windows equal plain windows; hand-computed finance and quality cases."""
+"""Windows cut into parts equal plain windows; hand-computed finance and quality cases."""
 
 from __future__ import annotations
 
@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import datasets as D
 from ledgerlens.operators.windows import (
     fiscal_ytd,
-    period_windows,
-    lag_by_period,
     monthly_totals,
+    ordered_windows,
     prior_calendar_month,
     rank_desc_by_value,
     rolling_months_mean,
-    running_sums_by_period,
-    trailing_mean_by_period,
 )
 from ledgerlens.sources import schemas
 
@@ -45,10 +42,13 @@ def _collect(df, cols):
     return sorted(rows, key=lambda r: tuple((v is not None, v if v is not None else 0) for v in r))
 
 
-def test_running_sum_matches_plain_window(skewed):
-    got = running_sums_by_period(
-        skewed, ["k"], "m", ["id", "v"], {"s": F.col("v")}, null_safe=["k"]
-    )
+#: One task for each key, and so few rows for a task that most keys are cut into many parts.
+WHOLE_AND_CUT = pytest.mark.parametrize("rows_per_task", [1_000_000, 60, 7])
+
+
+@WHOLE_AND_CUT
+def test_running_sums_match_the_plain_window(skewed, rows_per_task):
+    got = ordered_windows(skewed, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=rows_per_task)
     plain = skewed.withColumn(
         "s", F.sum("v").over(
             Window.partitionBy("k").orderBy("m", "id", "v").rowsBetween(Window.unboundedPreceding, 0))
@@ -58,53 +58,47 @@ def test_running_sum_matches_plain_window(skewed):
     assert _collect(got, cols) == _collect(plain, cols)
 
 
-def test_running_sum_with_reset_matches_plain_window(skewed):
-    with_year = skewed.withColumn("y", F.year("m"))
-    got = running_sums_by_period(
-        with_year, ["k"], "m", ["id", "v"], {"s": F.col("v")}, reset=["y"], null_safe=["k"]
+@WHOLE_AND_CUT
+def test_sums_that_restart_keep_the_row_order_of_the_other_windows(skewed, rows_per_task):
+    """Each month holds rows of three years here, so the year must not decide the order."""
+    rows = skewed.dropDuplicates(["k", "m", "id"]).withColumn("y", F.abs(F.hash("id")) % 3)
+    got = ordered_windows(
+        rows, ["k"], ["m", "id"], sums={"s": F.col("v")}, lags={"p": "v"}, trailing_means={"a": ("v", 4)},
+        reset=["y"], rows_per_task=rows_per_task,
     )
-    plain = with_year.withColumn(
-        "s", F.sum("v").over(
-            Window.partitionBy("k", "y").orderBy("m", "id", "v").rowsBetween(Window.unboundedPreceding, 0))
+    order = Window.partitionBy("k").orderBy("m", "id")
+    plain = rows.select(
+        "*",
+        F.sum("v").over(Window.partitionBy("k", "y").orderBy("m", "id").rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
+        F.lag("v").over(order).alias("p"),
+        F.avg(F.col("v").cast("double")).over(order.rowsBetween(-3, 0)).alias("a"),
     )
-    cols = ["k", "m", "id", "v", "s"]
+    cols = ["k", "m", "id", "v", "s", "p", F.round("a", 9)]
     assert _collect(got, cols) == _collect(plain, cols)
 
 
-def test_lag_matches_plain_window(skewed):
-    distinct = skewed.dropDuplicates(["k", "m", "id"])
-    got = lag_by_period(distinct, ["k"], "m", ["id"], "v", "p", null_safe=["k"])
-    plain = distinct.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("m", "id")))
-    cols = ["k", "m", "id", "v", "p"]
+@WHOLE_AND_CUT
+def test_rank_matches_plain_window(skewed, rows_per_task):
+    got = rank_desc_by_value(skewed, ["k", "m"], "v", "r", rows_per_task=rows_per_task)
+    plain = skewed.withColumn("r", F.rank().over(Window.partitionBy("k", "m").orderBy(F.col("v").desc_nulls_last())))
+    cols = ["k", "m", "id", "v", "r"]
     assert _collect(got, cols) == _collect(plain, cols)
 
 
-def test_trailing_mean_matches_plain_window(skewed):
-    distinct = skewed.dropDuplicates(["k", "m", "id"])
-    got = trailing_mean_by_period(distinct, ["k"], "m", ["id"], "v", "a", rows=3, null_safe=["k"])
-    plain = distinct.withColumn(
-        "a", F.avg(F.col("v").cast("double")).over(Window.partitionBy("k").orderBy("m", "id").rowsBetween(-2, 0))
-    )
-    g = _collect(got, ["k", "m", "id", "a"])
-    p = _collect(plain, ["k", "m", "id", "a"])
-    assert len(g) == len(p)
-    for x, y in zip(g, p):
-        assert x[:3] == y[:3]
-        assert (x[3] is None and y[3] is None) or abs(x[3] - y[3]) < 1e-9
+def test_one_month_of_distinct_values_is_ranked_by_several_tasks(spark):
+    rows = spark.range(3000).select((F.col("id") < 0).alias("k"), F.col("id").cast("decimal(15,2)").alias("v"))
+    ranked = rank_desc_by_value(rows, ["k"], "v", "r", rows_per_task=200)
+    assert ranked.where(F.col("r") != 3000 - F.col("v")).count() == 0
+    # The part is a key of the window, so its rows go to a task of their own.
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(k" in line and "__part" in line for line in plan.splitlines())
 
 
-def test_rank_matches_plain_window(skewed):
-    got = rank_desc_by_value(skewed, ["k", "m"], "v", "r", null_safe=["k"])
-    plain = skewed.withColumn("r", F.rank().over(Window.partitionBy("k", "m").orderBy(F.col("v").desc_nulls_last())))
-    cols = ["k", "m", "id", "v", "r"]
-    assert _collect(got, cols) == _collect(plain, cols)
-
+def test_cut_windows_survive_repartitioning(skewed):
+    def sums(df):
+        return ordered_windows(df, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=60)
 
-def test_split_windows_survive_repartitioning(skewed):
-    order = ["id", "v"]
-    a = running_sums_by_period(skewed.repartition(1), ["k"], "m", order, {"s": F.col("v")}, null_safe=["k"])
-    b = running_sums_by_period(skewed.repartition(13, "id"), ["k"], "m", order, {"s": F.col("v")},
-                               null_safe=["k"])
+    a, b = sums(skewed.repartition(1)), sums(skewed.repartition(13, "id"))
     assert _collect(a, a.columns) == _collect(b, b.columns)
 
 
@@ -170,8 +164,8 @@ def test_quality_windows_hand_computed(spark):
         [("Plant A", dt.date(d.year, d.month, 1), i, q) for i, d, q in rows],
         "facility_name string, operation_month date, operation_id string, quality_score decimal(15,2)",
     )
-    by_rows = trailing_mean_by_period(df, ["facility_name"], "operation_month", ["operation_id"],
-                                      "quality_score", "avg3", rows=3)
+    by_rows = ordered_windows(df, ["facility_name"], ["operation_month", "operation_id"],
+                              trailing_means={"avg3": ("quality_score", 3)})
     assert [r[0] for r in by_rows.orderBy("operation_id").select("avg3").collect()] == [90.0, 80.0, 70.0, 50.0]
     monthly = monthly_totals(df, ["facility_name"], "operation_month",
                              {"s": F.sum("quality_score"), "c": F.count("quality_score")})
@@ -179,21 +173,54 @@ def test_quality_windows_hand_computed(spark):
     assert [r[0] for r in by_months.orderBy("operation_month").select("avg3m").collect()] == [80.0, 70.0, 30.0]
 
 
-def test_many_copies_of_one_row_spread_over_parts(spark):
+@WHOLE_AND_CUT
+def test_many_copies_of_one_row_spread_over_parts(spark, rows_per_task):
     rows = [("k", dt.date(2024, m, 1), "same", 1.0) for m in (1, 2) for _ in range(300)]
     df = spark.createDataFrame(rows, "k string, m date, id string, v double")
-    got = period_windows(df, ["k"], "m", ["id"], sums={"s": F.col("v")}, lags={"p": "v"}, trailing_means={"a": ("v", 3)})
+    got = ordered_windows(
+        df, ["k"], ["m", "id"], sums={"s": F.col("v")}, lags={"p": "v"}, trailing_means={"a": ("v", 3)},
+        rows_per_task=rows_per_task,
+    )
     assert sorted(r["s"] for r in got.collect()) == [float(n) for n in range(1, 601)]
     assert got.where("p is null").count() == 1 and {r["a"] for r in got.collect()} == {1.0}
 
 
+def test_a_month_with_two_fiscal_years_keeps_one_row_order(spark):
+    """The date key decides the fiscal year and the posting date the month, so one month can hold two."""
+    gl, *dims = _finance_case(spark)
+    lines = [("J1", 20240710, 1), ("J2", 20240110, 2), ("J3", 20240712, 3)]
+    rows = [
+        (j, dt.date(2024, 7, 10), key, 1, "4000", 10, 100, Decimal(n), Decimal(0), Decimal(n), "GL", "B1", False, False,
+         None, None, "memo", dt.datetime(2024, 9, 1))
+        for j, key, n in lines
+    ]
+    got = D.finance_dataset(spark.createDataFrame(rows, gl.schema), *dims).orderBy("journal_id")
+    found = [(r["fiscal_year"], r["net_amount_prior_month"], r["net_amount_ytd"]) for r in got.collect()]
+    assert found == [(2025, None, 1), (2024, 1, 2), (2025, 2, 4)]
+
+
+def test_a_month_with_two_fiscal_years_keeps_one_row_order_of_operations(spark):
+    days = [("O1", 20240710, "10", 1), ("O2", 20240110, "20", 2), ("O3", 20240712, "60", 4)]
+    ops = spark.createDataFrame(
+        [(i, "quality", dt.date(2024, 7, 10), key, 1, 1, 100, 1, None, None, "done", Decimal(q), d) for i, key, q, d in days],
+        schemas.OPERATIONS_LOG,
+    )
+    got = D.operations_dataset(
+        ops,
+        spark.createDataFrame([(1, "Pump", "Water")], schemas.PRODUCTS),
+        spark.createDataFrame([(1, "Plant A", "Plant", None)], schemas.FACILITIES),
+        spark.createDataFrame([(100, "Northern", "EMEA")], schemas.DIVISIONS),
+    ).orderBy("operation_id")
+    assert [(r["quality_score_3m_avg"], r["defects_ytd"]) for r in got.collect()] == [(10.0, 1), (15.0, 2), (30.0, 5)]
+
+
 def test_a_replaced_table_is_seen_in_the_same_session(spark, scratch_dir):
     path = f"{scratch_dir}/rows"
 
     def last_total(value):
         df = spark.createDataFrame([("k", dt.date(2024, m, 1), f"i{m}", value) for m in (1, 2, 3)], "k string, m date, id string, v double")
         df.write.mode("overwrite").parquet(path)
-        rows = period_windows(spark.read.parquet(path), ["k"], "m", ["id"], sums={"s": F.col("v")})
+        rows = ordered_windows(spark.read.parquet(path), ["k"], ["m", "id"], sums={"s": F.col("v")})
         return rows.agg(F.max("s")).first()[0]
 
     assert (last_total(1.0), last_total(5.0)) == (3.0, 15.0)
