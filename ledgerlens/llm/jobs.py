@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     bpe,
+    collocations,
     licenses,
     line_dedup,
     mixing,
@@ -138,3 +139,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every 50th embedding its 5 nearest others by inner product."""
     vectors = read_table(spark, base_dir, "embeddings", "vec_id", "embedding")
     return vector_search.nearest_vectors(vectors, is_query=F.col("vec_id") % 50 == 0, k=5)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words keep together most."""
+    return collocations.find_collocations(read_table(spark, base_dir, "documents", "text", "lang"), max_words=3, min_count=10, top=2000)
