@@ -23,7 +23,7 @@ from ledgerlens.llm.word_hashing import BYTE_BASE, mixed, range_hashes
 
 #: Prefixes with more suffixes are divided further. A group of prefixes has about ``GROUP_SIZE`` times as many, which a task holds at once.
 SUFFIXES_PER_PREFIX = 250_000
-GROUP_SIZE = 8
+GROUP_SIZE = 4
 #: Before the best phrases of a language are put in order, they are picked from so many shares of it.
 SHARES = 256
 #: Bytes of text whose suffixes are counted together before they are shuffled.
