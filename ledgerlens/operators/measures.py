@@ -71,14 +71,32 @@ def level_measure(
     value: Column,
     fine_name: str,
     level_name: str,
+    rule: str = "SUM",
+    count_name: str | None = None,
 ) -> DataFrame:
     """A measure at grain ``by`` beside the same measure fixed at the coarser ``level``.
 
-    The data is aggregated to ``by`` first; the level total is a window sum
-    over that aggregate, so the window only sees one row per fine group.
+    The data is aggregated to ``by`` first; the coarser measure is a window over that aggregate, so the
+    window only sees one row per fine group. An average (``rule`` AVG) carries its sum and count from one level
+    to the next: the coarser average is that of the single rows, not of the finer averages. ``count_name`` adds
+    the number of non-NULL values of the fine group.
     """
-    fine = df.groupBy(*by).agg(F.sum(value).alias(fine_name))
-    return fine.withColumn(level_name, F.sum(fine_name).over(Window.partitionBy(*level)))
+    coarse = Window.partitionBy(*level)
+    fine = df.groupBy(*by).agg(F.sum(value).alias("__sum"), F.count(value).alias("__count"))
+    if rule.upper() == "SUM":
+        measures = [F.col("__sum").alias(fine_name), F.sum("__sum").over(coarse).alias(level_name)]
+    elif rule.upper() == "AVG":
+        def mean(total: Column, count: Column) -> Column:
+            return F.when(count > 0, total.cast("double") / count)
+
+        measures = [
+            mean(F.col("__sum"), F.col("__count")).alias(fine_name),
+            mean(F.sum("__sum").over(coarse), F.sum("__count").over(coarse)).alias(level_name),
+        ]
+    else:
+        raise ValueError(f"no rule {rule!r} for a measure fixed at a level")
+    counts = [F.col("__count").alias(count_name)] if count_name else []
+    return fine.select(*by, *counts, *measures)
 
 
 def hierarchy_rollup(

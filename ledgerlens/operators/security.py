@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.checks import hash_halves, row_hash
+
 FINANCE, RISK, OPERATIONS = "Finance", "Risk", "Operations"
 
 # Regional finance roles and the region each one sees.
@@ -84,6 +86,13 @@ def entitled_rows(
     return df.join(mine, on, "left_semi")
 
 
+def with_most(grants: DataFrame, column: str) -> str | None:
+    """The active user with the most different values in ``column``; of equals, the first by name. None without users."""
+    counts = active_grants(grants).groupBy("username").agg(F.count_distinct(column).alias("n"))
+    first = counts.orderBy(F.desc("n"), "username").first()
+    return first["username"] if first else None
+
+
 def secure_fact(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], predicate: Column) -> DataFrame:
     """Carry a dimension's filter to its fact table through a semi join on ``key``."""
     return fact.join(dim.where(predicate).select(key if isinstance(key, str) else list(key)), key, "left_semi")
@@ -232,21 +241,29 @@ def bag_difference(
     columns: Sequence[str],
     group: Column | None = None,
     expand: Column | None = None,
+    batches: int = 1 << 16,
 ) -> DataFrame:
     """Per group, rows in the source bag beyond the target's and the reverse.
 
-    Both sides are tagged +1/-1 and grouped once by the compared columns (NULL
-    equals NULL), so each side is shuffled a single time. ``expand``, an
+    Each side is first summed up: its rows fall into ``batches`` by a hash of the compared columns, and a batch
+    has a count and a checksum (the sum of another 64-bit hash of its rows). Only rows of batches that differ are
+    compared themselves, so two equal sides send checksums across the network and no rows. The rows are
+    tagged +1/-1 and grouped by the compared columns (NULL equals NULL). ``expand``, an
     array expression over ``__group`` and the compared columns, can name
     several groups a distinct row counts for (such as a regional and the
-    global role); it is applied after the shuffle, to the grouped rows, so
-    rows are never copied before they cross the network. Returns
-    (group, source_only_rows, target_only_rows).
+    global role); it is applied to the grouped rows. Returns (group, source_only_rows, target_only_rows).
     """
     g = group if group is not None else F.lit("all")
-    s = source.select(g.alias("__group"), *columns, F.lit(1).alias("__w"))
-    t = target.select(g.alias("__group"), *columns, F.lit(-1).alias("__w"))
-    net = s.unionByName(t).groupBy("__group", *columns).agg(F.sum("__w").alias("__net"))
+    compared = ["__group", *columns]
+    both = source.select(g.alias("__group"), *columns, F.lit(1).alias("__w")).unionByName(
+        target.select(g.alias("__group"), *columns, F.lit(-1).alias("__w"))
+    ).withColumn("__batch", F.pmod(row_hash(compared), F.lit(batches)).cast("int"))
+    checksums = [F.sum(half * F.col("__w")) != 0 for half in hash_halves(row_hash(compared, salt=1))]
+    differs = (F.sum("__w") != 0) | checksums[0] | checksums[1]
+    differing = both.groupBy("__batch").agg(differs.alias("__differs")).where("__differs").select("__batch")
+    found = source.sparkSession.createDataFrame(differing.collect(), differing.schema)  # ``batches`` numbers at most
+    suspects = both.join(F.broadcast(found), "__batch", "left_semi")
+    net = suspects.groupBy(*compared).agg(F.sum("__w").alias("__net"))
     if expand is not None:
         net = net.select(F.explode(expand).alias("__group"), "__net")
     return net.groupBy("__group").agg(

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import datasets as D
 from ledgerlens.plans.sql_parts import FINANCE_COLUMNS_SQL, FINANCE_CTE, OPERATIONS_CTE, RISK_CTE
-from ledgerlens.sources.sinks import refresh_dataset, write_table
-from ledgerlens.sources.warehouse import Warehouse, output_path
+from ledgerlens.sources.sinks import publish_table, refresh_datasets, write_table
+from ledgerlens.sources.warehouse import Warehouse, output_path, source_key
 
 FINANCE_DATASET_SQL = f"WITH {FINANCE_CTE} SELECT * FROM finance"
 RISK_DATASET_SQL = f"WITH {RISK_CTE} SELECT * FROM risk"
@@ -74,27 +75,81 @@ def finance_budget_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_snapshots(spark: SparkSession, base_dir: str, as_of: dt.date, root: str | None = None) -> DataFrame:
     """Store full snapshots of the three datasets under ``as_of``; report rows per fiscal year.
 
-    A rerun for the same ``as_of`` replaces that snapshot; other dates stay.
-    The report counts the stored rows, read back from the snapshot partitions.
+    The three become current together, or none does. A rerun for the same ``as_of`` replaces that
+    snapshot; other dates stay. The report counts the stored rows.
     """
     wh = Warehouse(spark, base_dir)
-    root = root or output_path(spark, "snapshots", base_dir)
-    reports = []
-    for label, name, build in (
-        ("Finance", "finance", D.finance_from),
-        ("Risk", "risk", D.risk_from),
-        ("Operations", "operations", D.operations_from),
-    ):
-        stored = refresh_dataset(build(wh), f"{root}/{name}", as_of)
-        reports.append(
-            stored.groupBy("fiscal_year")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-            .select(F.lit(label).alias("dataset"), "fiscal_year", "row_count", F.lit(as_of).alias("as_of"))
-        )
-    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+    built = {"finance": D.finance_from(wh), "risk": D.risk_from(wh), "operations": D.operations_from(wh)}
+    stored = refresh_datasets(built, root or output_path(spark, "snapshots", base_dir), as_of)
+    return reduce(DataFrame.unionByName, [
+        df.groupBy("fiscal_year")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name.title()).alias("dataset"), "fiscal_year", "row_count", F.lit(as_of).alias("as_of"))
+        for name, df in stored.items()
+    ])
 
 
 def dataset_refresh_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily refresh for 2025-01-01: store dated snapshots of the finance, risk and operations
     datasets and report rows written per dataset and fiscal year."""
     return refresh_snapshots(spark, base_dir, REFRESH_AS_OF)
+
+
+#: The published datasets: how each is built, and its columns in order.
+PUBLISHED = {
+    "Finance": (D.finance_from, D.FINANCE_COLUMNS),
+    "Risk": (D.risk_from, D.RISK_COLUMNS),
+    "Operations": (D.operations_from, D.OPERATIONS_COLUMNS),
+}
+
+
+def publish_datasets(spark: SparkSession, base_dir: str) -> dict[str, str]:
+    """Store the three datasets and publish each in Spark's catalog; returns the names they can be read by."""
+    wh = Warehouse(spark, base_dir)
+    return {
+        label: publish_table(build(wh), output_path(spark, f"published/{label.lower()}", base_dir), f"{label.lower()}_{source_key(base_dir)}")
+        for label, (build, _) in PUBLISHED.items()
+    }
+
+
+def column_fill(df: DataFrame) -> DataFrame:
+    """(column_name, position, data_type, row_count, filled_rows, distinct_values) for each column of ``df``.
+
+    Values are first counted per column and value, so a value that fills half a column is added up where it is
+    read. Floating-point columns have no number of distinct values. An empty table has zeros.
+    """
+    columns = list(enumerate(df.schema.fields, 1))
+    exact = [(i, f) for i, f in columns if f.dataType.typeName() not in ("double", "float")]
+    totals = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(f.name) for _, f in columns]).alias("filled"))
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.col(f.name).cast("string").alias("value")) for i, f in exact])).alias("v"))
+    distinct = values.select("v.*").where("value IS NOT NULL").distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
+    listed = totals.select("row_count", F.inline(F.arrays_zip(
+        F.array(*[F.lit(f.name) for _, f in columns]).alias("column_name"),
+        F.array(*[F.lit(i) for i, _ in columns]).alias("position"),
+        F.array(*[F.lit(f.dataType.simpleString()) for _, f in columns]).alias("data_type"),
+        F.col("filled").alias("filled_rows"),
+    )))
+    is_exact = F.col("position").isin([i for i, _ in exact])
+    return listed.join(distinct, "position", "left").select(
+        "column_name", "position", "data_type", "row_count", "filled_rows",
+        F.when(is_exact, F.coalesce("distinct_values", F.lit(0))).cast("bigint").alias("distinct_values"),
+    )
+
+
+def dataset_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data dictionary: each column of the three published datasets with its type and how far it is filled."""
+    names = publish_datasets(spark, base_dir)
+    return reduce(DataFrame.unionByName, [
+        column_fill(spark.table(names[label]).select(*columns)).select(F.lit(label).alias("dataset"), "*")
+        for label, (_, columns) in PUBLISHED.items()
+    ])
+
+
+DATASET_DICTIONARY_SQL = f"WITH {FINANCE_CTE}, {RISK_CTE}, {OPERATIONS_CTE}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{label}' AS dataset, '{column}' AS column_name, {position} AS position,
+  replace(replace(lower(any_value(typeof({column}))), 'varchar', 'string'), 'integer', 'int') AS data_type,
+  count(*) AS row_count, count({column}) AS filled_rows,
+  {'NULL' if column == 'quality_score_3m_avg' else f'count(DISTINCT {column})'} AS distinct_values
+FROM {label.lower()}"""
+    for label, (_, columns) in PUBLISHED.items() for position, column in enumerate(columns, 1)
+)

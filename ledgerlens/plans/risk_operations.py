@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import fiscal_year
 from ledgerlens.functions.rules import severity_sort_order
 from ledgerlens.operators.datasets import operations_base, risk_base
-from ledgerlens.operators.measures import aggregate_measures, weighted_score
+from ledgerlens.operators.measures import aggregate_measures, level_measure, weighted_score
 from ledgerlens.operators.windows import (
     UNBOUNDED,
     CURRENT,
@@ -228,3 +228,21 @@ def defects_fiscal_ytd_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
         "facility_name", "operation_month", "fiscal_year", "month_defects",
         F.col("ytd_defects").cast("bigint").alias("ytd_defects"),
     )
+
+
+PRODUCT_QUALITY_VS_LINE_SQL = f"""WITH {OPERATIONS_CTE},
+rated AS (SELECT * FROM operations WHERE quality_score IS NOT NULL),
+per_line AS (SELECT product_line, fiscal_year, avg(CAST(quality_score AS DOUBLE)) AS line_avg_quality FROM rated GROUP BY 1, 2)
+SELECT r.product_line, r.product_name, r.fiscal_year, count(*) AS rated_operations,
+       avg(CAST(r.quality_score AS DOUBLE)) AS avg_quality, any_value(l.line_avg_quality) AS line_avg_quality
+FROM rated r JOIN per_line l ON l.product_line IS NOT DISTINCT FROM r.product_line AND l.fiscal_year = r.fiscal_year
+GROUP BY 1, 2, 3"""
+
+
+def product_quality_vs_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average quality of each product beside that of all rated operations of its product line and fiscal year."""
+    return level_measure(
+        _ops(spark, base_dir).where(F.col("quality_score").isNotNull()),
+        ["product_line", "product_name", "fiscal_year"], ["product_line", "fiscal_year"], F.col("quality_score"),
+        "avg_quality", "line_avg_quality", rule="AVG", count_name="rated_operations",
+    )

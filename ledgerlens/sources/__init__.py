@@ -3,9 +3,9 @@
 from ledgerlens.sources.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.sinks import (
     export_report,
-    publish_view,
+    publish_table,
     read_export,
-    refresh_dataset,
+    refresh_datasets,
     write_table,
 )
 from ledgerlens.sources.warehouse import Warehouse, output_path, run_folder, scan_table, storage_root
@@ -15,9 +15,9 @@ __all__ = [
     "Warehouse",
     "export_report",
     "output_path",
-    "publish_view",
+    "publish_table",
     "read_export",
-    "refresh_dataset",
+    "refresh_datasets",
     "run_folder",
     "scan_table",
     "storage_root",

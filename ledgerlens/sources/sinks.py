@@ -1,4 +1,4 @@
-"""Sinks: published views, partitioned tables, dated snapshots and CSV exports.
+"""Sinks: tables published by name, partitioned tables, dated snapshots and CSV exports.
 
 Every run writes to a folder of its own. Only when that is complete, one row in the
 table's list of runs makes it the current one. A failed run leaves the
@@ -22,10 +22,16 @@ RUNS_SCHEMA = "folder string, as_of date, finished long"
 CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a session view so SQL users can query the dataset by name."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_table(df: DataFrame, path: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Store ``df`` at ``path`` and make it known as ``name`` in Spark's catalog; returns the name.
+
+    Any session that shares the catalog can read it by that name (see ``Warehouse``). Publishing
+    again moves the name to the new files once they are complete.
+    """
+    folder = _write_run(df, path, partition_by, None)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}`")
+    return name
 
 
 def store_step(df: DataFrame, name: str) -> DataFrame:
@@ -39,12 +45,20 @@ def store_step(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_run(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] | None, as_of: dt.date | None) -> str:
-    folder = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(folder)
-    run = df.sparkSession.createDataFrame([(folder, as_of, time.time_ns())], RUNS_SCHEMA)
+def _write(df: DataFrame, folder: str, partition_by: list[str] | tuple[str, ...] | None) -> None:
+    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(folder)
+
+
+def _commit(spark: SparkSession, path: str, folder: str, as_of: dt.date | None) -> None:
+    """Make the complete run in ``folder`` the current one at ``path``."""
+    run = spark.createDataFrame([(folder, as_of, time.time_ns())], RUNS_SCHEMA)
     run.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/runs")
+
+
+def _write_run(df: DataFrame, path: str, partition_by: list[str] | None, as_of: dt.date | None) -> str:
+    folder = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    _write(df, folder, partition_by)
+    _commit(df.sparkSession, path, folder, as_of)
     return folder
 
 
@@ -54,28 +68,36 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
-def read_current(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
-    """The newest complete run at ``path``, of the snapshot ``as_of`` if given."""
+def read_current(spark: SparkSession, path: str, as_of: dt.date | None = None, table: str = "") -> DataFrame:
+    """The newest complete run at ``path``, of the snapshot ``as_of`` if given, and of one ``table`` of several."""
     runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{path.rstrip('/')}/runs").where(F.col("as_of").eqNullSafe(F.lit(as_of).cast("date")))
     newest = runs.agg(F.max_by("folder", "finished")).first()[0]
     if newest is None:
         raise FileNotFoundError(f"no complete run at {path} for {as_of}")
-    return spark.read.parquet(newest)
+    return spark.read.parquet(f"{newest}/{table}".rstrip("/"))
 
 
-def refresh_dataset(
-    df: DataFrame,
+def refresh_datasets(
+    datasets: dict[str, DataFrame],
     path: str,
     as_of: dt.date,
     partition_by: tuple[str, ...] = ("fiscal_year",),
-) -> DataFrame:
-    """Store a full snapshot of a dataset under ``as_of`` and return that snapshot.
+) -> dict[str, DataFrame]:
+    """Store full snapshots of several datasets under ``as_of`` and return them read back.
 
-    A rerun for the same date becomes that date's snapshot once it is complete; other dates stay
-    as they are. ``read_current`` reads a date's snapshot.
+    One record makes all of them current at once, after the last is complete: readers never see a new dataset
+    beside an old one, and a run that fails on the way changes nothing. A rerun for the same date replaces that
+    date's snapshot; other dates stay as they are. ``read_current`` reads a dataset of a date's snapshot.
     """
-    folder = _write_run(df, path, partition_by, as_of)
-    return df.sparkSession.read.parquet(folder).select(*df.columns, F.lit(as_of).alias("as_of"))
+    folder = f"{path.rstrip('/')}/data/{uuid.uuid4().hex}"
+    for name, df in datasets.items():
+        _write(df, f"{folder}/{name}", partition_by)
+        spark = df.sparkSession
+    _commit(spark, path, folder, as_of)
+    return {
+        name: spark.read.parquet(f"{folder}/{name}").select(*df.columns, F.lit(as_of).alias("as_of"))
+        for name, df in datasets.items()
+    }
 
 
 def export_report(df: DataFrame, path: str) -> str:

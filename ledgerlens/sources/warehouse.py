@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from ledgerlens.sources.schemas import TABLE_SCHEMAS
 
 OUTPUT_DIR_CONF = "ledgerlens.output.dir"
+CATALOG = "catalog:"
 
 
 def scan_table(
@@ -23,17 +24,22 @@ def scan_table(
 ) -> DataFrame:
     """Read table ``name`` stored as ``{base_dir}/{name}.{fmt}`` with its declared schema.
 
+    A ``base_dir`` of ``catalog:`` and a prefix names tables of Spark's catalog instead: with ``catalog:books.``
+    the ledger is the table ``books.gl_entries``. Its columns are matched by name.
+
     The schema is never inferred: a file whose physical types disagree with
     the declaration fails at the scan. Filters and projections applied later
     are pushed into the parquet reader by Catalyst.
     """
     declared = schema if schema is not None else TABLE_SCHEMAS[name]
+    if base_dir.startswith(CATALOG):
+        return spark.table(base_dir.removeprefix(CATALOG) + name).to(declared)
     reader = spark.read.schema(declared).options(**options)
     return reader.format(fmt).load(f"{base_dir.rstrip('/')}/{name}.{fmt}")
 
 
 class Warehouse:
-    """Lazy access to the tables of one warehouse folder.
+    """Lazy access to the tables of one warehouse folder or catalog (see ``scan_table``).
 
     ``wh.gl_entries`` reads ``gl_entries`` once per ``Warehouse`` and returns
     the same DataFrame afterwards, so a job that uses a table twice plans one

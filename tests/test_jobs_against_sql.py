@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_bag, data_dir, duck_connection, duck_rows, spark_rows
-from ledgerlens.plans import catalog, data_quality, datasets, finance_reports, ledger, risk_operations, security, validation
+from ledgerlens.plans import catalog, data_quality, datasets, finance_reports, ledger, risk_operations, security, statements, user_access, validation
 from ledgerlens.streaming import ledger_load
 
 JOBS = {
@@ -94,6 +94,13 @@ JOBS = {
     "normalized_presentation_names": (
         catalog.normalized_presentation_names, catalog.NORMALIZED_PRESENTATION_NAMES_SQL),
     "presentation_column_listing": (catalog.presentation_column_listing, catalog.PRESENTATION_COLUMN_LISTING_SQL),
+    "user_secured_finance": (user_access.user_secured_finance, user_access.USER_SECURED_FINANCE_SQL),
+    "user_permitted_rows": (user_access.user_permitted_rows, user_access.USER_PERMITTED_ROWS_SQL),
+    "user_access_parity": (user_access.user_access_parity, user_access.USER_ACCESS_PARITY_SQL),
+    "account_statement": (statements.account_statement, statements.ACCOUNT_STATEMENT_SQL),
+    "finance_refresh_delta": (statements.finance_refresh_delta, statements.FINANCE_REFRESH_DELTA_SQL),
+    "dataset_dictionary": (datasets.dataset_dictionary, datasets.DATASET_DICTIONARY_SQL),
+    "product_quality_vs_line": (risk_operations.product_quality_vs_line, risk_operations.PRODUCT_QUALITY_VS_LINE_SQL),
     "duplicate_ledger_deliveries": (
         data_quality.duplicate_ledger_deliveries, data_quality.DUPLICATE_LEDGER_DELIVERIES_SQL),
     "ledger_load_delay": (data_quality.ledger_load_delay, data_quality.LEDGER_LOAD_DELAY_SQL),

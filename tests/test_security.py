@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from frames import data_dir
 from ledgerlens.operators import security as S
 from ledgerlens.plans import security as plans
+from ledgerlens.plans import user_access
 from ledgerlens.sources import schemas
 
 
@@ -125,3 +128,70 @@ def test_a_hidden_dimension_row_hides_its_facts(spark):
     divisions = spark.createDataFrame([(1, "EMEA"), (1, "EMEA"), (2, "APAC"), (7, None)], "division_id int, region string")
     seen = S.secure_fact(lines, divisions, "division_id", S.region_predicate("Finance_EMEA"))
     assert sorted(r["journal_id"] for r in seen.collect()) == ["j1", "j5"]
+
+
+def test_rows_are_compared_as_bags_after_their_checksums(spark):
+    rows = spark.range(5000).select(F.col("id").cast("string").alias("k"), F.when(F.col("id") % 3 == 0, "x").alias("v"))
+    changed = rows.withColumn("v", F.when(F.col("k") == "42", "y").otherwise(F.col("v")))
+
+    def difference(a, b):
+        return [tuple(r) for r in S.bag_difference(a, b, ["k", "v"]).collect()]
+
+    assert difference(rows, rows.repartition(7)) == []
+    assert difference(rows, changed) == [("all", 1, 1)]
+    assert difference(rows.unionByName(rows.limit(10)), rows) == [("all", 10, 0)]
+    swapped = rows.where("k = '3'").select(F.col("v").alias("k"), F.col("k").alias("v"))
+    assert difference(rows.where("k = '3'"), swapped) == [("all", 1, 1)]
+    nulls = spark.createDataFrame([(None, "a"), ("a", None)], "k string, v string")
+    assert difference(nulls.where("k IS NULL"), nulls.where("v IS NULL")) == [("all", 1, 1)]
+
+
+@pytest.fixture()
+def small_warehouse(spark):
+    """Made-up grants and ledger lines of three regions, with running totals that would give hidden lines away."""
+    def line(i, division, net):
+        return (i, dt.date(2024, 1, 1), 20240101, 1, "4000", 1, division, net, Decimal(0), net, "GL", "B", False, False, None, None, "", dt.datetime(2024, 2, 1))
+
+    gl = [line("a", 1, Decimal(1)), line("b", 2, Decimal(10)), line("c", 1, Decimal(100)), line("d", 3, Decimal(1000)), line("e", 4, Decimal(5))]
+    divisions = [(1, "North", "EMEA"), (2, "South", "APAC"), (3, "West", "Latin America"), (4, "None", None)]
+    users = [
+        ("two@corp.test", "Finance_EMEA", "EMEA", 1), ("two@corp.test", None, "APAC", 1), ("two@corp.test", "Finance_EMEA", "EMEA", 1),
+        ("one@corp.test", "Finance_APAC", "Latin America", 1), ("all@corp.test", "Finance_Global", None, 1), ("none@corp.test", None, None, 1),
+        ("gone@corp.test", "Finance_Global", "EMEA", 0), ("plant@corp.test", "Operations_Plant", None, 1), ("plant@corp.test", "Risk_ReadOnly", None, 1),
+    ]
+    facilities = [(1, "A", "Plant", "plant@corp.test"), (2, "B", "Plant", "plant@corp.test"), (3, "C", "Plant", None)]
+    ops = [(f"o{f}", "quality", dt.date(2024, 1, 1), 20240101, 1, f, 1, 1, None, Decimal(f), "done", None, 0) for f in (1, 2, 3)]
+    risks = [(f"r{s}", dt.date(2024, 1, 1), 20240101, 1, "Credit", None, s, None, Decimal(7), "Open", None, dt.datetime(2024, 1, 2)) for s in ("High", "Low", "high")]
+    return SimpleNamespace(
+        gl_entries=spark.createDataFrame(gl, schemas.GL_ENTRIES),
+        accounts=spark.createDataFrame([(1, "4000", "Sales", "Revenue", None)], schemas.ACCOUNTS),
+        cost_centers=spark.createDataFrame([(1, "C", None, "F")], schemas.COST_CENTERS),
+        divisions=spark.createDataFrame(divisions, schemas.DIVISIONS),
+        budget_lines=spark.createDataFrame([], schemas.BUDGET_LINES),
+        products=spark.createDataFrame([(1, "Pump", None)], schemas.PRODUCTS),
+        facilities=spark.createDataFrame(facilities, schemas.FACILITIES),
+        operations_log=spark.createDataFrame(ops, schemas.OPERATIONS_LOG),
+        risk_events=spark.createDataFrame(risks, schemas.RISK_EVENTS),
+        user_grants=spark.createDataFrame([(1, u, u, a, g, r, None) for u, g, r, a in users], schemas.USER_GRANTS),
+    )
+
+
+def test_totals_of_one_user_hold_no_hidden_line(small_warehouse):
+    def seen(user):
+        rows = user_access.secured_finance(small_warehouse, user).orderBy("journal_id").collect()
+        return [(r["journal_id"], r["net_amount_prior_month"], r["net_amount_ytd"]) for r in rows]
+
+    assert S.with_most(small_warehouse.user_grants, "region") == "two@corp.test"
+    assert seen("two@corp.test") == [("a", None, 1), ("b", 1, 11), ("c", 10, 111)]
+    assert seen("one@corp.test") == [("d", None, 1000)]
+    assert seen("all@corp.test") == seen("gone@corp.test") == seen("stranger@corp.test") == seen(None) == []
+
+
+def test_permitted_rows_follow_the_roles_of_each_dataset(small_warehouse):
+    def seen(user):
+        return sorted(r["row_id"] for r in user_access.permitted_rows(small_warehouse, user).collect())
+
+    assert seen("two@corp.test") == ["a", "c"]
+    assert seen("all@corp.test") == ["a", "b", "c", "d", "e"]
+    assert seen("plant@corp.test") == ["o1", "o2", "rHigh"]  # one mailbox of two plants
+    assert seen("none@corp.test") == seen("gone@corp.test") == seen(None) == []

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from frames import data_dir
 from ledgerlens.operators import datasets as D
-from ledgerlens.sources import Warehouse, read_export, export_report, refresh_dataset
+from ledgerlens.plans import ledger
+from ledgerlens.sources import Warehouse, read_export, export_report, publish_table, refresh_datasets
 from ledgerlens.sources.sinks import read_current
 from ledgerlens.sources.schemas import GL_ENTRIES
 from ledgerlens.streaming.ledger_load import (
@@ -85,20 +86,21 @@ def test_snapshot_rerun_replaces_and_keeps_other_dates(spark, scratch_dir):
     wh = Warehouse(spark, data_dir("sf0.001"))
     risk = D.risk_from(wh)
     path = os.path.join(scratch_dir, "risk_snapshots")
-    first = refresh_dataset(risk, path, dt.date(2025, 1, 1)).count()
-    refresh_dataset(risk, path, dt.date(2025, 1, 2))
-    again = refresh_dataset(risk, path, dt.date(2025, 1, 1)).count()
+    first = refresh_datasets({"risk": risk}, path, dt.date(2025, 1, 1))["risk"].count()
+    refresh_datasets({"risk": risk}, path, dt.date(2025, 1, 2))["risk"]
+    again = refresh_datasets({"risk": risk}, path, dt.date(2025, 1, 1))["risk"].count()
     assert first == again == risk.count()
-    assert read_current(spark, path, dt.date(2025, 1, 2)).count() == risk.count()
+    assert read_current(spark, path, dt.date(2025, 1, 2), "risk").count() == risk.count()
 
 
 def test_a_failed_rerun_leaves_the_earlier_snapshot(spark, scratch_dir):
     good = spark.range(10).withColumn("fiscal_year", F.lit(2024))
-    refresh_dataset(good, scratch_dir, dt.date(2025, 1, 1))
+    refresh_datasets({"first": good, "second": good}, scratch_dir, dt.date(2025, 1, 1))
     with pytest.raises(Exception, match="broken on purpose"):
         broken = good.withColumn("id", F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("broken on purpose")).cast("long")))
-        refresh_dataset(broken, scratch_dir, dt.date(2025, 1, 1))
-    assert read_current(spark, scratch_dir, dt.date(2025, 1, 1)).count() == 10
+        refresh_datasets({"first": good.limit(3), "second": broken}, scratch_dir, dt.date(2025, 1, 1))
+    # The first dataset was complete, but it doesn't become current without the second.
+    assert [read_current(spark, scratch_dir, dt.date(2025, 1, 1), name).count() for name in ("first", "second")] == [10, 10]
 
 
 def test_a_corrected_line_replaces_the_stored_one(spark):
@@ -121,7 +123,26 @@ def test_snapshot_rerun_drops_years_the_new_data_lacks(spark, scratch_dir):
     risk = D.risk_from(Warehouse(spark, data_dir("sf0.001")))
     path = os.path.join(scratch_dir, "risk_snapshots")
     day = dt.date(2025, 1, 1)
-    refresh_dataset(risk, path, day)
+    refresh_datasets({"risk": risk}, path, day)["risk"]
     latest = risk.agg(F.max("fiscal_year")).collect()[0][0]
-    again = refresh_dataset(risk.where(F.col("fiscal_year") == latest), path, day)
+    again = refresh_datasets({"risk": risk.where(F.col("fiscal_year") == latest)}, path, day)["risk"]
     assert {r[0] for r in again.select("fiscal_year").distinct().collect()} == {latest}
+
+
+def test_jobs_read_a_catalog_as_they_read_a_folder(spark):
+    base = data_dir("sf0.001")
+    for name in ("gl_entries", "accounts", "cost_centers", "divisions"):
+        # Columns in another order, and one too many, as a catalog table may have them.
+        table = spark.read.parquet(f"{base}/{name}.parquet")
+        table.select(F.lit(1).alias("extra"), *reversed(table.columns)).createOrReplaceTempView(f"books_{name}")
+    from_folder, from_catalog = (ledger.trial_balance(spark, source) for source in (base, "catalog:books_"))
+    assert from_folder.count() > 100 and from_folder.exceptAll(from_catalog).count() == from_catalog.exceptAll(from_folder).count() == 0
+
+
+def test_a_published_name_moves_to_the_newest_complete_table(spark, scratch_dir):
+    rows = spark.range(5).select(F.col("id").cast("int").alias("id"), F.lit("2024").alias("year"))
+    assert publish_table(rows, scratch_dir, "newest_rows", ["year"]) == "newest_rows"
+    published = spark.table("newest_rows")
+    assert published.dtypes == rows.dtypes and published.count() == 5
+    publish_table(rows.limit(2), scratch_dir, "newest_rows", ["year"])
+    assert spark.table("newest_rows").count() == 2
