@@ -108,15 +108,16 @@ def normalized_names(column_map: DataFrame, extra_chars: str = "") -> DataFrame:
     )
 
 
-def column_mapping_for(column_map: DataFrame, subject_area: str) -> dict[str, str]:
+def column_mapping_for(column_map: DataFrame, subject_area: str, columns: list[str] | None = None) -> dict[str, str]:
     """Presentation column -> dataset column for one subject area, from the column map.
 
+    With ``columns`` only those presentation columns count, as an extract seldom holds all of an area.
     Placeholders are skipped (see ``column_renames``). The result is a rename
     map of column names, so it is small by nature and read to the driver; a
     conflicting map raises instead of renaming two columns onto one.
     """
     rows = (
-        column_renames(column_map)
+        column_renames(column_map if columns is None else column_map.where(F.col("presentation_column").isin(columns)))
         .where(F.col("subject_area") == F.lit(subject_area))
         .select("presentation_column", "target_column", "conflict")
         .collect()
@@ -140,6 +141,11 @@ def apply_column_mapping(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(t) for c, t in zip(df.columns, targets)])
 
 
+def map_report_columns(extract: DataFrame, column_map: DataFrame, subject_area: str) -> DataFrame:
+    """A report extract of one subject area with the dataset's column names; columns that the map doesn't know stay as they are."""
+    return apply_column_mapping(extract, column_mapping_for(column_map, subject_area, extract.columns))
+
+
 def normalize_column_names(df: DataFrame, extra_chars: str = "") -> DataFrame:
     """Lower-case every column name and replace spaces and '/' (plus ``extra_chars``) with '_'."""
     chars = " /" + extra_chars

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -9,6 +11,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ledgerlens.functions.rules import classify_subject_area
 from ledgerlens.operators import catalog as C
 from ledgerlens.operators import inventory as I
+from ledgerlens.operators.profile import logical_sources_of, read_physical_model
+from ledgerlens.plans.datasets import DATASET_DICTIONARY_SQL, PUBLISHED, column_counts
+from ledgerlens.sources.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.sinks import export_report, read_export
 from ledgerlens.sources.warehouse import Warehouse, output_path
 
@@ -145,29 +150,71 @@ def presentation_column_listing(spark: SparkSession, base_dir: str) -> DataFrame
     return C.presentation_columns(Warehouse(spark, base_dir).column_map)
 
 
-def physical_column_listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Physical columns of the legacy model with type, nullability and connection."""
+#: Tables whose schemas and data the model listings read, and the fact tables among them.
+MODEL_TABLES = (
+    "accounts", "budget_lines", "column_map", "cost_centers", "divisions", "facilities", "gl_entries", "operations_log",
+    "products", "report_inventory", "risk_events", "user_grants",
+)
+FACT_TABLES = ("budget_lines", "gl_entries", "operations_log", "risk_events")
+
+
+def _model_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     wh = Warehouse(spark, base_dir)
-    return C.physical_columns(wh.physical_tables, wh.physical_columns)
+    return {name: wh.table(name) for name in MODEL_TABLES}
+
+
+def physical_column_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each column of the warehouse's tables with its type, and whether it holds NULLs."""
+    return C.physical_columns(*read_physical_model(_model_tables(spark, base_dir), "warehouse", "parquet"))
 
 
 def logical_source_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Legacy logical tables mapped to physical sources with join and aggregation rules."""
-    return C.logical_sources(Warehouse(spark, base_dir).logical_table_sources)
+    """The tables behind each fact table, found by the ids that they share."""
+    return C.logical_sources(logical_sources_of(_model_tables(spark, base_dir), list(FACT_TABLES)))
 
 
-def join_path_listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declared physical joins of the legacy model with type, expression and cardinality."""
-    return C.join_paths(Warehouse(spark, base_dir).physical_joins)
+PHYSICAL_COLUMN_LISTING_SQL = "\nUNION ALL ".join(
+    f"""SELECT 'warehouse' AS schema_name, '{name}' AS table_name, '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
+  coalesce(bool_or({field.name} IS NULL), false) AS nullable, 'parquet' AS connection_pool, {place} AS ordinal_position FROM {name}"""
+    for name in MODEL_TABLES for place, field in enumerate(TABLE_SCHEMAS[name].fields, 1)
+)
 
 
-def active_security_filters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active data-level security filters of the legacy catalog with their group."""
-    wh = Warehouse(spark, base_dir)
-    return C.active_security_filters(wh.security_filters, wh.security_groups)
+LEGACY_COLUMN_COVERAGE_SQL = f"""WITH served AS ({DATASET_DICTIONARY_SQL}),
+wanted AS (SELECT DISTINCT subject_area, presentation_column, data_type, target_dataset, target_column FROM column_map)
+SELECT w.*, CASE
+    WHEN w.target_dataset IS NULL OR w.target_column IS NULL THEN 'no_target'
+    WHEN starts_with(w.target_column, '(') THEN 'placeholder'
+    WHEN s.column_name IS NULL THEN 'missing'
+    WHEN NOT coalesce(CASE w.data_type WHEN 'VARCHAR' THEN s.data_type = 'string' WHEN 'DATE' THEN s.data_type = 'date'
+      WHEN 'INTEGER' THEN s.data_type IN ('int', 'bigint') WHEN 'DECIMAL' THEN s.data_type LIKE 'decimal%' OR s.data_type = 'double' END, false) THEN 'wrong_type'
+    WHEN s.filled_rows = 0 THEN 'empty' ELSE 'served' END AS result,
+  CASE WHEN NOT starts_with(w.target_column, '(') THEN s.filled_rows END AS filled_rows
+FROM wanted w LEFT JOIN served s ON s.dataset = w.target_dataset AND s.column_name = w.target_column"""
 
 
-def session_variable_listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Legacy login queries with their variables and defaults, in execution order."""
+def legacy_column_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each legacy report column, whether the datasets serve it: column present, type fitting, values filled."""
     wh = Warehouse(spark, base_dir)
-    return C.session_variables(wh.init_blocks, wh.init_variables)
+    served = reduce(DataFrame.unionByName, [
+        column_counts(build(wh).select(*columns)).select(F.lit(label).alias("target_dataset"), F.col("column_name").alias("target_column"), F.col("data_type").alias("served_type"), "filled_rows")
+        for label, (build, columns) in PUBLISHED.items()
+    ])
+    wanted = wh.column_map.select("subject_area", "presentation_column", "data_type", "target_dataset", "target_column").distinct()
+    kind, served_type = F.col("data_type"), F.col("served_type")
+    fits = (
+        ((kind == "VARCHAR") & (served_type == "string")) | ((kind == "DATE") & (served_type == "date"))
+        | ((kind == "INTEGER") & served_type.isin("int", "bigint"))
+        | ((kind == "DECIMAL") & (served_type.startswith("decimal") | (served_type == "double")))
+    )
+    result = (
+        F.when(F.col("target_dataset").isNull() | F.col("target_column").isNull(), "no_target")
+        .when(F.col("target_column").startswith("("), "placeholder")
+        .when(served_type.isNull(), "missing")
+        .when(~F.coalesce(fits, F.lit(False)), "wrong_type")
+        .when(F.col("filled_rows") == 0, "empty")
+        .otherwise("served")
+    )
+    return wanted.join(served, ["target_dataset", "target_column"], "left").select(
+        "subject_area", "presentation_column", "data_type", "target_dataset", "target_column", result.alias("result"), "filled_rows"
+    )

@@ -112,27 +112,29 @@ def publish_datasets(spark: SparkSession, base_dir: str) -> dict[str, str]:
     }
 
 
-def column_fill(df: DataFrame) -> DataFrame:
-    """(column_name, position, data_type, row_count, filled_rows, distinct_values) for each column of ``df``.
-
-    Values are first counted per column and value, so a value that fills half a column is added up where it is
-    read. Floating-point columns have no number of distinct values. An empty table has zeros.
-    """
+def column_counts(df: DataFrame) -> DataFrame:
+    """(column_name, position, data_type, row_count, filled_rows) for each column of ``df``; zeros if it is empty."""
     columns = list(enumerate(df.schema.fields, 1))
-    exact = [(i, f) for i, f in columns if f.dataType.typeName() not in ("double", "float")]
     totals = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(f.name) for _, f in columns]).alias("filled"))
-    values = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.col(f.name).cast("string").alias("value")) for i, f in exact])).alias("v"))
-    distinct = values.select("v.*").where("value IS NOT NULL").distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
-    listed = totals.select("row_count", F.inline(F.arrays_zip(
+    return totals.select("row_count", F.inline(F.arrays_zip(
         F.array(*[F.lit(f.name) for _, f in columns]).alias("column_name"),
         F.array(*[F.lit(i) for i, _ in columns]).alias("position"),
         F.array(*[F.lit(f.dataType.simpleString()) for _, f in columns]).alias("data_type"),
         F.col("filled").alias("filled_rows"),
-    )))
-    is_exact = F.col("position").isin([i for i, _ in exact])
-    return listed.join(distinct, "position", "left").select(
-        "column_name", "position", "data_type", "row_count", "filled_rows",
-        F.when(is_exact, F.coalesce("distinct_values", F.lit(0))).cast("bigint").alias("distinct_values"),
+    ))).select("column_name", "position", "data_type", "row_count", "filled_rows")
+
+
+def column_fill(df: DataFrame) -> DataFrame:
+    """``column_counts`` with ``distinct_values``, the number of different values; floating-point columns have none.
+
+    Values are first made distinct per column where they are read, so a value that fills half a column is shuffled once per task.
+    """
+    exact = [(i, f.name) for i, f in enumerate(df.schema.fields, 1) if f.dataType.typeName() not in ("double", "float")]
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in exact])))
+    distinct = values.where("value IS NOT NULL").distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
+    counted = F.when(F.col("position").isin([i for i, _ in exact]), F.coalesce("distinct_values", F.lit(0)))
+    return column_counts(df).join(distinct, "position", "left").select(
+        "column_name", "position", "data_type", "row_count", "filled_rows", counted.cast("bigint").alias("distinct_values")
     )
 
 

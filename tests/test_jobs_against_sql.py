@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_bag, data_dir, duck_connection, duck_rows, spark_rows
-from ledgerlens.plans import catalog, data_quality, datasets, finance_reports, ledger, risk_operations, security, statements, user_access, validation
+from ledgerlens.plans import (
+    catalog, data_quality, datasets, finance_reports, ledger, report_checks, risk_operations, security, statements, user_access, validation,
+)
 from ledgerlens.streaming import ledger_load
 
 JOBS = {
@@ -94,6 +96,9 @@ JOBS = {
     "normalized_presentation_names": (
         catalog.normalized_presentation_names, catalog.NORMALIZED_PRESENTATION_NAMES_SQL),
     "presentation_column_listing": (catalog.presentation_column_listing, catalog.PRESENTATION_COLUMN_LISTING_SQL),
+    "physical_column_listing": (catalog.physical_column_listing, catalog.PHYSICAL_COLUMN_LISTING_SQL),
+    "legacy_column_coverage": (catalog.legacy_column_coverage, catalog.LEGACY_COLUMN_COVERAGE_SQL),
+    "report_reconciliation": (report_checks.report_reconciliation, report_checks.REPORT_RECONCILIATION_SQL),
     "user_secured_finance": (user_access.user_secured_finance, user_access.USER_SECURED_FINANCE_SQL),
     "user_permitted_rows": (user_access.user_permitted_rows, user_access.USER_PERMITTED_ROWS_SQL),
     "user_access_parity": (user_access.user_access_parity, user_access.USER_ACCESS_PARITY_SQL),
