@@ -2,18 +2,17 @@
 
 Ledger lines land as parquet files in a landing folder, in load order. The
 stream picks up new files as they arrive (oldest first, a bounded number per
-micro-batch) and appends them to the ledger table through the exactly-once file
-sink.
+micro-batch) and upserts them into the ledger table, which holds one row for each journal id.
 
-- Re-delivered lines: every delivery is kept, and the current ledger has the
-  newest one of each journal id (by ``loaded_at``). A corrected line so replaces the line
-  it corrects, and a copy adds nothing.
+- The table lies in buckets by journal id. A batch reads and rewrites only the buckets that its lines fall into;
+  the others keep their files. The new buckets count once a small record of them is written, all together.
+- Re-delivered lines: the newest delivery of a journal id stays (by ``loaded_at``). A corrected line so replaces
+  the line it corrects, and a copy adds nothing.
 - Late lines: there is no watermark, so a line is accepted however long after
   its posting date it arrives.
-- Restarts: the checkpoint records which files each batch read; the sink's log records which batches committed. A
-  restarted query resumes after the last committed batch without losing or
-  doubling rows.
-- No state: the stream only appends, so its memory does not grow with the ledger.
+- Restarts: the checkpoint records which files each batch read. A batch that was interrupted runs again, and upserting
+  lines a second time changes nothing.
+- No state: the stream's memory does not grow with the ledger.
 - Replaced files: ``run_ledger_load`` knows a file by its path, size and modification time. The lines of each new
   version are first copied into files of their own, since a stream reads no path twice. The stream itself
   (``ledger_stream``) knows files by path alone.
@@ -21,11 +20,14 @@ sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.schemas import GL_ENTRIES
+from ledgerlens.sources.sinks import store_step
 from ledgerlens.sources.warehouse import output_path
 
 #: A file as it is now: one that is replaced has another size or modification time.
@@ -33,6 +35,11 @@ FILE_VERSION = (
     "concat_ws('|', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
 )
 
+#: Buckets of a new ledger table. A load rewrites at least one of them, so a large table should have more.
+BUCKETS = 64
+#: What the buckets of a table are: the folder that each has had since a batch.
+BUCKET_SCHEMA = "batch long, bucket int, buckets int, folder string"
+
 #: A stream passes over files that are older than its newest file by more than this (100 years: none).
 MAX_FILE_AGE = "36500d"
 
@@ -48,11 +55,11 @@ def land_deliveries(spark: SparkSession, landing_dir: str, landed_dir: str, file
     spark.createDataFrame([], "version string").write.mode("ignore").parquet(files_dir)
     files = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern).load(landing_dir)
     landed = spark.read.schema("version string").parquet(files_dir)
-    new = files.select(F.expr(FILE_VERSION).alias("version")).subtract(landed).collect()
-    if new:
+    new = store_step(files.select(F.expr(FILE_VERSION).alias("version")).subtract(landed), "new-files")
+    if not new.isEmpty():
         lines = spark.read.schema(GL_ENTRIES).option("pathGlobFilter", file_pattern).parquet(landing_dir)
-        lines.where(F.expr(FILE_VERSION).isin([r["version"] for r in new])).write.mode("append").parquet(lines_dir)
-        spark.createDataFrame(new, "version string").coalesce(1).write.mode("append").parquet(files_dir)
+        lines.withColumn("version", F.expr(FILE_VERSION)).join(new, "version", "left_semi").select(*lines.columns).write.mode("append").parquet(lines_dir)
+        new.coalesce(1).write.mode("append").parquet(files_dir)
     return lines_dir
 
 
@@ -76,12 +83,41 @@ def current_ledger(lines: DataFrame) -> DataFrame:
     return lines.groupBy("journal_id").agg(newest).select("journal_id", "line.*").select(*lines.columns)
 
 
+def _bucket_folders(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current folder of each bucket; as many rows as the table has buckets."""
+    records = spark.read.schema(BUCKET_SCHEMA).parquet(f"{target_dir}/records")
+    return records.groupBy("bucket").agg(F.max(F.struct("batch", "folder", "buckets")).alias("now")).select("bucket", "now.*")
+
+
+def upsert_lines(lines: DataFrame, target_dir: str, batch: int, buckets: int = BUCKETS) -> None:
+    """Merge ``lines`` into the ledger table at ``target_dir``; ``batch`` numbers rise from call to call.
+
+    ``buckets`` counts for a new table only.
+    """
+    spark = lines.sparkSession
+    spark.createDataFrame([], BUCKET_SCHEMA).write.mode("ignore").parquet(f"{target_dir}/records")
+    folders = {r["bucket"]: r for r in _bucket_folders(spark, target_dir).collect()}
+    buckets = next(iter(folders.values()))["buckets"] if folders else buckets
+    bucket = F.pmod(F.hash("journal_id"), F.lit(buckets)).alias("bucket")
+    touched = [r["bucket"] for r in lines.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    known = [f"{folders[b]['folder']}/bucket={b}" for b in touched if b in folders]
+    merged = lines.unionByName(spark.read.schema(GL_ENTRIES).parquet(*known)) if known else lines
+    folder = f"{target_dir}/data/{uuid.uuid4().hex}"
+    # Rows of a bucket go to few tasks, so that it has few files, but a large one is split among several.
+    current_ledger(merged).select("*", bucket).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+    record = spark.createDataFrame([(batch, b, buckets, folder) for b in touched], BUCKET_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{target_dir}/records")
+
+
 def start_ledger_load(
     lines: DataFrame,
     target_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start upserting ``lines`` into the ledger table at ``target_dir``.
 
@@ -89,11 +125,8 @@ def start_ledger_load(
     scheduled incremental run); otherwise the query keeps running with the
     given ``processing_time`` trigger.
     """
-    writer = (
-        lines.writeStream.format("parquet")
-        .option("path", target_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, number: upsert_lines(batch, target_dir, number, buckets)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -103,8 +136,9 @@ def start_ledger_load(
 
 
 def read_ledger_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current ledger; the sink's commit log hides files of uncommitted batches."""
-    return current_ledger(spark.read.schema(GL_ENTRIES).parquet(target_dir))
+    """The ledger table: one row for each journal id."""
+    folders = [f"{r['folder']}/bucket={r['bucket']}" for r in _bucket_folders(spark, target_dir).collect()]
+    return spark.read.schema(GL_ENTRIES).parquet(*folders) if folders else spark.createDataFrame([], GL_ENTRIES)
 
 
 def load_locations(spark: SparkSession, source: str) -> tuple[str, str]:
@@ -113,7 +147,7 @@ def load_locations(spark: SparkSession, source: str) -> tuple[str, str]:
     Each source gets its own pair, so two landing folders never share a
     checkpoint.
     """
-    return output_path(spark, "ledger_current", source), output_path(spark, "checkpoints/ledger_current", source)
+    return output_path(spark, "ledger_table", source), output_path(spark, "checkpoints/ledger_table", source)
 
 
 def run_ledger_load(

@@ -15,7 +15,7 @@ from ledgerlens.sources import Warehouse, read_export, export_report, publish_ta
 from ledgerlens.sources.sinks import read_current
 from ledgerlens.sources.schemas import GL_ENTRIES
 from ledgerlens.streaming.ledger_load import (
-    current_ledger, ledger_incremental_load, ledger_stream, read_ledger_table, start_ledger_load,
+    _bucket_folders, current_ledger, ledger_incremental_load, ledger_stream, read_ledger_table, start_ledger_load, upsert_lines,
 )
 
 
@@ -146,3 +146,19 @@ def test_a_published_name_moves_to_the_newest_complete_table(spark, scratch_dir)
     assert published.dtypes == rows.dtypes and published.count() == 5
     publish_table(rows.limit(2), scratch_dir, "newest_rows", ["year"])
     assert spark.table("newest_rows").count() == 2
+
+
+def test_a_load_rewrites_only_the_buckets_of_its_lines(spark, scratch_dir):
+    gl = Warehouse(spark, data_dir("sf0.001")).gl_entries.limit(200)
+    upsert_lines(gl, scratch_dir, 0, buckets=16)
+    before = {r["bucket"]: r["folder"] for r in _bucket_folders(spark, scratch_dir).collect()}
+    one = gl.orderBy("journal_id").limit(1)
+    corrected = one.withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1))).withColumn("description", F.lit("corrected"))
+    for batch in (1, 1, 2):  # an interrupted batch runs again under its number
+        upsert_lines(corrected, scratch_dir, batch)
+    upsert_lines(one, scratch_dir, 3)  # the older delivery arrives once more
+    after = {r["bucket"]: r["folder"] for r in _bucket_folders(spark, scratch_dir).collect()}
+    assert len(before) > 10 and len([b for b in before if before[b] != after[b]]) == 1
+    stored = read_ledger_table(spark, scratch_dir)
+    assert stored.count() == stored.select("journal_id").distinct().count() == gl.select("journal_id").distinct().count()
+    assert stored.where("description = 'corrected'").count() == 1
