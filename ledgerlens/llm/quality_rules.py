@@ -26,6 +26,8 @@ STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_symbol_runs", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals",
     "n_stutters", "n_distinct",
 )
+#: Words of a text among which different ones are counted.
+STRETCH = 500
 _OF_WORDS = ("n_words", "n_repeat_words", "n_stutters", "n_distinct")
 _OF_LINES = ("n_lines", "n_dup_lines")
 
@@ -77,7 +79,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text", keep: Iterable[str]
     n_repeat_words        words in 3-word windows that the text holds twice or more
     n_capitals            capitals A to Z
     n_stutters            words equal to the word before
-    n_distinct            different words
+    n_distinct            different words, counted anew every ``STRETCH`` words, since words recur in any long text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -86,7 +88,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text", keep: Iterable[str]
             F.size(words).alias("n_words"),
             _repeated_window_words(words).alias("n_repeat_words"),
             F.size(F.filter(words, lambda w, i: F.coalesce(w == F.get(words, i - 1), F.lit(False)))).alias("n_stutters"),
-            F.size(F.array_distinct(words)).alias("n_distinct"),
+            F.size(F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.floor(i / STRETCH))))).alias("n_distinct"),
         )
 
     def of_lines(lines):

@@ -156,7 +156,7 @@ def test_text_statistics(docs, no_docs, texts):
         covered = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(3)}
         lines = [line for line in text.split("\n") if WORD.search(line)]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"], r["n_dup_lines"], r["n_distinct"]) == (
-            len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)), len(set(words)),
+            len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)), len({(w, k // quality_rules.STRETCH) for k, w in enumerate(words)}),
         )
     assert quality_rules.judge_quality(quality_rules.text_statistics(no_docs)).count() == 0
 
