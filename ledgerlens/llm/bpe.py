@@ -5,7 +5,9 @@ each worker encodes a word once. All new words of a batch are merged together:
 their symbols lie in one flat array, every round finds the rank of each
 neighbouring pair by binary search over the sorted pair keys, and each word
 merges its lowest-ranked pair, at every place where it stands, until no known
-pair is left.
+pair is left. Long words, such as encoded data without blanks, would need thousands
+of such rounds. For them the places of each pair are kept by rank, and a
+round visits only the places of the lowest one.
 
 The tokenizer is read from its JSON file once, on Spark's driver, and sent to the workers
 as plain arrays; its size is that of the vocabulary.
@@ -13,6 +15,7 @@ as plain arrays; its size is that of the vocabulary.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator
 
@@ -28,6 +31,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_RANK = np.iinfo(np.int64).max
+#: Words of more bytes are merged with their places kept by rank.
+LONG_WORD = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -37,6 +42,16 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def _without_overlaps(places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places of one pair that merge; ``ends`` are those of its second symbols.
+
+    In a run of overlapping places ("aaa") every second one merges, from the left.
+    """
+    number = np.arange(len(places))
+    new_run = np.append(True, places[1:] != ends[:-1])[: len(places)]
+    return places[(number - np.maximum.accumulate(np.where(new_run, number, 0))) % 2 == 0]
+
+
 class BytePairCoder:
     """Encodes texts to token ids and back. Holds arrays only, so it can be sent to workers."""
 
@@ -74,6 +89,53 @@ class BytePairCoder:
     def __getstate__(self):
         return self.__dict__ | {"_known": {}}
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        """The rank of each pair of neighbours; ``NO_RANK`` for unknown pairs and those not ``joined`` in one word."""
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == keys) & joined, self.pair_ranks[at], NO_RANK)
+
+    def _merge_long_words(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is left of ``symbols`` when no known pair is, and the word of each; words don't share a pair."""
+        count = len(symbols)
+        symbols, owner = np.append(symbols, 0), np.append(word, -1)
+        after, before = np.arange(1, count + 2), np.arange(-1, count)
+        alive = np.ones(count + 1, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        lowest: list[int] = []
+
+        def file(places: np.ndarray) -> None:
+            """Keeps the places whose symbol forms a known pair with the next one, by rank."""
+            ranks = self._ranks(symbols[places], symbols[after[places]], owner[places] == owner[after[places]])
+            places, ranks = places[ranks < NO_RANK], ranks[ranks < NO_RANK]
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])[: len(ranks)])
+            for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ranks)]):
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heapq.heappush(lowest, rank)
+                waiting[rank].append(places[start:end])
+
+        file(np.arange(count))
+        while lowest:
+            rank = heapq.heappop(lowest)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[alive[places]]
+            ends = after[places]
+            right = self._ranks(symbols[places], symbols[ends], owner[places] == owner[ends]) == rank
+            places = places[right]
+            places = _without_overlaps(places, after[places])
+            ends = after[places]
+            symbols[places] = self.merged[rank]
+            alive[ends] = False
+            after[places] = after[ends]
+            before[after[places]] = places
+            earlier = before[places]
+            file(np.unique(np.concatenate([places, earlier[earlier >= 0]])))
+        left = np.flatnonzero(alive[:count])
+        return symbols[left], word[left]
+
     def _merge_words(self, words: list[str]) -> list[bytes]:
         """The token ids of each word, as the bytes of an int32 array."""
         raw = [w.encode() for w in words]
@@ -81,11 +143,14 @@ class BytePairCoder:
         symbols = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         word = np.repeat(np.arange(len(raw)), lengths)
         done_symbols, done_word = [], []
+        long = np.repeat(lengths > LONG_WORD, lengths)
+        if long.any():
+            merged = self._merge_long_words(symbols[long], word[long])
+            done_symbols.append(merged[0])
+            done_word.append(merged[1])
+            symbols, word = symbols[~long], word[~long]
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            ranks = np.where((self.pair_keys[at] == keys) & (word[:-1] == word[1:]), self.pair_ranks[at], NO_RANK)
-            ranks = np.append(ranks, NO_RANK)
+            ranks = np.append(self._ranks(symbols[:-1], symbols[1:], word[:-1] == word[1:]), NO_RANK)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.minimum.reduceat(ranks, starts)
             sizes = np.diff(np.append(starts, len(symbols)))
@@ -93,11 +158,8 @@ class BytePairCoder:
             done_symbols.append(symbols[~going])
             done_word.append(word[~going])
             hit = going & (ranks == np.repeat(lowest, sizes))
-            # In a run of overlapping hits ("aaa") every second one merges, from the left.
             places = np.flatnonzero(hit)
-            new_run = np.append(True, np.diff(places) != 1)[: len(places)]
-            run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(places)), 0))
-            places = places[(np.arange(len(places)) - run_start) % 2 == 0]
+            places = _without_overlaps(places, places + 1)
             symbols = symbols.copy()
             symbols[places] = self.merged[ranks[places]]
             going[places + 1] = False

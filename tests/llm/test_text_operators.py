@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -38,6 +39,18 @@ def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(docs, no_doc
     assert bpe.encode_documents(no_docs, coder).count() == 0
 
 
+def test_tokens_of_long_words_equal_the_tokenizers_library(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    dice = random.Random(3)
+    coder, reference = bpe.load_coder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    odd = ["a" * 501, "a" * 1000, "ab" * 700 + "b", "=" * 3000, " " * 900 + "x", "é" * 700]
+    texts = [*odd, "".join(dice.choices("ab", k=3000)), "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)), " ".join(["short", *odd])]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert coder.decode(ids) == text
+
+
 def test_licenses_are_found_on_one_line_and_wrapped(spark, no_docs):
     rows = [
         (1, "Some text\nReleased under the MIT License."),
