@@ -95,6 +95,35 @@ def test_a_licence_rule_joins_sentences_on_own_lines_and_wrapped_ones(spark):
     assert found[1]["license_sentences"] == ["gpl-free-software", "gpl-no-warranty"]
 
 
+def test_a_licence_is_named_with_its_version(spark):
+    """Titles, notices, tags and file headers; a general name gives way to the version, and near misses state nothing."""
+    gnu = " * This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without more."
+    bsd = [licenses.PASSAGES[k] for k in ("bsd-permission", "bsd-source", "bsd-binary")]
+    cases = [
+        ("\n      GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n Copyright", ["GPL-2.0"]),
+        ("\n   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0"]),
+        ("MOZILLA PUBLIC LICENSE\n  Version 1.1\n\n  ----\nyou may not use this file except in compliance with the License. You may obtain a copy of the License at", ["MPL-1.1"]),
+        ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions", ["MPL-2.0"]),
+        ("Legal Code\n\nCC0 1.0 Universal\n\n  text", ["CC0-1.0"]),
+        (gnu.format(";", "General Public License", ";", "2"), ["GPL-2.0"]),
+        (gnu.format(":", "General Public License", ",", "3"), ["GPL-3.0"]),
+        (gnu.format(":", "Affero General Public License", ",", "3"), ["AGPL-3.0"]),
+        ("{}:\n1. {}.\n2. {}.".format(*bsd), ["BSD"]),
+        ("{}:\n1. {}.\n2. {}.\n3. {}.".format(*bsd, licenses.PASSAGES["bsd-endorsement"][1]), ["BSD-3-Clause"]),
+        ("Licensed under the MIT License (see LICENSE).", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", ["MIT"]),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later\nint x;", ["LGPL-2.1"]),
+        ("SPDX-License-Identifier: Something-Else", []),
+        ("you may not use this file except in compliance with the License. You may obtain a copy of the License at", []),
+        ("See the Free Software Foundation; either version is fine.", []),
+        ("word " * 200_000 + ". Released under the ISC License.", ["ISC"]),
+    ]
+    rows = [(i, text, "own", "own") for i, (text, _) in enumerate(cases)]
+    found = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string, licenses string, other string")))
+    assert [found[i]["licenses"] for i in range(len(cases))] == [names for _, names in cases]
+    assert found[0]["other"] == "own"
+
+
 def test_shards_differ_by_one_document_and_slots_have_no_gaps(docs, no_docs):
     rows = sharding.assign_shards(docs.select("doc_id"), shards=8).collect()
     slots = defaultdict(list)
@@ -252,6 +281,41 @@ def test_repeated_passages_go(docs, no_docs, texts):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_go_from_several_shards(spark, monkeypatch):
+    """Invented texts of few words that share passages in many ways, in shards of a few texts each."""
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 20_000)
+    dice = random.Random(11)
+    base = [f"w{dice.randint(0, 400)}" for _ in range(600)]
+    texts = {i: ["same"] * (30 + i) for i in range(40)}
+    for i in range(40, 200):
+        a, b = (dice.randint(0, 500) for _ in range(2))
+        texts[i] = base[a : a + dice.randint(10, 90)] + [f"own{i}"] * dice.randint(0, 2) + base[b : b + dice.randint(10, 90)]
+    times = Counter(tuple(w[k : k + 35]) for w in texts.values() for k in range(len(w) - 34))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    rows = by_id(repeated_passages.remove_repeated_passages(docs))
+    for i, own in texts.items():
+        gone = {k + j for k in range(len(own) - 34) if times[tuple(own[k : k + 35])] > 1 for j in range(35)}
+        assert rows[i]["text"].split() == [w for k, w in enumerate(own) if k not in gone]
+
+
+def test_passages_within_each_other_are_found_in_linear_time():
+    """One word in texts of many lengths, and passages that overlap: the automaton reports one piece at most for each word."""
+    dice = np.random.default_rng(5)
+    hashes = dice.integers(1, 1 << 63, 500).astype(np.uint64)
+    nested = [np.repeat(hashes[:1], n) for n in range(35, 3000)]
+    parts = [hashes[a:b] for a, b in ((0, 200), (50, 120), (150, 300), (170, 290), (40, 210))]
+    parts += [np.tile(hashes[300:303], 30), np.tile(hashes[301:303], 40), np.concatenate([hashes[60:100], hashes[250:300]])]
+    pieces = repeated_passages._pieces([p.tobytes() for p in nested + parts], 35)
+    automaton = repeated_passages._automaton(pieces)
+    assert sum(map(len, pieces)) < 2000 and repeated_passages._pieces([], 35) == []
+    for passage in [*parts, nested[0], nested[-1]]:
+        assert repeated_passages._covered(passage, automaton).all()
+        text = np.concatenate([hashes[400:410], passage, hashes[420:470], passage[:34]])
+        assert repeated_passages._covered(text, automaton).sum() == len(passage)
+        ends = [end for end, _ in automaton.iter(repeated_passages._letters(text).tobytes().decode("utf-32-le"))]
+        assert len(ends) == len(set(ends))
+
+
 def test_nearest_vectors_are_exact(spark):
     dice = np.random.default_rng(1)
     rows = [(i, dice.normal(0, 0.2, 8).tolist()) for i in range(900)] + [(i, [0.3] * 8) for i in range(900, 1400)]
