@@ -13,7 +13,9 @@ also start anywhere else. The work goes from cheap and coarse to exact:
    passages all of whose windows repeat.
 3. Location. Documents are dealt into shards. Each gets one automaton, of the
    confirmed passages that its documents gave, and all its documents stream through it to
-   find every occurrence. So an automaton grows with its shard, not with the corpus.
+   find every occurrence. So an automaton grows with its shard, not with the corpus. Passages
+   of a shard that share windows are cut into pieces first, so at most one piece
+   ends at any word, however passages lie within each other.
 
 In digests and automata a word is its 64-bit hash. The automaton reads 20 bits of it as one
 letter; each place it finds is then held against the full hashes.
@@ -34,8 +36,8 @@ from ledgerlens.llm.common import row_hash, stored
 from ledgerlens.llm.seen_twice import DEFAULT_BITS, seen_twice_filter, suspected
 from ledgerlens.llm.word_hashing import SECOND_BASE, WORD_BASE, mixed, range_hashes, word_hashes
 
-#: Shards for each shuffle partition; several even out how full partitions get.
-SHARDS_PER_PARTITION = 4
+#: Bytes of text in a shard, about; a worker holds one shard at a time.
+SHARD_BYTES = 8 << 20
 #: Passages are cut where a mark begins that is a multiple of this once mixed, some hundred words apart.
 CUT_MARKS = 8
 
@@ -127,7 +129,7 @@ def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits:
 
 
 def _confirmed_passages(found: DataFrame, window: int, filter_bits: int) -> DataFrame:
-    """(shards, letters, hash): passages all of whose windows repeat, in the automaton's letters and with a hash of their words."""
+    """(shards, words): passages all of whose windows repeat."""
     def digests_of(batch):
         return np.concatenate([
             np.zeros(0, np.uint64), *(_window_digests(np.frombuffer(w.as_buffer(), np.uint64), window)[0].view(np.uint64) for w in batch["words"])
@@ -164,25 +166,18 @@ def _confirmed_passages(found: DataFrame, window: int, filter_bits: int) -> Data
 
     def cut(batches):
         for batch in batches:
-            shards, letters, hashes = [], [], []
+            shards, passages = [], []
             for held_by, words, hit in zip(*(batch[c].to_pylist() for c in ("shards", "words", "windows"))):
-                words = np.frombuffer(words, np.uint64)
-                repeats = np.zeros(len(words), bool)
-                repeats[slice(0, len(words) - window + 1) if hit is None else hit] = True
+                repeats = np.zeros(len(words) // 8, bool)
+                repeats[slice(0, len(repeats) - window + 1) if hit is None else hit] = True
                 for start, end in _runs(repeats):
-                    part = words[start : end + window - 1]
                     shards.append(held_by)
-                    letters.append(_letters(part).tobytes())
-                    hashes.append(_whole_hash(part))
-            yield pa.RecordBatch.from_pydict({
-                "shards": pa.array(shards, pa.list_(pa.int32())),
-                "letters": pa.array(letters, pa.binary()),
-                "hash": pa.array(hashes, pa.int64()),
-            })
+                    passages.append(words[8 * start : 8 * (end + window - 1)])
+            yield pa.RecordBatch.from_pydict({"shards": pa.array(shards, pa.list_(pa.int32())), "words": pa.array(passages, pa.binary())})
 
     whole = found.where("times > 1").select("shards", "words", F.lit(None).cast("array<int>").alias("windows"))
     single = found.where("times = 1").join(partly, "passage").select("shards", "words", "windows")
-    return whole.unionByName(single).mapInArrow(cut, "shards array<int>, letters binary, hash long")
+    return whole.unionByName(single).mapInArrow(cut, "shards array<int>, words binary")
 
 
 def _letters(words: np.ndarray) -> np.ndarray:
@@ -194,11 +189,46 @@ def _whole_hash(words: np.ndarray) -> int:
     return int(range_hashes(words, np.zeros(1, np.int64), np.full(1, len(words)), SECOND_BASE).view(np.int64)[0])
 
 
-def _automaton(passages: pa.Table) -> ahocorasick.Automaton | None:
+def _pieces(passages: list[bytes], window: int) -> list[np.ndarray]:
+    """``passages`` cut into pieces, such that each window is in one piece only and every text with a passage holds all its pieces.
+
+    A passage is cut where another one begins, ends, joins it or leaves it.
+    """
+    arrays = [np.frombuffer(p, np.uint64) for p in set(passages)]
+    if not arrays:
+        return []
+    high, low = (np.concatenate(digests) for digests in zip(*(_window_digests(words, window) for words in arrays)))
+    order = np.argsort(high)
+    new = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    count = int(new.sum())
+    beyond = np.cumsum([len(words) - window + 1 for words in arrays])
+    starts = np.append(0, beyond[:-1])
+    cut = np.zeros(len(number), bool)
+    cut[starts] = True
+    later = np.flatnonzero(~cut)
+    before, here = number[later - 1], number[later]
+    first, last = np.zeros(count, bool), np.zeros(count, bool)
+    first[number[starts]] = last[number[beyond - 1]] = True
+    steps = np.unique(before * count + here)
+    ways_out, ways_in = np.bincount(steps // count, minlength=count), np.bincount(steps % count, minlength=count)
+    cut[later] = first[here] | last[before] | (ways_out[before] > 1) | (ways_in[here] > 1)
+    begins = np.flatnonzero(cut)
+    sizes = np.diff(np.append(begins, len(number)))
+    once = np.unique(number[begins], return_index=True)[1]
+    owners = np.searchsorted(beyond, begins[once], side="right")
+    return [
+        arrays[owner][at : at + size + window - 1]
+        for owner, at, size in zip(owners.tolist(), (begins[once] - starts[owners]).tolist(), sizes[once].tolist())
+    ]
+
+
+def _automaton(passages: list[np.ndarray]) -> ahocorasick.Automaton | None:
     """Finds passages; each carries its length and the full hashes of the passages with its letters."""
     known: dict[str, set[int]] = {}
-    for letters, whole in zip(passages["letters"].to_pylist(), passages["hash"].to_pylist()):
-        known.setdefault(letters.decode("utf-32-le"), set()).add(whole)
+    for words in passages:
+        known.setdefault(_letters(words).tobytes().decode("utf-32-le"), set()).add(_whole_hash(words))
     if not known:
         return None
     automaton = ahocorasick.Automaton()
@@ -243,18 +273,19 @@ def remove_repeated_passages(
     one space. Windows are judged on the input. Null and empty texts, and texts shorter than a window,
     keep their words; null becomes empty. Input columns named ``n_words`` or ``n_removed`` are replaced.
 
-    Texts are shuffled once, to their shards. A worker holds one shard: the texts
-    of a quarter of a shuffle partition, so ``spark.sql.shuffle.partitions`` bounds its memory.
+    Texts are shuffled once, to their shards. A worker holds one shard, of about ``SHARD_BYTES`` of text. Rows
+    equal in id and text share a shard.
     """
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", text_col.lower())]
-    shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`").cast("binary")))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
     shard = F.pmod(row_hash(id_col, text_col), F.lit(shards)).cast("int")
     source = docs.select(F.col(f"`{text_col}`").alias("text"), shard.alias("shard"))
     found = stored(_suspected_passages(source, window, group, filter_bits), "passages")
-    passages = _confirmed_passages(found, window, filter_bits).select(F.explode("shards").alias("shard"), "letters", "hash")
+    passages = _confirmed_passages(found, window, filter_bits).select(F.explode("shards").alias("shard"), "words")
 
     def clean(key, texts: pa.Table, found: pa.Table) -> pa.Table:
-        automaton = _automaton(found)
+        automaton = _automaton(_pieces(found["words"].to_pylist(), window))
         left, totals, removed = [], [], []
         for value in texts["__text"]:
             text = value.as_py() or ""
