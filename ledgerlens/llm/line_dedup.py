@@ -1,7 +1,7 @@
 """Removing lines that many documents share.
 
 A line's key is the line without white space at its ends and with A to Z in
-lower case. Two Bloom filters (see ``seen_twice``) tell which keys may occur in
+lower case. A filter (see ``seen_twice``) tells which keys may occur in
 more than one document. Only those are shuffled, as 128-bit digests, to count
 their documents exactly. What is found goes back to the documents that hold it.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from ledgerlens.llm.common import row_hash, stored
-from ledgerlens.llm.seen_twice import DEFAULT_BITS, seen_twice_filter, suspected
+from ledgerlens.llm.seen_twice import seen_twice_filter, suspected
 
 DIGEST = 16
 
@@ -41,7 +41,6 @@ def drop_shared_lines(
     min_docs: int = 10,
     min_chars: int = 1,
     keep_first: bool = False,
-    filter_bits: int = DEFAULT_BITS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -62,7 +61,7 @@ def drop_shared_lines(
     def hashes_of(batch):
         return _as_hashes([d for t in batch["text"].to_pylist() for d in _digests(t, min_chars)])
 
-    twice = seen_twice_filter(source.select("text"), hashes_of, filter_bits)
+    twice = seen_twice_filter(source.select("text"), hashes_of)
 
     def suspects(batches):
         for batch in batches:

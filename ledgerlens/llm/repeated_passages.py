@@ -4,12 +4,12 @@ A window is ``window`` consecutive words of one document. It repeats if the same
 also start anywhere else. The work goes from cheap and coarse to exact:
 
 1. Suspects. The smallest hash among the short word groups of a window marks it;
-   equal windows have equal marks. Two Bloom filters (see ``seen_twice``) tell which
-   marks may occur twice, and two more which windows with such marks may. Runs of suspected
+   equal windows have equal marks. A filter (see ``seen_twice``) tells which
+   marks may occur twice, and another which windows with such marks may. Runs of suspected
    windows are cut into passages, at places that
    depend on the words there only, so that copies with changes still have most passages in common.
 2. Confirmation. A passage found twice repeats as a whole. Of the others, windows that may stand in
-   several passages, by two more filters, are counted by 128-bit digests. What remains are
+   several passages, by one more filter, are counted by 128-bit digests. What remains are
    passages all of whose windows repeat.
 3. Location. Documents are dealt into shards. Each gets one automaton, of the
    confirmed passages that its documents gave, and all its documents stream through it to
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens.llm.common import row_hash, stored
-from ledgerlens.llm.seen_twice import DEFAULT_BITS, seen_twice_filter, suspected
+from ledgerlens.llm.seen_twice import seen_twice_filter, suspected
 from ledgerlens.llm.word_hashing import SECOND_BASE, WORD_BASE, mixed, range_hashes, word_hashes
 
 #: Bytes of text in a shard, about; a worker holds one shard at a time.
@@ -84,7 +84,7 @@ def _cut(marks: np.ndarray, start: int, end: int) -> list[tuple[int, int]]:
     return list(zip(edges[:-1], edges[1:]))
 
 
-def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits: int) -> DataFrame:
+def _suspected_passages(source: DataFrame, window: int, group: int) -> DataFrame:
     """(passage, words, times, shards): different passages of suspected windows, how often and in which shards they stand.
 
     Words are 64-bit hashes; a passage is named by a digest of them.
@@ -92,7 +92,7 @@ def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits:
     def marks_of(batch):
         return np.concatenate([np.zeros(0, np.uint64), *(_marks(word_hashes(t), window, group)[1] for t in batch["text"].to_pylist())])
 
-    marks_twice = seen_twice_filter(source.select("text"), marks_of, filter_bits)
+    marks_twice = seen_twice_filter(source.select("text"), marks_of)
 
     def marked(text):
         """Words, marks, the first digest of each window, and which windows have a suspected mark."""
@@ -104,7 +104,7 @@ def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits:
     def windows_of(batch):
         return np.concatenate([np.zeros(0, np.uint64), *(digests[hit] for _, _, digests, hit in map(marked, batch["text"].to_pylist()))])
 
-    windows_twice = seen_twice_filter(source.select("text"), windows_of, 2 * filter_bits)
+    windows_twice = seen_twice_filter(source.select("text"), windows_of)
 
     def cut(batches):
         for batch in batches:
@@ -128,14 +128,14 @@ def _suspected_passages(source: DataFrame, window: int, group: int, filter_bits:
     )
 
 
-def _confirmed_passages(found: DataFrame, window: int, filter_bits: int) -> DataFrame:
+def _confirmed_passages(found: DataFrame, window: int) -> DataFrame:
     """(shards, words): passages all of whose windows repeat."""
     def digests_of(batch):
         return np.concatenate([
             np.zeros(0, np.uint64), *(_window_digests(np.frombuffer(w.as_buffer(), np.uint64), window)[0].view(np.uint64) for w in batch["words"])
         ])
 
-    shared = seen_twice_filter(found.select("words"), digests_of, filter_bits)
+    shared = seen_twice_filter(found.select("words"), digests_of)
 
     def windows(batches):
         """Windows that may stand in several passages. Those of passages found once name their place, to learn whether they repeat."""
@@ -263,7 +263,6 @@ def remove_repeated_passages(
     docs: DataFrame,
     window: int = 35,
     group: int = 8,
-    filter_bits: int = DEFAULT_BITS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -281,8 +280,8 @@ def remove_repeated_passages(
     shards = 1 + size // SHARD_BYTES
     shard = F.pmod(row_hash(id_col, text_col), F.lit(shards)).cast("int")
     source = docs.select(F.col(f"`{text_col}`").alias("text"), shard.alias("shard"))
-    found = stored(_suspected_passages(source, window, group, filter_bits), "passages")
-    passages = _confirmed_passages(found, window, filter_bits).select(F.explode("shards").alias("shard"), "words")
+    found = stored(_suspected_passages(source, window, group), "passages")
+    passages = _confirmed_passages(found, window).select(F.explode("shards").alias("shard"), "words")
 
     def clean(key, texts: pa.Table, found: pa.Table) -> pa.Table:
         automaton = _automaton(_pieces(found["words"].to_pylist(), window))

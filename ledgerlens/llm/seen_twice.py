@@ -1,98 +1,99 @@
-"""Two Bloom filters that tell which hashes a corpus may hold more than once.
+"""A filter that tells which hashes a corpus may hold more than once.
 
-The first filter marks what was seen, the second what was seen again. Every task
-fills its own pair while it reads; the pairs are then merged piece by piece on
-the workers: a bit seen by two tasks was seen twice. Nothing is missed: a hash that occurs
-twice is always suspected. Some single hashes are suspected as well, the more the fuller the
-filters are, so users confirm suspects exactly.
+Tasks deal the hashes they read into segments, by value. Each segment then goes to one
+worker, which sorts it, finds what occurs twice and puts that into a Bloom filter of its own.
+Nothing is missed: a hash that occurs twice is always suspected. Some two in a hundred single
+hashes are suspected as well, whatever the corpus holds, so users confirm suspects exactly.
 
-Only the second filter reaches Spark's driver and is sent to the workers. Its size is fixed by
-``bits``, whatever the corpus holds.
+Only the filters reach Spark's driver and are sent to the workers. They take ``BITS_PER_HASH``
+for each different hash that repeats, and nothing for the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-#: 16 MB for each filter. About 16 bits for each different hash keep false suspicions near 2 in 100.
-DEFAULT_BITS = 1 << 27
-SEGMENT_BYTES = 1 << 14
+from ledgerlens.llm.word_hashing import mixed
 
+SEGMENT_BITS = 10
+BITS_PER_HASH = 10
+#: Each multiplier gives a hash one bit of its segment's filter.
+PROBES = np.array([1, 0x9E3779B1, 0x85EBCA77], np.uint64)
+#: Hashes that a task gathers before it deals them out.
+GATHERED = 1 << 21
 
-def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two bits for each hash, one from each half."""
-    return np.concatenate([hashes & np.uint64(bits - 1), (hashes >> np.uint64(64 - bits.bit_length() + 1))]).astype(np.int64)
+_LOW, _SHIFT = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
-class SeenTwice:
-    """A pair of filters while it is filled."""
+class RepeatFilter(NamedTuple):
+    """The filters of all segments in a row; that of segment ``s`` lies from byte ``starts[s]`` to ``starts[s + 1]``."""
 
-    def __init__(self, bits: int = DEFAULT_BITS):
-        self.bits = bits
-        self.once, self.twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+    starts: np.ndarray
+    data: np.ndarray
 
-    def add(self, hashes: np.ndarray) -> None:
-        places = np.sort(_places(hashes, self.bits))
-        if not len(places):
-            return
-        again = places[1:][places[1:] == places[:-1]]
-        places = places[np.append(True, places[1:] != places[:-1])]
-        byte, bit = places >> 3, np.left_shift(1, places & 7).astype(np.uint8)
-        known = (self.once[byte] & bit) > 0
-        np.bitwise_or.at(self.twice, byte[known], bit[known])
-        np.bitwise_or.at(self.twice, again >> 3, np.left_shift(1, again & 7).astype(np.uint8))
-        np.bitwise_or.at(self.once, byte, bit)
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """The segment of each hash, followed by 32 bits that name it there."""
+    return mixed(hashes) >> np.uint64(32 - SEGMENT_BITS)
 
-def suspected(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+
+def _places(names: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The bits of each name in a filter of ``bits`` bits, one row for each probe."""
+    return ((names * PROBES[:, None] & _LOW) * bits >> _SHIFT).astype(np.int64)
+
+
+def _segments(keys: np.ndarray) -> pa.RecordBatch:
+    """Keys by segment, none more than twice."""
+    keys = np.sort(keys)
+    keys = keys[np.append(np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2])]
+    edges = np.searchsorted(keys, np.arange((1 << SEGMENT_BITS) + 1).astype(np.uint64) << _SHIFT)
+    found, names = np.flatnonzero(np.diff(edges)), keys.astype(np.uint32)
+    return pa.RecordBatch.from_pydict({
+        "segment": pa.array(found, pa.int32()),
+        "names": pa.array([names[edges[s] : edges[s + 1]].tobytes() for s in found.tolist()], pa.binary()),
+    })
+
+
+def _segment_filter(segment: pa.Table) -> pa.Table:
+    names = np.sort(np.concatenate([np.frombuffer(n.as_buffer(), np.uint32) for n in segment["names"]]))
+    again = np.unique(names[1:][names[1:] == names[:-1]]).astype(np.uint64)
+    bits = np.zeros(8 * (1 + len(again) * BITS_PER_HASH // 8), bool)
+    bits[_places(again, np.uint64(len(bits)))] = True
+    return pa.table({"segment": segment["segment"][:1], "filter": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def suspected(twice: RepeatFilter, hashes: np.ndarray) -> np.ndarray:
     """Which of ``hashes`` the corpus may hold twice or more."""
-    places = _places(hashes, len(twice) * 8)
-    hit = (twice[places >> 3] & np.left_shift(1, places & 7).astype(np.uint8)) > 0
-    return hit[: len(hashes)] & hit[len(hashes) :]
+    keys = _keys(hashes)
+    segment = (keys >> _SHIFT).astype(np.int64)
+    start = twice.starts[segment]
+    places = _places(keys & _LOW, (8 * (twice.starts[segment + 1] - start)).astype(np.uint64))
+    return ((twice.data[start + (places >> 3)] >> (places & 7).astype(np.uint8)) & 1).all(axis=0)
 
 
-def seen_twice_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], bits: int = DEFAULT_BITS
-) -> Broadcast:
+def seen_twice_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) -> Broadcast:
     """The filter of hashes seen twice or more in ``rows``, ready for use in tasks.
 
-    ``hashes_of`` gives the uint64 hashes of a batch of rows. Rows are read by as many tasks as
-    the cluster has cores, so the filters to merge do not grow with the rows.
+    ``hashes_of`` gives the uint64 hashes of a batch of rows. Four bytes are shuffled for each.
     """
-    context = rows.sparkSession.sparkContext
-
-    def fill(batches):
-        pair = SeenTwice(bits)
+    def deal(batches):
+        gathered = []
         for batch in batches:
-            pair.add(hashes_of(batch))
-        for k in range(0, bits // 8, SEGMENT_BYTES):
-            once, twice = pair.once[k : k + SEGMENT_BYTES], pair.twice[k : k + SEGMENT_BYTES]
-            if once.any():
-                yield pa.RecordBatch.from_pydict(
-                    {"segment": pa.array([k // SEGMENT_BYTES], pa.int32()), "once": [once.tobytes()], "twice": [twice.tobytes()]}
-                )
-
-    def merge(table: pa.Table) -> pa.Table:
-        once, twice = np.zeros(SEGMENT_BYTES, np.uint8), np.zeros(SEGMENT_BYTES, np.uint8)
-        for a, b in zip(table["once"], table["twice"]):
-            seen = np.frombuffer(a.as_buffer(), np.uint8)
-            twice |= np.frombuffer(b.as_buffer(), np.uint8) | (once & seen)
-            once |= seen
-        return pa.table({"segment": table["segment"][:1], "twice": [twice.tobytes()]})
-
-    parts = (
-        rows.coalesce(context.defaultParallelism)
-        .mapInArrow(fill, "segment int, once binary, twice binary")
-        .groupBy("segment")
-        .applyInArrow(merge, "segment int, twice binary")
-    )
-    twice = np.zeros(bits // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        at = row["segment"] * SEGMENT_BYTES
-        twice[at : at + SEGMENT_BYTES] = np.frombuffer(row["twice"], np.uint8)
-    return context.broadcast(twice)
+            gathered.append(_keys(hashes_of(batch)))
+            if sum(map(len, gathered)) >= GATHERED:
+                yield _segments(np.concatenate(gathered))
+                gathered = []
+        if gathered:
+            yield _segments(np.concatenate(gathered))
+
+    parts = rows.mapInArrow(deal, "segment int, names binary").groupBy("segment").applyInArrow(_segment_filter, "segment int, filter binary")
+    found = {row["segment"]: row["filter"] for row in parts.collect()}
+    filters = [found.get(segment, b"\0") for segment in range(1 << SEGMENT_BITS)]
+    starts = np.cumsum([0, *map(len, filters)])
+    return rows.sparkSession.sparkContext.broadcast(RepeatFilter(starts, np.frombuffer(b"".join(filters), np.uint8)))
