@@ -94,6 +94,19 @@ def test_one_month_of_distinct_values_is_ranked_by_several_tasks(spark):
     assert any("hashpartitioning(k" in line and "__part" in line for line in plan.splitlines())
 
 
+def test_what_a_part_inherits_is_not_shuffled_with_its_rows(skewed):
+    got = ordered_windows(skewed, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, lags={"p": "v"}, rows_per_task=60)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window")
+
+
+def test_a_key_of_half_a_million_rows_is_sorted_by_several_tasks(spark):
+    rows = spark.range(600_000).select((F.col("id") < 0).alias("k"), "id")
+    got = ordered_windows(rows, ["k"], ["id"], sums={"s": F.lit(1)})
+    assert "__part" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert got.where(F.col("s") != F.col("id") + 1).count() == 0
+
+
 def test_cut_windows_survive_repartitioning(skewed):
     def sums(df):
         return ordered_windows(df, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=60)
