@@ -19,6 +19,7 @@ from ledgerlens.operators.windows import (
     rank_desc_by_value,
     rolling_months_mean,
 )
+from ledgerlens.plans.statements import finance_refresh_delta
 from ledgerlens.sources import schemas
 
 
@@ -159,6 +160,19 @@ def test_finance_windows_hand_computed(spark):
     ]
 
 
+def test_a_refresh_is_compared_by_narrow_rows(spark, scratch_dir):
+    """The last line arrives between the two refreshes. Descriptive columns are hashed before the windows, not after."""
+    gl, *others = _finance_case(spark)
+    late = F.when(F.col("journal_id") == "j4", F.lit("2024-12-15").cast("timestamp")).otherwise(F.col("loaded_at"))
+    names = ["gl_entries", "accounts", "cost_centers", "divisions", "budget_lines"]
+    for name, table in zip(names, [gl.withColumn("loaded_at", late), *others]):
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    delta = finance_refresh_delta(spark, scratch_dir)
+    assert sorted(tuple(r) for r in delta.collect()) == [(2024, 0, 0, 3, Decimal(0)), (2025, 1, 0, 0, Decimal(20))]
+    plan = delta._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("account_name")
+
+
 def test_calendar_month_windows_hand_computed(spark):
     gl, acc, cc, div, budget = _finance_case(spark)
     star = D.ledger_star(gl, acc, cc, div)
