@@ -26,8 +26,8 @@ SUFFIXES_PER_PREFIX = 250_000
 GROUP_SIZE = 4
 #: Before the best phrases of a language are put in order, they are picked from so many shares of it.
 SHARES = 256
-#: Bytes of text whose suffixes are counted together before they are shuffled.
-CHUNK = 6 << 20
+#: Bytes of text whose suffixes are counted together before they are shuffled. Counting them takes some 40 times as much memory.
+CHUNK = 2 << 20
 
 #: What each byte is: part of a word, a gap between words, or the end of a piece of text that phrases don't cross.
 _GAP, _END = 1, 2

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.collocations import count_phrases, find_collocations
+from ledgerlens.llm.collocations import Suffixes, _chunks, count_phrases, find_collocations
 
 
 def plain_counts(rows, max_words):
@@ -88,3 +90,16 @@ def test_scores_stay_exact_where_products_pass_64_bits(spark):
 
 def test_no_texts_have_no_collocations(spark, no_docs):
     assert find_collocations(no_docs.withColumnRenamed("source", "lang")).count() == 0
+
+
+def test_suffixes_of_long_texts_are_counted_in_little_memory():
+    dice = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(dice.choices(words, k=20_000)) for _ in range(80)]  # 9 MB
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    counted = sum(Suffixes.of(words, 3).count.sum() for words in _chunks([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 80 * 20_000
+    assert peak < 100 << 20
