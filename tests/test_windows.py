@@ -108,6 +108,13 @@ def test_a_key_of_half_a_million_rows_is_sorted_by_several_tasks(spark):
     assert got.where(F.col("s") != F.col("id") + 1).count() == 0
 
 
+def test_tasks_sort_few_rows_however_many_keys_there_are(spark):
+    rows = spark.range(8000).select((F.col("id") % 400).alias("k"), "id")
+    got = ordered_windows(rows, ["k"], ["id"], sums={"s": F.lit(1)}, rows_per_task=1000)
+    tasks = got.select("s", F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 4000
+
+
 def test_cut_windows_survive_repartitioning(skewed):
     def sums(df):
         return ordered_windows(df, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=60)
