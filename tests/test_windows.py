@@ -115,6 +115,14 @@ def test_tasks_sort_few_rows_however_many_keys_there_are(spark):
     assert tasks.agg(F.max("count")).first()[0] < 4000
 
 
+def test_a_larger_table_is_sorted_by_more_tasks_than_there_are_shuffle_partitions(spark):
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(most * 4000).select((F.col("id") < 0).alias("k"), "id")
+    got = ordered_windows(rows, ["k"], ["id"], sums={"s": F.lit(1)}, rows_per_task=1000)
+    tasks = got.select("s", F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 4000
+
+
 def test_cut_windows_survive_repartitioning(skewed):
     def sums(df):
         return ordered_windows(df, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=60)
