@@ -127,10 +127,11 @@ def column_counts(df: DataFrame) -> DataFrame:
 def column_fill(df: DataFrame) -> DataFrame:
     """``column_counts`` with ``distinct_values``, the number of different values; floating-point columns have none.
 
-    Values are first made distinct per column where they are read, so a value that fills half a column is shuffled once per task.
+    Values are first made distinct where they are read, so a value that fills half a column is shuffled once per task.
+    A task reads one column only, and keeps the different values of no other.
     """
     exact = [(i, f.name) for i, f in enumerate(df.schema.fields, 1) if f.dataType.typeName() not in ("double", "float")]
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in exact])))
+    values = reduce(DataFrame.union, [df.select(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in exact])
     distinct = values.where("value IS NOT NULL").distinct().groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))
     counted = F.when(F.col("position").isin([i for i, _ in exact]), F.coalesce("distinct_values", F.lit(0)))
     return column_counts(df).join(distinct, "position", "left").select(

@@ -10,6 +10,7 @@ from ledgerlens.operators.catalog import physical_columns
 from ledgerlens.operators.measures import level_measure
 from ledgerlens.operators.profile import find_references, read_physical_model
 from ledgerlens.plans import catalog, report_checks
+from ledgerlens.plans.datasets import column_fill
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,11 @@ def test_a_report_fails_when_its_own_slice_differs(spark):
     checked = report_checks.reconcile_reports(reports, {"finance": ledger, **none}, {"finance": ledger.where("id > 0"), **none})
     assert {r["report_name"]: r["result"] for r in checked.collect()} == {
         "whole": "passed", "bills": "failed", "open": "passed", "other": "no_slice", "void": "no_slice"}
+
+
+def test_different_values_are_found_one_column_at_a_time(spark, tmp_path):
+    spark.range(50).selectExpr("id AS a", "id % 3 AS b", "CAST(NULL AS string) AS c").write.parquet(f"{tmp_path}/rows")
+    filled = column_fill(spark.read.parquet(f"{tmp_path}/rows"))
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert all(f"ReadSchema: struct<{column}>" in plan for column in ("a:bigint", "b:bigint", "c:string"))
+    assert {r["column_name"]: (r["filled_rows"], r["distinct_values"]) for r in filled.collect()} == {"a": (50, 50), "b": (50, 3), "c": (0, 0)}
