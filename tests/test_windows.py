@@ -18,6 +18,7 @@ from ledgerlens.operators.windows import (
     prior_calendar_month,
     rank_desc_by_value,
     rolling_months_mean,
+    tasks_for,
 )
 from ledgerlens.plans.statements import finance_refresh_delta
 from ledgerlens.sources import schemas
@@ -123,6 +124,16 @@ def test_a_larger_table_is_sorted_by_more_tasks_than_there_are_shuffle_partition
     assert tasks.agg(F.max("count")).first()[0] < 4000
 
 
+def test_readers_of_a_large_table_need_not_gather_its_rows_in_memory(spark):
+    """Spark writes a shuffle straight to disk for up to 200 tasks; 240 would hold 50 rows each here."""
+    rows = spark.range(12_000).select((F.col("id") % 600).alias("k"), "id")
+    got = ordered_windows(rows, ["k"], ["id"], sums={"s": F.lit(1)}, rows_per_task=50)
+    tasks = got.select((F.col("s") != F.floor(F.col("id") / 600) + 1).alias("wrong"), F.spark_partition_id().alias("task"))
+    last, wrong = tasks.agg(F.max("task"), F.count_if("wrong")).first()
+    assert 100 < last < 200 and wrong == 0
+    assert [tasks_for(n) for n in (1, 200, 2000, 5000)] == [1, 200, 200, 500]
+
+
 def test_cut_windows_survive_repartitioning(skewed):
     def sums(df):
         return ordered_windows(df, ["k"], ["m", "id", "v"], sums={"s": F.col("v")}, rows_per_task=60)
