finance_dataset: move ledger lines once for their budget and their windows

Symptom: With ten times the rows finance_dataset shuffled 17 times as much (29 MB, then 497 MB), as the budget no longer fitted a broadcast.
Evidence: The ledger was shuffled for the budget join (290 MB), then again for the windows by account and cost center (203 MB), and sorted once more to be stored by fiscal year.
Fix: Ledger and budget are dealt by account and cost center to the tasks that run the windows, and the join takes place there. Keys cut into parts get the budget lines of their part's months. The last window sorts by fiscal year first, so storing needs no sort. This needs Spark 4.1 (repartitionById).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1413 -> 1034 s, shuffle 6.51 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 405 -> 327 MB; at 6 GB of input CPU 5131 -> 4383 s, shuffle 38.97 -> 14.55 GB, spill 0.00 -> 0.00 GB, read 15.33 -> 15.41 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1209 -> 805 MB; with hot keys, at 1 GB of input CPU 1407 -> 875 s, shuffle 6.58 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 405 -> 327 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import period_month
 from ledgerlens.operators.ledger import attach_budget, ledger_star, with_key_calendar
-from ledgerlens.operators.windows import ordered_windows, rank_desc_by_value
+from ledgerlens.operators.windows import Lookup, ordered_windows, rank_desc_by_value
 
 FINANCE_COLUMNS = [
     "journal_id", "posting_date", "account_code", "account_name", "account_type",
@@ -49,9 +49,11 @@ def finance_base(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
 def finance_windows(rows: DataFrame, gl, accounts, cost_centers, divisions, budget) -> DataFrame:
     """Prior-row net and fiscal year-to-date net and budget beside ``rows``, which are ``finance_base`` of the tables.
 
-    They run over one row order per account and cost center. A month may hold lines of two fiscal
+    Without its budget columns (``ledger_star``) the budget is attached here, by the tasks that sort the rows.
+    The windows run over one row order per account and cost center. A month may hold lines of two fiscal
     years; their sums stay apart, the order doesn't change. ``rows`` may hold fewer columns than the base.
     """
+    attached = "budget_amount" in rows.columns
     with_windows = ordered_windows(
         rows,
         FINANCE_KEYS,
@@ -60,6 +62,7 @@ def finance_windows(rows: DataFrame, gl, accounts, cost_centers, divisions, budg
         lags={"net_amount_prior_month": "net_amount"},
         reset=["fiscal_year"],
         sample=lambda share: finance_base(gl.sample(share), accounts, cost_centers, divisions, budget),
+        lookup=None if attached else Lookup(budget, "budget_month", lambda lines, budgets, also: attach_budget(lines, budgets, also=also)),
     )
     return with_windows.withColumns({c: F.col(c).cast("decimal(25,2)") for c in ("net_amount_ytd", "budget_ytd")})
 
@@ -67,7 +70,7 @@ def finance_windows(rows: DataFrame, gl, accounts, cost_centers, divisions, budg
 def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
     """The governed finance dataset: 24 columns, one row per posted line and budget match."""
     tables = gl, accounts, cost_centers, divisions, budget
-    return finance_windows(finance_base(*tables), *tables).select(*FINANCE_COLUMNS)
+    return finance_windows(ledger_star(gl, accounts, cost_centers, divisions), *tables).select(*FINANCE_COLUMNS)
 
 
 def risk_base(events: DataFrame, divisions: DataFrame) -> DataFrame:

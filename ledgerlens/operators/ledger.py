@@ -59,9 +59,11 @@ def approved_budget(budget: DataFrame, version: str = APPROVED) -> DataFrame:
     return budget.where(F.col("budget_version") == F.lit(version))
 
 
-def attach_budget(ledger: DataFrame, budget: DataFrame, version: str = APPROVED) -> DataFrame:
+def attach_budget(ledger: DataFrame, budget: DataFrame, version: str = APPROVED, also: Sequence[str] = ()) -> DataFrame:
     """Left-join budget rows of ``version`` on account code, cost center name and month.
 
+    ``also`` names columns of both tables that have to be equal as well.
+
     The version test sits in the join's right side, so unbudgeted ledger rows
     survive with NULL budget columns, and each matching budget row repeats the
     ledger row. The budget is a fact table, so it is not forced to broadcast.
@@ -73,13 +75,16 @@ def attach_budget(ledger: DataFrame, budget: DataFrame, version: str = APPROVED)
         "budget_amount",
         "forecast_amount",
         "budget_version",
+        *[F.col(c).alias(f"__b_{c}") for c in also],
     )
     cond = (
         (F.col("account_code") == F.col("__b_account_code"))
         & (F.col("cost_center_name") == F.col("__b_cost_center_name"))
         & (F.col("period_month") == F.col("__b_month"))
     )
-    return ledger.join(b, cond, "left").drop("__b_account_code", "__b_cost_center_name", "__b_month")
+    for c in also:
+        cond = cond & (F.col(c) == F.col(f"__b_{c}"))
+    return ledger.join(b, cond, "left").drop("__b_account_code", "__b_cost_center_name", "__b_month", *[f"__b_{c}" for c in also])
 
 
 def slice_period(df: DataFrame, date_col: str, start=None, end=None) -> DataFrame:

@@ -12,7 +12,8 @@ before it. The sample also tells how many rows there are, so parts are dealt to
 each sorts a bounded number of them, however large the table is. What a part inherits from the parts
 before it (running totals, the last rows) comes from a partial aggregate with one row per part.
 Whole rows are shuffled once, and the result equals the plain window. Keys of ordinary size are
-one part, so a small table without hot keys has the plan of the plain window.
+one part, so a small table without hot keys has the plan of the plain window. A table that is joined on the
+window keys (``Lookup``) is dealt to the same tasks, so the rows move once for the join and the windows.
 
 The calendar-month operators at the end aggregate to one row per key and month
 first and window over that small table.
@@ -22,10 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, MapType, StringType, StructField, StructType
 
 from ledgerlens.functions.calendar import fiscal_year, month_index
 
@@ -46,6 +48,18 @@ SAMPLED_PER_CUT = 20
 LONG_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+class Lookup(NamedTuple):
+    """A table whose lines are left-joined to the rows of ``ordered_windows``.
+
+    They have the window keys, and the first column of the row order under the name ``at``. ``join(rows, lines, also)``
+    joins on these; the columns that ``also`` names are in both tables and have to be equal as well.
+    """
+
+    lines: DataFrame
+    at: str
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+
 def add_nullable(a: Column, b: Column) -> Column:
     """``a + b`` treating a NULL operand as absent; NULL only when both are NULL."""
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
@@ -97,7 +111,41 @@ def tasks_for(wanted: int) -> int:
 
 def _dealt(df: DataFrame, part: Sequence[str], tasks: int) -> DataFrame:
     """``df`` with whole parts dealt to ``tasks`` tasks. Spark's number of shuffle partitions is no limit: it doesn't grow with the table."""
-    return df.repartition(tasks, *part) if tasks > 1 else df
+    return df.repartition(tasks, *part) if tasks > 1 and "__task" not in part else df
+
+
+def _joined_where_sorted(df: DataFrame, lookup: Lookup, keys: Sequence[str], found: list[Row], cuts: DataFrame, tasks: int) -> DataFrame:
+    """``df`` joined to ``lookup`` by the tasks that sort it. Windows over ``__task``, the keys and the part need no further shuffle."""
+    lines, part, also = lookup.lines, [*keys], ["__task"]
+    if found:
+        lines, part, also = _lines_in_parts(lookup, keys, found, cuts), [*keys, "__part"], ["__task", "__in_part"]
+
+    def dealt(table: DataFrame) -> DataFrame:
+        table = table.withColumn("__task", F.pmod(F.hash(*part), F.lit(tasks)))
+        if found:
+            table = table.withColumn("__in_part", F.coalesce("__part", F.lit(-1)))
+        return table.repartitionById(tasks, "__task")
+
+    return lookup.join(dealt(df), dealt(lines), also).drop("__in_part")
+
+
+def _lines_in_parts(lookup: Lookup, keys: Sequence[str], found: list[Row], cuts: DataFrame) -> DataFrame:
+    """Lines of ``lookup`` with ``__part``. A line of a key with cut points goes to each part that may have rows for it."""
+    spans = [
+        (*[row[k] for k in keys], part << 32, low and low[0], high and high[0])
+        for row in found
+        for part, (low, high) in enumerate(zip([None, *row["__cuts"]], [*row["__cuts"], None]))
+    ]
+    at = cuts.schema["__cuts"].dataType.elementType[0].dataType
+    schema = StructType([
+        *[StructField(f"__key_{k}", cuts.schema[k].dataType) for k in keys],
+        StructField("__part", LongType()), StructField("__low", at), StructField("__high", at),
+    ])
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__key_{k}") for k in keys])
+    above = F.col("__low").isNull() | (F.col(lookup.at) >= F.col("__low"))
+    below = F.col("__high").isNull() | (F.col(lookup.at) <= F.col("__high"))
+    parts = F.broadcast(cuts.sparkSession.createDataFrame(spans, schema))
+    return lookup.lines.join(parts, same & above & below, "left").drop("__low", "__high", *[f"__key_{k}" for k in keys])
 
 
 def _cuts_before(cuts: Column, at: Column, most: int) -> Column:
@@ -108,6 +156,11 @@ def _cuts_before(cuts: Column, at: Column, most: int) -> Column:
     )
 
 
+def _piled(found: list[Row]) -> bool:
+    """Whether rows at one place fill a whole part, so that two cut points are the same."""
+    return any(a == b for row in found for a, b in zip(row["__cuts"], row["__cuts"][1:]))
+
+
 def _in_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str], found: list[Row], cuts: DataFrame, chunk: int) -> DataFrame:
     """``df`` with ``__part``: NULL for keys without cut points, else a number that rises in sort order.
 
@@ -119,7 +172,7 @@ def _in_parts(df: DataFrame, keys: Sequence[str], order: Sequence[str], found: l
     rows = join_back(df, F.broadcast(cuts), keys)
     number = F.shiftleft(_cuts_before(F.col("__cuts"), at, most).cast("long"), 32)
     rows = rows.withColumn("__part", F.when(F.col("__cuts").isNotNull(), number))
-    if all(a != b for row in found for a, b in zip(row["__cuts"], row["__cuts"][1:])):
+    if not _piled(found):
         return rows.drop("__cuts")
     piled = F.col("__cuts").isNotNull() & F.coalesce(
         F.get("__cuts", F.shiftright("__part", 32).cast("int") + 1) == at, F.lit(False)
@@ -145,6 +198,7 @@ def ordered_windows(
     reset: Sequence[str] = (),
     sample: Callable[[float], DataFrame] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """Windows over the rows of each key (NULL is a key too), all in one row order.
 
@@ -158,27 +212,40 @@ def ordered_windows(
     ``order`` names columns sorted ascending with NULLs first. Rows that tie on all of them must be
     copies; they take consecutive positions, the same in every output. ``sample`` draws the given share
     of the rows of ``df``; pass one where they can be drawn before a costly join.
+
+    The windows see the rows as ``lookup`` joins them. Its columns may end the order; ``sample`` has them too.
     """
     sums, lags, trailing_means = sums or {}, lags or {}, trailing_means or {}
-    columns, part = df.columns, [*keys, "__part"]
+    part = [*keys, "__part"]
     rows_per_part = max(1, rows_per_task // PARTS_PER_TASK)
     per_cut = min(SAMPLED_PER_CUT, rows_per_part)
-    found, cuts, sampled = key_cuts((sample or df.sample)(per_cut / rows_per_part), keys, order, per_cut)
-    tasks = tasks_for(-(-sampled // (per_cut * PARTS_PER_TASK)))
+    place = [c for c in order if c in df.columns] if lookup else order
+    found, cuts, sampled = key_cuts((sample or df.sample)(per_cut / rows_per_part), keys, place, per_cut)
+    # A task that joins its rows too sorts them once more, so it gets half as many.
+    tasks = tasks_for(-(-sampled * (2 if lookup else 1) // (per_cut * PARTS_PER_TASK)))
+    if lookup and (tasks < 2 or _piled(found)):
+        # Spark deals a small table itself. Rows at one place that fill several parts are cut by what they are joined to.
+        df, lookup = lookup.join(df, lookup.lines, []), None
+        if found:
+            found, cuts, _ = key_cuts((sample or df.sample)(per_cut / rows_per_part), keys, order, per_cut)
 
     if found:
-        df = _in_parts(df, keys, order, found, cuts, rows_per_part)
+        df = _in_parts(df, keys, place if lookup else order, found, cuts, rows_per_part)
     else:
         part = [*keys]
+    if lookup:
+        df, part = _joined_where_sorted(df, lookup, keys, found, cuts, tasks), ["__task", *part]
+    columns = [c for c in df.columns if c not in ("__task", "__part")]
 
-    # One sort fixes the row order; sums that restart follow it by position.
+    # One sort fixes the row order; sums that restart follow it by position. The columns at which they restart
+    # lead their sort, so that a table stored in partitions of these needs no further one.
     in_order = Window.partitionBy(*part).orderBy(*order)
     outputs = [F.row_number().over(in_order).alias("__position")]
     outputs += [F.lag(src).over(in_order).alias(out) for out, src in lags.items()]
     for out, (src, n) in trailing_means.items():
         frame, value = in_order.rowsBetween(1 - n, CURRENT), F.col(src).cast("double")
         outputs += [F.sum(value).over(frame).alias(f"__total_{out}"), F.count(value).over(frame).alias(f"__count_{out}")]
-    running = Window.partitionBy(*part, *reset).orderBy("__position") if reset else in_order
+    running = Window.partitionBy(*reset, *part).orderBy("__position") if reset else in_order
     running = running.rowsBetween(UNBOUNDED, CURRENT)
     rows = _dealt(df, part, tasks).select("*", *outputs).select("*", *[F.sum(value).over(running).alias(out) for out, value in sums.items()])
 
@@ -191,7 +258,7 @@ def ordered_windows(
     if found and (lags or means):
         back = max([1, *[n - 1 for _, n in trailing_means.values()]])
         lagged = [*lags.values(), *[src for src, _ in trailing_means.values()]]
-        rows = join_back(rows, F.broadcast(_rows_before(df, keys, order, lagged, back, tasks)), [*keys, "__part"])
+        rows = join_back(rows, F.broadcast(_rows_before(df, keys, part, order, lagged, back, tasks)), [*keys, "__part"])
 
         def before(src: str, j: int) -> Column:
             return F.get("__last", F.size("__last") - j)[f"__{src}"]
@@ -219,17 +286,17 @@ def _sums_before(df: DataFrame, keys: Sequence[str], sums: dict[str, Column], re
     return totals.select(*keys, "__part", *reset, *[F.sum(f"__before_{out}").over(earlier).alias(f"__before_{out}") for out in sums])
 
 
-def _rows_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], lagged: Sequence[str], back: int, tasks: int) -> DataFrame:
+def _rows_before(df: DataFrame, keys: Sequence[str], part: Sequence[str], order: Sequence[str], lagged: Sequence[str], back: int, tasks: int) -> DataFrame:
     """``__last``: the ``back`` rows before each part, one row per part.
 
     Values that may be long are not shuffled to find these rows. They are looked up afterwards, for these rows alone.
     """
-    from_end = F.row_number().over(Window.partitionBy(*keys, "__part").orderBy(*[F.col(c).desc() for c in order]))
-    place = [*dict.fromkeys([*keys, "__part", *order])]
+    from_end = F.row_number().over(Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order]))
+    place = [*dict.fromkeys([*part, *order])]
     in_parts = df.where(F.col("__part").isNotNull())
     long = [c for c in dict.fromkeys(lagged) if c not in place and isinstance(df.schema[c].dataType, LONG_TYPES)]
     narrow = in_parts.select(*dict.fromkeys([*place, *[c for c in lagged if c not in long]]))
-    ends = _dealt(narrow, [*keys, "__part"], tasks).withColumn("__from_end", from_end).where(F.col("__from_end") <= back)
+    ends = _dealt(narrow, part, tasks).withColumn("__from_end", from_end).where(F.col("__from_end") <= back)
     if long:  # rows at one place are copies, so any of them has the values
         values = join_back(in_parts.select(*place, *long), F.broadcast(ends.select(*place)), place, how="left_semi")
         ends = join_back(ends, F.broadcast(values.groupBy(*place).agg(*[F.first(c).alias(c) for c in long])), place)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import datasets as D
 from ledgerlens.operators.windows import (
+    Lookup,
     fiscal_ytd,
     monthly_totals,
     ordered_windows,
@@ -142,6 +144,58 @@ def test_cut_windows_survive_repartitioning(skewed):
     assert _collect(a, a.columns) == _collect(b, b.columns)
 
 
+def _with_targets(rows, targets, also=()):
+    t = targets.select(F.col("k").alias("tk"), "tm", "goal", *[F.col(c).alias(f"t{c}") for c in also])
+    same = (F.col("k") == F.col("tk")) & (F.col("m") == F.col("tm"))
+    for c in also:
+        same = same & (F.col(c) == F.col(f"t{c}"))
+    return rows.join(t, same, "left").drop("tk", "tm", *[f"t{c}" for c in also])
+
+
+@pytest.fixture(scope="module")
+def targets(spark):
+    """Months with no, one and two lines, one line that is there twice, and lines without a key."""
+    lines = [(k, dt.date(2020 + y, m, 1), Decimal(10 * m + n)) for k in ("hot", "a", None) for y in range(3) for m in (1, 2, 3, 7) for n in range(m % 3)]
+    return spark.createDataFrame([*lines, lines[0], ("b", None, Decimal(1))], "k string, tm date, goal decimal(15,2)")
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 700, 300, 60, 7])
+def test_windows_over_rows_joined_on_the_way_match_the_plain_window(skewed, targets, rows_per_task):
+    order = ["m", "id", "v", "goal"]
+    got = ordered_windows(
+        skewed, ["k"], order, sums={"s": F.col("v"), "g": F.col("goal")}, lags={"p": "v"}, rows_per_task=rows_per_task,
+        lookup=Lookup(targets, "tm", _with_targets),
+    )
+    by_key = Window.partitionBy("k").orderBy(*order)
+    running = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    plain = _with_targets(skewed, targets).select(
+        "*", F.sum("v").over(running).alias("s"), F.sum("goal").over(running).alias("g"), F.lag("v").over(by_key).alias("p"))
+    assert got.columns == plain.columns
+    assert _collect(got, got.columns) == _collect(plain, plain.columns)
+
+
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_a_month_that_matches_many_lines_is_still_cut(spark, repeats):
+    rows = spark.range(400).select(F.lit("k").alias("k"), F.lit(dt.date(2024, 1, 1)).alias("m"), (F.col("id") % 4).alias("id"))
+    lines = spark.range(repeats).select(F.lit("k").alias("k"), F.lit(dt.date(2024, 1, 1)).alias("tm"), F.col("id").alias("goal"))
+    got = ordered_windows(rows, ["k"], ["m", "id", "goal"], sums={"s": F.lit(1)}, rows_per_task=60, lookup=Lookup(lines, "tm", _with_targets))
+    assert sorted(r["s"] for r in got.collect()) == [*range(1, 400 * repeats + 1)]
+
+
+def test_ledger_lines_are_shuffled_once_for_their_budget_and_their_windows(spark, monkeypatch):
+    gl, *dims, budget = _finance_case(spark)
+    many = gl.crossJoin(spark.range(300)).withColumn("journal_id", F.concat("journal_id", F.col("id").cast("string")))
+    many = many.withColumn("account_code", (F.col("id") % 100).cast("string")).drop("id")
+    monkeypatch.setattr(D, "ordered_windows", partial(ordered_windows, rows_per_task=100))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = D.finance_dataset(many, *[F.broadcast(d) for d in dims], budget)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert len([line for line in plan.splitlines() if "Exchange " in line and "Broadcast" not in line]) == 2  # the ledger, the budget
+
+
 def _finance_case(spark):
     """One account and cost center; approved budgets for May, July and August, a draft for June.
 
