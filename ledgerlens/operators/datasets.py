dataset_refresh_snapshot: look up names after the ledger's windows

Symptom: dataset_refresh_snapshot shuffled 672 MB for 0.10 GB of tables.
Evidence: Most of it was the ledger. Each line was shuffled and sorted with the names of its account, department, division and region, which no window needs.
Fix: The finance dataset looks these names up by id after the windows. Names of a dimension that repeats an id stay with their lines, which gives the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1644 -> 1292 s, shuffle 8.32 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 405 -> 327 MB; at 6 GB of input CPU 7031 -> 6080 s, shuffle 50.15 -> 25.73 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 11.67 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 1276 -> 805 MB; with hot keys, at 1 GB of input CPU 1527 -> 1494 s, shuffle 8.35 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.95 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 405 -> 327 MB.

@@ -67,10 +67,28 @@ def finance_windows(rows: DataFrame, gl, accounts, cost_centers, divisions, budg
     return with_windows.withColumns({c: F.col(c).cast("decimal(25,2)") for c in ("net_amount_ytd", "budget_ytd")})
 
 
+def has_each_once(dimension: DataFrame, key: str) -> bool:
+    """Whether no two rows of ``dimension`` have the same ``key``; rows without one don't count."""
+    return dimension.groupBy(key).agg(F.count(key).alias("rows")).where("rows > 1").isEmpty()
+
+
 def finance_dataset(gl, accounts, cost_centers, divisions, budget) -> DataFrame:
-    """The governed finance dataset: 24 columns, one row per posted line and budget match."""
-    tables = gl, accounts, cost_centers, divisions, budget
-    return finance_windows(ledger_star(gl, accounts, cost_centers, divisions), *tables).select(*FINANCE_COLUMNS)
+    """The governed finance dataset: 24 columns, one row per posted line and budget match.
+
+    Names that no window needs are looked up after the windows, so that narrow lines are shuffled and sorted.
+    Those of a dimension that repeats an id stay with their lines, as an id doesn't tell which row a line was joined to.
+    """
+    named = [
+        (accounts, "account_id", ["account_name", "account_type", "account_group"]),
+        (cost_centers, "cost_center_id", ["department"]),
+        (divisions, "division_id", ["division", "region"]),
+    ]
+    later = [(dimension, key, names) for dimension, key, names in named if has_each_once(dimension, key)]
+    lines = ledger_star(gl, accounts, cost_centers, divisions).drop(*[name for _, _, names in later for name in names])
+    rows = finance_windows(lines, gl, accounts, cost_centers, divisions, budget)
+    for dimension, key, names in later:
+        rows = rows.join(dimension.select(key, *names), key)
+    return rows.select(*FINANCE_COLUMNS)
 
 
 def risk_base(events: DataFrame, divisions: DataFrame) -> DataFrame:

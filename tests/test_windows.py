@@ -192,8 +192,8 @@ def test_ledger_lines_are_shuffled_once_for_their_budget_and_their_windows(spark
         plan = D.finance_dataset(many, *[F.broadcast(d) for d in dims], budget)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan
-    assert len([line for line in plan.splitlines() if "Exchange " in line and "Broadcast" not in line]) == 2  # the ledger, the budget
+    by_key = [line for line in plan.splitlines() if "Exchange " in line and ("(account_code" in line or "budget" in line or "__task" in line)]
+    assert len(by_key) == 2 and all("__task" in line for line in by_key)  # the ledger, the budget
 
 
 def _finance_case(spark):
@@ -240,6 +240,22 @@ def test_finance_windows_hand_computed(spark):
     ]
 
 
+def test_names_of_a_line_are_looked_up_after_its_windows(spark, monkeypatch):
+    """One account is there twice, another has two names under one id, and a third has none."""
+    gl, _, cc, div, budget = _finance_case(spark)
+    ids = F.when(F.col("journal_id") == "j1", 1).when(F.col("journal_id") == "j2", 2).when(F.col("journal_id") == "j3", 3)
+    accounts = [(1, "4000", "Sales", "Revenue", "General"), (1, "4000", "Sales", "Revenue", "General"),
+                (2, "4000", "Fees", "Revenue", None), (2, "4000", "Rent", "Revenue", None), (3, "4000", None, "Revenue", "General")]
+    sorted_columns = []
+    monkeypatch.setattr(D, "ordered_windows", lambda rows, *a, **b: sorted_columns.extend(rows.columns) or ordered_windows(rows, *a, **b))
+    got = D.finance_dataset(gl.withColumn("account_id", ids), spark.createDataFrame(accounts, schemas.ACCOUNTS.simpleString()), cc, div, budget)
+    found = sorted((r["journal_id"], r["account_name"] or "", r["region"]) for r in got.collect())
+    assert found == [("j1", "Sales", "North America")] * 2 + [("j2", "Fees", "North America"), ("j2", "Rent", "North America"), ("j3", "", "North America")]
+    assert sorted(int(r["net_amount_ytd"]) for r in got.collect()) == [100, 200, 250, 300, 330]
+    assert "account_name" in sorted_columns  # an account id doesn't tell its name here
+    assert not {"department", "division", "region"} & set(sorted_columns)
+
+
 def test_a_refresh_is_compared_by_narrow_rows(spark, scratch_dir):
     """The last line arrives between the two refreshes. Descriptive columns are hashed before the windows, not after."""
     gl, *others = _finance_case(spark)
